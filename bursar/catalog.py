@@ -7,12 +7,16 @@ report or load over the whole of those tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .plans import facts as X
+from .plans import measures as M
 from .plans import reports as R
+from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, load_payroll
 from .plans.silver import SilverModel
+from .settings import run_dir
 
 
 def model(spark: SparkSession, root: str) -> SilverModel:
@@ -117,3 +121,106 @@ DEFAULT_PUPIL = 668
 def student_info(spark: SparkSession, root: str, pupil_id: int = DEFAULT_PUPIL) -> DataFrame:
     m = model(spark, root)
     return R.student_info(m.children, m.enrolments, m.student_invoices, m.classes, pupil_id)
+
+
+# Measures and reports ------------------------------------------------------------
+
+
+def monthly_profitability(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.monthly_profitability(m.student_invoices, m.payroll)
+
+
+def revenue_ytd_py(spark: SparkSession, root: str) -> DataFrame:
+    return M.revenue_ytd_py(model(spark, root).student_invoices)
+
+
+def payroll_ytd_py(spark: SparkSession, root: str) -> DataFrame:
+    return M.payroll_ytd_py(model(spark, root).payroll)
+
+
+def ebitda_ytd_py(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.ebitda_ytd_py(m.student_invoices, m.payroll)
+
+
+def students_utilization(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.students_utilization(m.student_invoices, m.class_targets)
+
+
+def utilization_by_class(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.utilization_by_class(m.student_invoices, m.class_targets)
+
+
+def tuition_per_student_by_level(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.tuition_per_student_by_level(m.student_invoices, m.classes)
+
+
+def payroll_share_by_establishment(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.payroll_share_by_establishment(m.student_invoices, m.classes, m.payroll)
+
+
+def staff_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return M.staff_counts_by_month(model(spark, root).payroll)
+
+
+def calendar_rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return M.calendar_rollup_revenue(model(spark, root).student_invoices)
+
+
+def school_year_rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return M.school_year_rollup_revenue(model(spark, root).student_invoices)
+
+
+def structure_rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.structure_rollup_revenue(m.student_invoices, m.classes)
+
+
+def geography_rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.geography_rollup_revenue(m.student_invoices, m.guardian_years, m.households, m.towns)
+
+
+def revenue_by_guardian_profession(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.revenue_by_guardian_profession(m.student_invoices_y, m.guardian_years)
+
+
+def level_ledger_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return M.level_ledger_by_month(model(spark, root).level_ledger)
+
+
+def services_revenue_discounts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.services_revenue_discounts_by_month(m.service_lines, m.services)
+
+
+def revenue_by_meal_plan(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return M.revenue_by_meal_plan(m.student_invoices_y, m.meal_plans)
+
+
+def payroll_by_profession_type_month(spark: SparkSession, root: str) -> DataFrame:
+    return M.payroll_by_profession_type_month(model(spark, root).payroll)
+
+
+def students_count_approx(spark: SparkSession, root: str) -> DataFrame:
+    return M.students_count_approx(model(spark, root).student_invoices)
+
+
+# Loads -----------------------------------------------------------------------------
+
+# Reference date of the load jobs' archiving and period checks.
+LOAD_AS_OF = dt.date(2026, 7, 1)
+
+
+def payroll_monthly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every monthly payroll file in period order into a fresh payroll table and return it."""
+    paths = PayrollPaths(run_dir(spark, "payroll"))
+    table = load_payroll(spark, model(spark, root).exports.payroll_drop, paths, LOAD_AS_OF)
+    return table.select(*PAYROLL_COLUMNS)

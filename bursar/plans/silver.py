@@ -122,6 +122,13 @@ class SilverModel:
     def payroll_incoming(self) -> DataFrame:
         return X.payroll_incoming(self.exports.payroll_drop)
 
+    @cached_property
+    def payroll(self) -> DataFrame:
+        """The payroll table that loading every monthly file in period order produces."""
+        from .payroll import payroll_table
+
+        return payroll_table(self.payroll_incoming)
+
     def silver_tables(self) -> dict[str, DataFrame]:
         """The silver tables this model can build from the export tables, by table name."""
         return {
