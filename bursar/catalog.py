@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import facts as X
+from .plans import jobs as J
 from .plans import measures as M
 from .plans import reports as R
 from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, load_payroll
@@ -224,3 +226,138 @@ def payroll_monthly_load(spark: SparkSession, root: str) -> DataFrame:
     paths = PayrollPaths(run_dir(spark, "payroll"))
     table = load_payroll(spark, model(spark, root).exports.payroll_drop, paths, LOAD_AS_OF)
     return table.select(*PAYROLL_COLUMNS)
+
+
+# Fixed dimensions, completed from the values the exports carry ---------------------
+
+def dim_services(spark: SparkSession, root: str) -> DataFrame:
+    """The 13 service categories, plus any id the invoice lines map to that the list lacks."""
+    from .functions.text import service_id
+    from .plans.dimensions import complete_from_data
+
+    m = model(spark, root)
+    seen = m.exports.table("invoice_line_export", ["line_code"]).select(service_id("line_code").alias("service_id"))
+    return complete_from_data(m.services, "service_id", seen)
+
+
+def dim_meal_plans(spark: SparkSession, root: str) -> DataFrame:
+    """The two meal plans, plus any plan id (0 read as 2) the pupil exports or invoices carry that the list lacks."""
+    from .functions import rules
+    from .plans.dimensions import complete_from_data
+
+    m = model(spark, root)
+    plan = F.when(F.col("meal_plan_id") == 0, F.lit(rules.DEFAULT_MEAL_PLAN)).otherwise(F.col("meal_plan_id")).cast("int")
+    seen = (m.exports.table("pupil_export", ["meal_plan_id"]).select(plan.alias("meal_plan_id"))
+            .unionByName(m.exports.table("pupil_invoice_export", ["meal_plan_id"]).select(plan.alias("meal_plan_id"))))
+    return complete_from_data(m.meal_plans, "meal_plan_id", seen)
+
+
+def dim_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar 2022-01-01 to 2030-12-31, plus any valid invoice date outside it found in the exports."""
+    from .functions.dates import calendar_attributes, is_school_period, parse_compact_date, school_month_of, school_year_of
+    from .functions import rules
+
+    m = model(spark, root)
+    cal = m.dates
+    seen = (m.exports.table("family_invoice_export", ["invoice_date"])
+            .unionByName(m.exports.table("ledger_export", ["invoice_date"]))
+            .select(parse_compact_date("invoice_date", trim=False).alias("date")))
+    missing = seen.filter(F.col("date").isNotNull()).distinct().join(cal.select("date"), "date", "left_anti")
+    extra = missing.select(
+        (F.datediff("date", F.lit(rules.CALENDAR_START).cast("date")) + 1).cast("int").alias("date_id"), "date",
+        *calendar_attributes("date"), school_year_of("date").alias("school_year"),
+        school_month_of("date").alias("school_month"), is_school_period("date").alias("is_school_period"))
+    return cal.unionByName(extra)
+
+
+def dim_school_years(spark: SparkSession, root: str) -> DataFrame:
+    """School years 2021-2022 to 2029-2030, plus any school year the exports carry outside that range."""
+    from .plans.dimensions import complete_from_data
+
+    m = model(spark, root)
+    seen = None
+    for name in ("class_export", "pupil_export", "guardian_export", "staff_export", "billing_run_export"):
+        part = m.exports.table(name, ["school_year"])
+        seen = part if seen is None else seen.unionByName(part)
+    label = {"school_year_label": lambda k: F.concat(F.lit("SCHOOL YEAR "), k)}
+    return complete_from_data(m.school_years, "school_year", seen, fill=label)
+
+
+def dim_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The four levels with their names and hosting establishment."""
+    return model(spark, root).levels
+
+
+def classify_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Bank name of every guardian-year account number."""
+    from .functions.banks import classify_bank as bank_of
+
+    gy = model(spark, root).guardian_years
+    return gy.select("guardian_key", "guardian_id", "account_no", bank_of("account_no").alias("bank"))
+
+
+def strip_control_chars(spark: SparkSession, root: str) -> DataFrame:
+    """The guardian export with control characters and byte-order marks deleted from every text cell."""
+    from .sources.csv_exports import strip_control_chars as strip
+
+    return strip(model(spark, root).exports.guardian_export)
+
+
+# Load jobs -----------------------------------------------------------------------
+
+def student_invoice_insert_only_load(spark: SparkSession, root: str) -> DataFrame:
+    """Insert-only load of the student invoice fact, one school year per batch, then the last year again."""
+    return J.student_invoice_insert_only_load(model(spark, root), run_dir(spark, "insert-only"))
+
+
+def parent_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Type-1 upsert of the parents dimension year by year."""
+    return J.parent_dimension_upsert(model(spark, root), run_dir(spark, "parents"))
+
+
+def service_line_gold_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append new dated, distinct service lines per school year, then all years again."""
+    return J.service_line_gold_append(model(spark, root), run_dir(spark, "lines-append"))
+
+
+def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return J.fact_quality_report(model(spark, root))
+
+
+def invoice_line_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Failing-row counts per invoice line check; failing rows go to a quarantine table."""
+    return J.invoice_line_validation(model(spark, root), run_dir(spark, "line-quarantine") + "/quarantine")
+
+
+def run_log_append(spark: SparkSession, root: str) -> DataFrame:
+    """Run log after the student invoice batches and the payroll load, one record per batch or period."""
+    warehouse = run_dir(spark, "run-log")
+    m = model(spark, root)
+    load_payroll(spark, m.exports.payroll_drop, PayrollPaths(warehouse), LOAD_AS_OF)
+    return J.run_log_with_loads(m, warehouse)
+
+
+def last_successful_load(spark: SparkSession, root: str) -> DataFrame:
+    """Latest successful finish per layer and target after the loads of ``run_log_append``."""
+    log = run_log_append(spark, root)
+    return J.last_successful_loads(log, [("silver", "fact_student_invoices"), ("gold", "payroll"), ("gold", "fact_service_lines")])
+
+
+# Run date of the payroll period check: a run early in January picks December.
+READY_AS_OF = dt.datetime(2026, 1, 10, 6, 0)
+
+
+def ready_payroll_period(spark: SparkSession, root: str) -> DataFrame:
+    from .plans.payroll import ready_period
+
+    return ready_period(model(spark, root).payroll_incoming, READY_AS_OF, "Previous")
+
+
+def archive_closed_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Closed, loaded payroll periods with their archive folder; their files are written there."""
+    from .plans.payroll import archive_closed, closed_periods
+
+    m = model(spark, root)
+    drop = m.exports.payroll_drop
+    archive_closed(drop, PayrollPaths(run_dir(spark, "archive")), LOAD_AS_OF)
+    return closed_periods(drop, LOAD_AS_OF)

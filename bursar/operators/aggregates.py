@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sets import literal_table
+
 
 def distinct_rows(df: DataFrame, cols=None) -> DataFrame:
     """Whole-row de-duplication (optionally over a projection).
@@ -45,7 +47,7 @@ def table_row_counts(tables: dict[str, DataFrame], total_label: str = "TOTAL") -
     for p in parts[1:]:
         counts = counts.unionByName(p)
     # Tables with no rows produce no group above; add them with 0.
-    names = counts.sparkSession.createDataFrame([(n,) for n in tables], "table_name string")
+    names = literal_table(counts.sparkSession, [(n,) for n in tables], "table_name string")
     counts = names.join(counts, "table_name", "left").select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
     total = counts.agg(F.lit(total_label).alias("table_name"), F.sum("row_count").cast("bigint").alias("row_count"))
     return counts.unionByName(total)

@@ -19,6 +19,7 @@ from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, S
 
 from ..sources.sinks import append_table, overwrite_table, read_table, table_exists
 from .joins import new_rows
+from .sets import literal_table
 
 
 def insert_only_merge(spark: SparkSession, target_path: str, source: DataFrame, keys) -> int:
@@ -169,7 +170,7 @@ def run_record(pipeline: str, layer: str, target: str | None, status: str, rows_
 
 def append_run_log(spark: SparkSession, log_path: str, entries) -> DataFrame:
     """Append run records (tuples from ``run_record`` or a DataFrame) to the run log; returns the whole log."""
-    df = entries if isinstance(entries, DataFrame) else spark.createDataFrame(list(entries), RUN_LOG_SCHEMA)
+    df = entries if isinstance(entries, DataFrame) else literal_table(spark, list(entries), RUN_LOG_SCHEMA)
     append_table(df.to(RUN_LOG_SCHEMA), log_path)
     return spark.read.parquet(log_path)
 

@@ -21,7 +21,7 @@ from ..functions.text import (class_label, derive_email, establishment_of_level,
                               level_of_grade, normalize_phone, recode_values, replace_chain, scoped_key, staff_town)
 from ..operators.aggregates import dedupe_by_key
 from ..operators.filters import remap_ids
-from ..operators.sets import append_rows
+from ..operators.sets import append_rows, literal_table
 from ..operators.windows import surrogate_key
 
 
@@ -59,7 +59,7 @@ def dim_levels(codes: DataFrame) -> DataFrame:
 
 def levels_table(spark: SparkSession) -> DataFrame:
     """The four fixed levels with their names and hosting establishment."""
-    return spark.createDataFrame(rules.LEVELS, "level_id int, level string, establishment_id int")
+    return literal_table(spark, rules.LEVELS, "level_id int, level string, establishment_id int")
 
 
 def cleaned_classes(class_export: DataFrame, extra=None) -> DataFrame:
@@ -136,7 +136,7 @@ def dim_households(household_export: DataFrame, towns: DataFrame, outside: str =
     broadcast for both the label check and the id lookup.
     """
     labels = towns.select(F.col("town").alias("__label")).unionByName(
-        towns.sparkSession.createDataFrame([(outside,)], "__label string")
+        literal_table(towns.sparkSession, [(outside,)], "__label string")
     ).distinct()
     ids = towns.groupBy(F.col("town").alias("__name")).agg(F.min("town_id").alias("__town_id"))
     cleaned = household_export.select("school_year", "household_id", household_town("town").alias("__town"))
@@ -159,12 +159,12 @@ def dim_households(household_export: DataFrame, towns: DataFrame, outside: str =
 
 def dim_services(spark: SparkSession, services=None) -> DataFrame:
     """The service categories as a dimension."""
-    return spark.createDataFrame(rules.SERVICES if services is None else services, "service_id int, service string")
+    return literal_table(spark, rules.SERVICES if services is None else services, "service_id int, service string")
 
 
 def dim_meal_plans(spark: SparkSession, plans=None) -> DataFrame:
     """The two meal plans."""
-    return spark.createDataFrame(rules.MEAL_PLANS if plans is None else plans, "meal_plan_id int, meal_plan string")
+    return literal_table(spark, rules.MEAL_PLANS if plans is None else plans, "meal_plan_id int, meal_plan string")
 
 
 def dim_dates(spark: SparkSession, start: str = rules.CALENDAR_START, end: str = rules.CALENDAR_END) -> DataFrame:
@@ -350,3 +350,21 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+def complete_from_data(dim: DataFrame, key: str, seen: DataFrame, fill: dict | None = None) -> DataFrame:
+    """Add a row for every key value seen in the facts but missing from a fixed dimension.
+
+    A fixed list (services, meal plans, school years, dates) should cover
+    every value the exports carry; a value it misses is added with NULL (or
+    ``fill``) attributes instead of silently dropping facts in later inner
+    joins. ``seen`` holds the values in a column named ``key``; it is reduced
+    to distinct values first, so the anti join works on a handful of rows.
+    """
+    missing = seen.select(key).filter(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")
+    fill = fill or {}
+    extra = missing.select(
+        *[F.col(c) if c == key else (fill[c](F.col(key)) if c in fill else F.lit(None)).cast(dim.schema[c].dataType).alias(c)
+          for c in dim.columns]
+    )
+    return dim.unionByName(extra)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from ..operators.loads import (PAYROLL_MATCH_KEY, PAYROLL_VALUES, append_run_log, merge_payroll, pay_id, read_run_log,
                                run_record)
-from ..sources.sinks import append_table, overwrite_table, table_exists, truncate_table
+from ..sources.sinks import append_table, empty_table, overwrite_table, table_exists, truncate_table
 
 PAYROLL_COLUMNS = ["pay_id", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES]
 STAGING_COLUMNS = ["file_name", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES]
@@ -179,7 +179,7 @@ def load_payroll(spark: SparkSession, drop: DataFrame, paths: PayrollPaths, as_o
     pending = files.join(settled, "period", "left_anti").checkpoint(eager=True)
     pending_rows = [tuple(r) for r in pending.select("period", "status", "file_count").orderBy("period").collect()]
     if not pending_rows:
-        return spark.read.parquet(paths.payroll) if table_exists(spark, paths.payroll) else spark.createDataFrame([], payroll_schema(incoming))
+        return spark.read.parquet(paths.payroll) if table_exists(spark, paths.payroll) else empty_table(spark, payroll_schema(incoming))
 
     ready = pending.filter(F.col("status") == "ready")
     rows = loadable_rows(incoming, ready)

@@ -33,7 +33,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
         return spark.read.parquet(path)
     if schema is None:
         raise FileNotFoundError(path)
-    return spark.createDataFrame([], schema)
+    return empty_table(spark, schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame with ``schema``, built without a Python data source."""
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -78,7 +84,7 @@ def replace_staging(df: DataFrame, schema: StructType, path: str) -> int:
 
 def truncate_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Empty a table while keeping its schema (an empty overwrite)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    empty_table(spark, schema).write.mode("overwrite").parquet(path)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
