@@ -24,10 +24,19 @@ DEFAULT_EMAIL_DOMAIN = "school.example"
 
 
 class SilverModel:
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, email_domain: str = DEFAULT_EMAIL_DOMAIN):
+    # Silver tables built from the export tables, in load order.
+    TABLES = (
+        "dim_classes", "dim_class_targets", "dim_levels", "dim_towns", "dim_households", "dim_services", "dim_meal_plans",
+        "dim_dates", "dim_school_years", "dim_staff_years", "dim_guardian_years", "dim_parents", "dim_children",
+        "dim_enrolments", "fact_family_invoices", "fact_student_invoices", "fact_service_lines", "fact_level_ledger",
+        "fact_billing_runs",
+    )
+
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, email_domain: str = DEFAULT_EMAIL_DOMAIN,
+                 exports: Exports | None = None):
         self.spark = spark
         self.root = root
-        self.exports = Exports(spark, root)
+        self.exports = exports or Exports(spark, root)
         self.as_of = as_of
         self.email_domain = email_domain
 

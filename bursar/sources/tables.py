@@ -40,6 +40,41 @@ EXPORT_COLUMNS: dict[str, tuple[str, ...]] = {
     ),
 }
 
+# Columns that are not text, by table; every other export column is a string.
+EXPORT_TYPES: dict[str, dict[str, str]] = {
+    "class_export": {"class_id": "bigint", "establishment_id": "bigint", "level_id": "bigint"},
+    "town_list": {"postcode": "int", "latitude": "double", "longitude": "double"},
+    "household_export": {"household_id": "bigint"},
+    "guardian_export": {"guardian_id": "bigint", "household_id": "bigint"},
+    "pupil_export": {"pupil_id": "bigint", "class_id": "bigint", "meal_plan_id": "bigint"},
+    "staff_export": {"staff_id": "bigint"},
+    "billing_run_export": {"run_id": "bigint"},
+    "family_invoice_export": {"guardian_id": "bigint", "run_id": "bigint"},
+    "pupil_invoice_export": {"pupil_id": "bigint", "guardian_id": "bigint", "run_id": "bigint", "class_id": "bigint",
+                             "meal_plan_id": "bigint"},
+    "invoice_line_export": {"pupil_id": "bigint", "guardian_id": "bigint", "run_id": "bigint"},
+    "ledger_export": {"guardian_id": "bigint", "run_id": "bigint"},
+    "payroll_drop": {"profession_type_id": "bigint", "establishment_id": "bigint", "class_id": "bigint", "level_id": "bigint"},
+}
+
+
+def conform_export(df: DataFrame, name: str) -> DataFrame:
+    """Select an export's known columns with their types; a column missing in ``df`` becomes NULL.
+
+    Used for exports that arrive as text (CSV files landed as Parquet), where
+    ids must be typed and columns may drift between years.
+    """
+    from pyspark.sql import functions as F
+
+    types = EXPORT_TYPES.get(name, {})
+    cols = []
+    for c in EXPORT_COLUMNS[name]:
+        t = types.get(c, "string")
+        src = F.trim(F.col(c)) if (c in df.columns and t != "string") else (F.col(c) if c in df.columns else F.lit(None))
+        cols.append(src.try_cast(t).alias(c) if t != "string" or c not in df.columns else src.cast("string").alias(c))
+    return df.select(*cols)
+
+
 # The two code tables have a fixed size whatever the size of the rest of the
 # export, so joins against them may broadcast them.
 FIXED_SIZE_TABLES = frozenset({"class_export", "town_list"})
@@ -64,14 +99,18 @@ class Exports:
     its known columns; column pruning happens in the plans that use it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, reader=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.reader = reader
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in EXPORT_COLUMNS:
-            return read_export(self.spark, self.root, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str, columns=None) -> DataFrame:
+        if self.reader is not None:
+            df = conform_export(self.reader(name), name)
+            return df.select(*(columns or EXPORT_COLUMNS[name]))
         return read_export(self.spark, self.root, name, columns)
