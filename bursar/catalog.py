@@ -338,9 +338,12 @@ def run_log_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_successful_load(spark: SparkSession, root: str) -> DataFrame:
-    """Latest successful finish per layer and target after the loads of ``run_log_append``."""
-    log = run_log_append(spark, root)
-    return J.last_successful_loads(log, [("silver", "fact_student_invoices"), ("gold", "payroll"), ("gold", "fact_service_lines")])
+    """Latest successful finish per layer and target after the student invoice batches.
+
+    A target that never loaded (gold service lines here) reports 1970-01-01.
+    """
+    log = J.run_log_with_loads(model(spark, root), run_dir(spark, "last-success"))
+    return J.last_successful_loads(log, [("silver", "fact_student_invoices"), ("gold", "fact_service_lines")])
 
 
 # Run date of the payroll period check: a run early in January picks December.

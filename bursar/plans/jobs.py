@@ -25,10 +25,6 @@ STUDENT_INVOICE_KEYS = ["pupil_key", "guardian_key", "run_key"]
 SERVICE_LINE_GOLD_KEYS = ["pupil_key", "guardian_key", "run_key", "pupil_id", "guardian_id", "service_id", "invoice_date"]
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
-
-
 def student_invoice_insert_only_load(m: SilverModel, warehouse: str, batches=None) -> DataFrame:
     """Insert-only load of the student invoice fact, one school year per batch.
 
@@ -40,11 +36,12 @@ def student_invoice_insert_only_load(m: SilverModel, warehouse: str, batches=Non
     batches = batches or [(i + 1, y) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS[-1])]
     source = m.student_invoices_y.checkpoint(eager=True)
     target = f"{warehouse}/silver/fact_student_invoices"
-    out = []
+    out, total = [], 0
     for batch_no, year in batches:
         rows = source.filter(F.col("school_year") == year).drop("school_year")
         inserted = insert_only_merge(spark, target, rows, STUDENT_INVOICE_KEYS)
-        out.append((batch_no, year, inserted, _count(spark, target)))
+        total += inserted  # insert-only: the table grows by exactly what was inserted
+        out.append((batch_no, year, inserted, total))
     return literal_table(spark, out, "batch_no int, school_year string, rows_inserted bigint, target_rows bigint")
 
 
@@ -67,11 +64,12 @@ def service_line_gold_append(m: SilverModel, warehouse: str) -> DataFrame:
     source = m.service_lines_y.checkpoint(eager=True)
     target = f"{warehouse}/gold/service_lines"
     batches = [(i + 1, [y]) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS)]
-    out = []
+    out, total = [], 0
     for batch_no, years in batches:
         rows = source.filter(F.col("school_year").isin(years)).drop("school_year")
         appended = append_new_facts(spark, target, rows, SERVICE_LINE_GOLD_KEYS, "invoice_date")
-        out.append((batch_no, appended, _count(spark, target)))
+        total += appended  # append-only: the table grows by exactly what was appended
+        out.append((batch_no, appended, total))
     return literal_table(spark, out, "batch_no int, rows_appended bigint, target_rows bigint")
 
 

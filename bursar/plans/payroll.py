@@ -17,6 +17,7 @@ Two entry points share the same building blocks:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -218,10 +219,17 @@ def archive_closed(drop: DataFrame, paths: PayrollPaths, as_of, periods: DataFra
     if periods is not None:
         closed = closed.join(periods.select("period"), "period", "left_semi")
     listing = [tuple(r) for r in closed.orderBy("period").collect()]
-    for period, file_name, folder in listing:
+
+    def archive(item: tuple) -> None:
+        _, file_name, folder = item
         target = f"{paths.archive}/{folder}/{file_name}"
         if not table_exists(spark, target):
             drop.filter(F.col("file_name") == file_name).write.mode("overwrite").option("header", True).csv(target)
+
+    # Each month is a small independent write; submitting them from a few
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(archive, listing))
     return listing
 
 
