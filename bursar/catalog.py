@@ -12,13 +12,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions import rules
+from .functions.banks import classify_bank as bank_of
+from .functions.dates import calendar_attributes, is_school_period, parse_compact_date, school_month_of, school_year_of
+from .functions.text import service_id
 from .plans import facts as X
 from .plans import jobs as J
 from .plans import measures as M
 from .plans import reports as R
-from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, load_payroll
+from .plans.dimensions import complete_from_data
+from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, archive_closed, closed_periods, load_payroll, ready_period
 from .plans.silver import SilverModel
 from .settings import run_dir
+from .sources.csv_exports import strip_control_chars as strip
 
 
 def model(spark: SparkSession, root: str) -> SilverModel:
@@ -232,8 +238,6 @@ def payroll_monthly_load(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_services(spark: SparkSession, root: str) -> DataFrame:
     """The 13 service categories, plus any id the invoice lines map to that the list lacks."""
-    from .functions.text import service_id
-    from .plans.dimensions import complete_from_data
 
     m = model(spark, root)
     seen = m.exports.table("invoice_line_export", ["line_code"]).select(service_id("line_code").alias("service_id"))
@@ -242,8 +246,6 @@ def dim_services(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_meal_plans(spark: SparkSession, root: str) -> DataFrame:
     """The two meal plans, plus any plan id (0 read as 2) the pupil exports or invoices carry that the list lacks."""
-    from .functions import rules
-    from .plans.dimensions import complete_from_data
 
     m = model(spark, root)
     plan = F.when(F.col("meal_plan_id") == 0, F.lit(rules.DEFAULT_MEAL_PLAN)).otherwise(F.col("meal_plan_id")).cast("int")
@@ -254,8 +256,6 @@ def dim_meal_plans(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
     """Calendar 2022-01-01 to 2030-12-31, plus any valid invoice date outside it found in the exports."""
-    from .functions.dates import calendar_attributes, is_school_period, parse_compact_date, school_month_of, school_year_of
-    from .functions import rules
 
     m = model(spark, root)
     cal = m.dates
@@ -272,7 +272,6 @@ def dim_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_school_years(spark: SparkSession, root: str) -> DataFrame:
     """School years 2021-2022 to 2029-2030, plus any school year the exports carry outside that range."""
-    from .plans.dimensions import complete_from_data
 
     m = model(spark, root)
     seen = None
@@ -290,7 +289,6 @@ def dim_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_bank(spark: SparkSession, root: str) -> DataFrame:
     """Bank name of every guardian-year account number."""
-    from .functions.banks import classify_bank as bank_of
 
     gy = model(spark, root).guardian_years
     return gy.select("guardian_key", "guardian_id", "account_no", bank_of("account_no").alias("bank"))
@@ -298,7 +296,6 @@ def classify_bank(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_control_chars(spark: SparkSession, root: str) -> DataFrame:
     """The guardian export with control characters and byte-order marks deleted from every text cell."""
-    from .sources.csv_exports import strip_control_chars as strip
 
     return strip(model(spark, root).exports.guardian_export)
 
@@ -351,14 +348,12 @@ READY_AS_OF = dt.datetime(2026, 1, 10, 6, 0)
 
 
 def ready_payroll_period(spark: SparkSession, root: str) -> DataFrame:
-    from .plans.payroll import ready_period
 
     return ready_period(model(spark, root).payroll_incoming, READY_AS_OF, "Previous")
 
 
 def archive_closed_periods(spark: SparkSession, root: str) -> DataFrame:
     """Closed, loaded payroll periods with their archive folder; their files are written there."""
-    from .plans.payroll import archive_closed, closed_periods
 
     m = model(spark, root)
     drop = m.exports.payroll_drop

@@ -8,8 +8,6 @@ the data are left to the planner.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -346,12 +344,6 @@ def dim_enrolments(pupil_export: DataFrame, student_invoices: DataFrame) -> Data
     )
 
 
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
-
-
 def complete_from_data(dim: DataFrame, key: str, seen: DataFrame, fill: dict | None = None) -> DataFrame:
     """Add a row for every key value seen in the facts but missing from a fixed dimension.
 

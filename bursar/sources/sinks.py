@@ -60,7 +60,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     out, obs = _observed(df, "overwrite")
     writer = out.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Replace only the partitions present in df, whatever the session default.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return int(obs.get.get("rows", 0))
 
