@@ -161,3 +161,91 @@ class SilverModel:
             "fact_level_ledger": self.level_ledger,
             "fact_billing_runs": self.billing_runs,
         }
+
+
+class MaterializedSilver(SilverModel):
+    """The silver model read back from the tables a silver refresh wrote.
+
+    Reports built on it scan the written Parquet tables instead of
+    re-deriving facts from the raw exports, which is how they run in
+    production after ``plans.layers.silver_refresh``. ``silver_root`` holds
+    one folder per silver table (``<silver_root>/<table name>``); the payroll
+    table is read from ``payroll_path`` when given.
+    """
+
+    def __init__(self, spark: SparkSession, silver_root: str, exports: Exports | None = None, payroll_path: str | None = None,
+                 **kwargs):
+        super().__init__(spark, silver_root, exports=exports, **kwargs)
+        self.silver_root = silver_root.rstrip("/")
+        self.payroll_path = payroll_path
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.silver_root}/{name}")
+
+    @staticmethod
+    def _with_year(df: DataFrame, key: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        return df.select(F.substring(key, 1, 9).alias(X.YEAR), *df.columns)
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        return self._read("dim_classes")
+
+    @cached_property
+    def class_targets(self) -> DataFrame:
+        return self._read("dim_class_targets")
+
+    @cached_property
+    def towns(self) -> DataFrame:
+        return self._read("dim_towns")
+
+    @cached_property
+    def households(self) -> DataFrame:
+        return self._read("dim_households")
+
+    @cached_property
+    def staff_years(self) -> DataFrame:
+        return self._read("dim_staff_years")
+
+    @cached_property
+    def guardian_years(self) -> DataFrame:
+        return self._read("dim_guardian_years")
+
+    @cached_property
+    def parents(self) -> DataFrame:
+        return self._read("dim_parents")
+
+    @cached_property
+    def children(self) -> DataFrame:
+        return self._read("dim_children")
+
+    @cached_property
+    def enrolments(self) -> DataFrame:
+        return self._read("dim_enrolments")
+
+    @cached_property
+    def family_invoices(self) -> DataFrame:
+        return self._read("fact_family_invoices")
+
+    @cached_property
+    def student_invoices_y(self) -> DataFrame:
+        return self._with_year(self._read("fact_student_invoices"), "pupil_key")
+
+    @cached_property
+    def service_lines_y(self) -> DataFrame:
+        return self._with_year(self._read("fact_service_lines"), "pupil_key")
+
+    @cached_property
+    def level_ledger(self) -> DataFrame:
+        return self._read("fact_level_ledger")
+
+    @cached_property
+    def billing_runs(self) -> DataFrame:
+        return self._read("fact_billing_runs")
+
+    @cached_property
+    def payroll(self) -> DataFrame:
+        if self.payroll_path:
+            return self.spark.read.parquet(self.payroll_path)
+        return super().payroll
