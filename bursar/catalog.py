@@ -359,3 +359,8 @@ def archive_closed_periods(spark: SparkSession, root: str) -> DataFrame:
     drop = m.exports.payroll_drop
     archive_closed(drop, PayrollPaths(run_dir(spark, "archive")), LOAD_AS_OF)
     return closed_periods(drop, LOAD_AS_OF)
+
+
+def pupil_retention_by_school_year(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced pupils per school year and the share invoiced again the following school year."""
+    return M.pupil_retention_by_school_year(model(spark, root).student_invoices_y)

@@ -102,7 +102,7 @@ def profitability(student_invoices: DataFrame, payroll: DataFrame, by: list[str]
 
 # Time intelligence on a monthly table ------------------------------------------------
 
-def month_spine(monthly: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def month_spine(monthly: DataFrame) -> DataFrame:
     """Every (year, month) from January of the first year to December of the last year present."""
     bounds = monthly.agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
     years = bounds.select(F.explode(F.sequence("y0", "y1")).alias("year"))
@@ -324,3 +324,21 @@ def students_count_approx(student_invoices: DataFrame, relative_error: float = 0
     """
     return student_invoices.groupBy(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")).agg(
         F.approx_count_distinct("pupil_id", rsd=relative_error).cast("bigint").alias("students_count_estimate"))
+
+
+def pupil_retention_by_school_year(student_invoices_y: DataFrame) -> DataFrame:
+    """Pupils invoiced in a school year and how many of them are invoiced again the next school year.
+
+    Both sides are reduced to distinct (school year, pupil) first; the
+    self-join on (next year, pupil) is then one-to-one.
+    """
+    pupils = student_invoices_y.select("school_year", "pupil_id").distinct()
+    nxt = pupils.select(F.col("school_year").alias("__next"), F.col("pupil_id").alias("__pid"), F.lit(1).alias("__back"))
+    start = F.substring(pupils["school_year"], 1, 4).cast("int")
+    following = F.concat((start + 1).cast("string"), F.lit("-"), (start + 2).cast("string"))
+    joined = pupils.join(nxt, (following == nxt["__next"]) & (pupils["pupil_id"] == nxt["__pid"]), "left")
+    g = joined.groupBy("school_year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pupils"),
+        F.count("__back").cast("bigint").alias("retained_next_year"),
+    )
+    return g.withColumn("retention_rate", ratio(F.col("retained_next_year"), F.col("pupils")))
