@@ -8,6 +8,10 @@ at the scan, so rows that can never match are not shuffled into one hot
 partition. The joins use the raw ``(school_year, id)`` columns rather than the
 concatenated text keys, and the closing ``distinct`` groups on a superset of
 the join keys, so it reuses the join's partitioning instead of shuffling again.
+With ``spark.sql.requireAllClusterKeysForCoPartition`` off (see
+``settings.RECOMMENDED_CONF``) the line join reuses the (school year,
+guardian, run) partitioning of the student invoices too, so each of the three
+billing tables is shuffled exactly once to build the service line fact.
 """
 
 from __future__ import annotations
@@ -26,12 +30,20 @@ YEAR = "school_year"
 
 
 def family_invoice_dates(family_invoice_export: DataFrame) -> DataFrame:
-    """Distinct valid invoice dates per (school year, guardian, run) of the family invoices."""
+    """Distinct valid invoice dates per (school year, guardian, run) of the family invoices.
+
+    The rows are hash-partitioned on the join key (school year, guardian,
+    run) before the ``distinct``: that partitioning satisfies both the
+    distinct (a superset of the key) and the date lookup join, so the family
+    invoices are shuffled once. A family invoice exists about once per key,
+    so there is little for a map-side pre-aggregation to remove anyway.
+    """
     return (
         family_invoice_export.select(
             YEAR, "guardian_id", "run_id", parse_compact_date("invoice_date", trim=False).alias("invoice_date")
         )
         .filter(F.col("invoice_date").isNotNull())
+        .repartition(YEAR, "guardian_id", "run_id")
         .distinct()
     )
 

@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The billing facts are all keyed by (school year, guardian, run): let a
+    # join on a superset of those keys reuse that partitioning instead of
+    # shuffling again, so each billing table is shuffled once per plan.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.parquet.mergeSchema": "false",
 }
 

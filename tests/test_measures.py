@@ -58,3 +58,13 @@ def test_ebitda_rules(spark):
     assert got[1].ebitda == Decimal("-200000.00") and got[2].ebitda == Decimal("-200000.00")
     assert got[2].ebitda_ytd == Decimal("-100000.00")
     assert got[1].ebitda_py == Decimal("-300000.00")
+
+
+def test_students_count_approx_within_error(spark, sf001):
+    approx = {(r.year, r.month): r.students_count_estimate for r in catalog.students_count_approx(spark, sf001).collect()}
+    exact = {(r.y, r.m): r.n for r in SilverModel(spark, sf001).student_invoices.groupBy(
+        F.year("invoice_date").alias("y"), F.month("invoice_date").alias("m")).agg(F.count_distinct("pupil_id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
