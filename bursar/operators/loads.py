@@ -20,6 +20,7 @@ from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, S
 from ..sources.sinks import append_table, overwrite_table, read_table, table_exists
 from .joins import new_rows
 from .sets import literal_table
+from ..settings import checkpointed
 
 
 def insert_only_merge(spark: SparkSession, target_path: str, source: DataFrame, keys) -> int:
@@ -68,7 +69,7 @@ def upsert_dimension(source: DataFrame, target: DataFrame | None, keys, tracked=
 def upsert_table(spark: SparkSession, target_path: str, source: DataFrame, keys, tracked=None, insert_only=()) -> dict:
     """Upsert ``source`` into the table at ``target_path``; returns rows updated, inserted and the table size."""
     target = spark.read.parquet(target_path) if table_exists(spark, target_path) else None
-    merged = upsert_dimension(source, target, keys, tracked, insert_only).checkpoint(eager=True)
+    merged = checkpointed(upsert_dimension(source, target, keys, tracked, insert_only))
     counts = merged.groupBy().agg(
         F.count_if(F.col("__action") == "update").alias("rows_updated"),
         F.count_if(F.col("__action") == "insert").alias("rows_inserted"),

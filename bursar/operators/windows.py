@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..settings import checkpointed
+
 
 def surrogate_key(df: DataFrame, order_by, name: str, bounded: bool = False) -> DataFrame:
     """Number rows 1..n in a global order.
@@ -19,7 +21,7 @@ def surrogate_key(df: DataFrame, order_by, name: str, bounded: bool = False) ->
     if bounded:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
     ordered = df.orderBy(*order_by).withColumn("__part", F.spark_partition_id())
-    ordered = ordered.checkpoint()
+    ordered = checkpointed(ordered)
     local = ordered.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)))
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

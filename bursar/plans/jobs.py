@@ -19,6 +19,7 @@ from ..sources.sinks import overwrite_table
 from . import dimensions as D
 from . import facts as X
 from .silver import SilverModel
+from ..settings import checkpointed
 
 SCHOOL_YEARS = ["2023-2024", "2024-2025", "2025-2026"]
 STUDENT_INVOICE_KEYS = ["pupil_key", "guardian_key", "run_key"]
@@ -34,7 +35,7 @@ def student_invoice_insert_only_load(m: SilverModel, warehouse: str, batches=Non
     """
     spark = m.spark
     batches = batches or [(i + 1, y) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS[-1])]
-    source = m.student_invoices_y.checkpoint(eager=True)
+    source = checkpointed(m.student_invoices_y)
     target = f"{warehouse}/silver/fact_student_invoices"
     out, total = [], 0
     for batch_no, year in batches:
@@ -61,7 +62,7 @@ def parent_dimension_upsert(m: SilverModel, warehouse: str) -> DataFrame:
 def service_line_gold_append(m: SilverModel, warehouse: str) -> DataFrame:
     """Append dated, distinct service lines not yet in the warehouse, one school year per batch, then all again."""
     spark = m.spark
-    source = m.service_lines_y.checkpoint(eager=True)
+    source = checkpointed(m.service_lines_y)
     target = f"{warehouse}/gold/service_lines"
     batches = [(i + 1, [y]) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS)]
     out, total = [], 0
@@ -144,7 +145,8 @@ def invoice_line_validation(m: SilverModel, quarantine_path: str | None = None)
         F.col("unit_price").try_cast("decimal(18,2)").isNull().alias("bad_price"),
         service_id("line_code").isNull().alias("unknown_service"),
         F.col("__dated").isNull().alias("undated"),
-    ).checkpoint(eager=True)
+    )
+    flagged = checkpointed(flagged)
     total = flagged.agg(F.sum("__copies")).first()[0] or 0
     if quarantine_path:
         reasons = F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in LINE_CHECKS[:-1]]), lambda x: x.isNotNull())
@@ -171,7 +173,7 @@ def run_log_with_loads(m: SilverModel, warehouse: str, pipeline: str = "silver")
     """
     spark = m.spark
     log = f"{warehouse}/gold/ingestion_logs"
-    source = m.student_invoices_y.checkpoint(eager=True)
+    source = checkpointed(m.student_invoices_y)
     target = f"{warehouse}/silver/fact_student_invoices"
     batches = [(i + 1, y) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS[-1])]
     for batch_no, year in batches:

@@ -27,6 +27,7 @@ from ..sources import files as FS
 from ..sources.sinks import overwrite_table, table_exists
 from ..sources.tables import Exports
 from .silver import SilverModel
+from ..settings import checkpointed
 
 
 class LakePaths:
@@ -93,7 +94,7 @@ def bronze_refresh(spark: SparkSession, source_dir: str, lake: LakePaths, curren
     marks = FS.read_watermarks(spark, lake.watermarks)
     before = FS.layer_mark(marks, "bronze")
     inventory = FS.file_inventory(spark, source_dir, FS.YEARLY_DATASETS if allow is None else allow)
-    changed = FS.modified_since(inventory, before).checkpoint(eager=True)
+    changed = checkpointed(FS.modified_since(inventory, before))
     try:
         landed = FS.land_files(spark, changed, lake.bronze, current_year)
     except Exception as exc:
@@ -175,7 +176,7 @@ def gold_refresh(spark: SparkSession, lake: LakePaths, force: bool = False) -> D
             source = spark.read.parquet(src_path)
             target_path = lake.gold_table(name)
             target = spark.read.parquet(target_path) if table_exists(spark, target_path) else None
-            merged = upsert_dimension(source, target, keys, insert_only=insert_only).checkpoint(eager=True)
+            merged = checkpointed(upsert_dimension(source, target, keys, insert_only=insert_only))
             counts = merged.groupBy().agg(F.count_if(F.col("__action") == "update").alias("u"),
                                           F.count_if(F.col("__action") == "insert").alias("i")).first()
             overwrite_table(merged.drop("__action"), target_path)

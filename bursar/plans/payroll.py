@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from ..operators.loads import (PAYROLL_MATCH_KEY, PAYROLL_VALUES, append_run_log, merge_payroll, pay_id, read_run_log,
                                run_record)
 from ..sources.sinks import append_table, empty_table, overwrite_table, table_exists, truncate_table
+from ..settings import checkpointed
 
 PAYROLL_COLUMNS = ["pay_id", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES]
 STAGING_COLUMNS = ["file_name", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES]
@@ -172,12 +173,12 @@ def load_payroll(spark: SparkSession, drop: DataFrame, paths: PayrollPaths, as_o
     from .facts import payroll_incoming
 
     incoming = payroll_incoming(drop)
-    files = period_files(incoming).filter(F.col("status") != "missing").checkpoint(eager=True)
+    files = checkpointed(period_files(incoming).filter(F.col("status") != "missing"))
     log = read_run_log(spark, paths.run_log)
     done = log.filter((F.col("layer") == "gold") & (F.col("target_object") == "payroll")).select(
         F.col("batch_id").alias("period"), "status")
     settled = done.filter(F.col("status").isin("Succeeded", "Failed")).select("period").distinct()
-    pending = files.join(settled, "period", "left_anti").checkpoint(eager=True)
+    pending = checkpointed(files.join(settled, "period", "left_anti"))
     pending_rows = [tuple(r) for r in pending.select("period", "status", "file_count").orderBy("period").collect()]
     if not pending_rows:
         return spark.read.parquet(paths.payroll) if table_exists(spark, paths.payroll) else empty_table(spark, payroll_schema(incoming))

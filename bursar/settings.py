@@ -41,23 +41,27 @@ def build_session(master: str | None = None, app_name: str = "bursar", extra: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: the one the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs cut long lineages with ``DataFrame.checkpoint()``, which needs this
-    folder on storage every executor can reach.
+    Jobs cut long lineages with ``DataFrame.checkpoint()``, which needs a
+    folder on storage every executor can reach. The session's setting is
+    used as is; only when the session names none does this set one, inside
+    the lake root (``bursar.lake.dir`` or the warehouse folder), which is
+    shared storage on a cluster.
     """
-    jsc = spark.sparkContext._jsc.sc()
-    current = jsc.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example hdfs:///checkpoints) before running load jobs"
-        )
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    sc.setCheckpointDir(configured or f"{lake_dir(spark)}/_checkpoints")
+    return sc._jsc.sc().getCheckpointDir().get()
+
+
+def checkpointed(df):
+    """``df.checkpoint(eager=True)`` into the shared checkpoint folder (see ``checkpoint_dir``)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def lake_dir(spark: SparkSession) -> str:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..settings import checkpointed
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,7 +58,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     old files before they are deleted by the overwrite.
     """
     if reads_target:
-        df = df.checkpoint(eager=True)
+        df = checkpointed(df)
     out, obs = _observed(df, "overwrite")
     writer = out.write.mode("overwrite")
     if partition_by:
