@@ -47,7 +47,7 @@ def recode_values(c, groups: list[tuple[object, list]], default=None, keep_other
     return fallback if expr is None else expr.otherwise(fallback)
 
 
-def household_town(c, labels: Column | None = None) -> Column:
+def household_town(c) -> Column:
     """Clean a household's typed town before the label check.
 
     The label check itself needs the list of official town names, which comes
