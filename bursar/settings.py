@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition (one guardian and run holding a large
+    # share of the lines) even when the join's partitioning was going to be
+    # reused downstream; without a hot key no extra shuffle is added.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # The billing facts are all keyed by (school year, guardian, run): let a
     # join on a superset of those keys reuse that partitioning instead of
