@@ -101,6 +101,9 @@ def bucket_unknown(df: DataFrame, column: str, allowed, other: str) -> DataFrame
     return df.withColumn(column, F.when(c.isNull(), c).when(~c.isin(list(allowed)), F.lit(other)).otherwise(c))
 
 
+MONTH_PARTITION = "invoice_month"
+
+
 def period_filter(df: DataFrame, date_col: str, year: int | None = None, month: int | None = None) -> DataFrame:
     """Keep rows whose date falls in ``year`` and ``month``; ``None`` means all.
 
@@ -109,12 +112,14 @@ def period_filter(df: DataFrame, date_col: str, year: int | None = None, month:
     ``month(d) = m``.
     """
     d = F.col(date_col)
-    if year is not None and month is not None:
-        start = dt.date(year, month, 1)
-        end = dt.date(year + (month == 12), month % 12 + 1, 1)
-        return df.filter((d >= F.lit(start)) & (d < F.lit(end)))
     if year is not None:
-        return df.filter((d >= F.lit(dt.date(year, 1, 1))) & (d < F.lit(dt.date(year + 1, 1, 1))))
+        start = dt.date(year, month or 1, 1)
+        end = dt.date(year + (month == 12), month % 12 + 1, 1) if month is not None else dt.date(year + 1, 1, 1)
+        cond = (d >= F.lit(start)) & (d < F.lit(end))
+        if MONTH_PARTITION in df.columns:
+            # The same range on the month partition column of written facts prunes whole partitions.
+            cond = cond & (F.col(MONTH_PARTITION) >= F.lit(start)) & (F.col(MONTH_PARTITION) < F.lit(end))
+        return df.filter(cond)
     if month is not None:
         return df.filter(F.month(d) == F.lit(month))
     return df

@@ -23,16 +23,16 @@ from .sets import literal_table
 from ..settings import checkpointed
 
 
-def insert_only_merge(spark: SparkSession, target_path: str, source: DataFrame, keys) -> int:
+def insert_only_merge(spark: SparkSession, target_path: str, source: DataFrame, keys, partition_by=None) -> int:
     """Insert source rows whose key (compared null-safely) is not yet in the target; never update.
 
     The first load creates the table. Several source rows sharing a new key
     are all inserted. Returns the number of rows inserted.
     """
     if not table_exists(spark, target_path):
-        return overwrite_table(source, target_path)
+        return overwrite_table(source, target_path, partition_by=partition_by)
     target = spark.read.parquet(target_path)
-    return append_table(new_rows(source, target, keys, null_safe=True), target_path)
+    return append_table(new_rows(source, target, keys, null_safe=True), target_path, partition_by=partition_by)
 
 
 def upsert_dimension(source: DataFrame, target: DataFrame | None, keys, tracked=None, insert_only=()) -> DataFrame:

@@ -50,6 +50,9 @@ class LakePaths:
         return f"{self.gold}/{name}"
 
 
+# Partition column of the dated silver facts: the first day of the invoice month.
+MONTH_PARTITION = "invoice_month"
+
 # Silver facts merged insert-only, with their silver key.
 SILVER_FACT_KEYS = {
     "fact_family_invoices": ["guardian_key", "run_key"],
@@ -134,7 +137,12 @@ def silver_refresh(spark: SparkSession, lake: LakePaths, town_list: DataFrame, f
         written = 0
         for name, df in model.silver_tables().items():
             if name in SILVER_FACT_KEYS:
-                written += insert_only_merge(spark, lake.silver_table(name), df, SILVER_FACT_KEYS[name])
+                part = None
+                if "invoice_date" in df.columns:
+                    # Monthly partitions let period reports over the written facts prune files.
+                    df = df.withColumn(MONTH_PARTITION, F.trunc("invoice_date", "month"))
+                    part = [MONTH_PARTITION]
+                written += insert_only_merge(spark, lake.silver_table(name), df, SILVER_FACT_KEYS[name], part)
             else:
                 written += overwrite_table(df, lake.silver_table(name))
     except Exception as exc:

@@ -22,7 +22,7 @@ def revenue_by_establishment(student_invoices: DataFrame, classes: DataFrame, ye
     Invoices whose class is NULL or unknown drop out (inner join). The class
     dimension is a code table of fixed size, so it is broadcast.
     """
-    facts = period_filter(student_invoices.select("class_id", "total", "invoice_date"), "invoice_date", year, month)
+    facts = period_filter(student_invoices, "invoice_date", year, month).select("class_id", "total")
     cls = classes.select(F.col("class_id").cast("bigint").alias("class_id"), "establishment_id")
     return (
         facts.join(F.broadcast(cls), "class_id", "inner")
@@ -38,7 +38,7 @@ def level_name(level_id) -> object:
 def revenue_by_level(student_invoices: DataFrame, classes: DataFrame, year: int | None = None,
                      month: int | None = None) -> DataFrame:
     """Student invoice revenue per level name for a calendar year and month."""
-    facts = period_filter(student_invoices.select("class_id", "total", "invoice_date"), "invoice_date", year, month)
+    facts = period_filter(student_invoices, "invoice_date", year, month).select("class_id", "total")
     cls = classes.select(F.col("class_id").cast("bigint").alias("class_id"), "level_id")
     return (
         facts.join(F.broadcast(cls), "class_id", "inner")
@@ -50,7 +50,7 @@ def revenue_by_level(student_invoices: DataFrame, classes: DataFrame, year: int
 def revenue_by_service(service_lines: DataFrame, services: DataFrame, year: int | None = None,
                        month: int | None = None) -> DataFrame:
     """Service line revenue per service category; lines with an unknown service drop out."""
-    facts = period_filter(service_lines.select("service_id", "total", "invoice_date"), "invoice_date", year, month)
+    facts = period_filter(service_lines, "invoice_date", year, month).select("service_id", "total")
     return (
         facts.join(F.broadcast(services.select("service_id", "service")), "service_id", "inner")
         .groupBy("service")

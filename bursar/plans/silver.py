@@ -188,6 +188,14 @@ class MaterializedSilver(SilverModel):
 
         return df.select(F.substring(key, 1, 9).alias(X.YEAR), *df.columns)
 
+    @property
+    def student_invoices(self) -> DataFrame:
+        return self.student_invoices_y.drop(X.YEAR)
+
+    @property
+    def service_lines(self) -> DataFrame:
+        return self.service_lines_y.drop(X.YEAR)
+
     @cached_property
     def classes(self) -> DataFrame:
         return self._read("dim_classes")

@@ -25,8 +25,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A Parquet table exists once a write has committed its ``_SUCCESS`` marker."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+    """A Parquet table exists once a write has committed data into it.
+
+    That is a ``_SUCCESS`` marker, or, for tables written with dynamic
+    partition overwrite (which leaves no marker at the root), a committed
+    data file or partition folder (names not starting with ``_`` or ``.``).
+    """
+    if path_exists(spark, path.rstrip("/") + "/_SUCCESS"):
+        return True
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -62,8 +72,12 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     out, obs = _observed(df, "overwrite")
     writer = out.write.mode("overwrite")
     if partition_by:
-        # Replace only the partitions present in df, whatever the session default.
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
+        if table_exists(df.sparkSession, path):
+            # Replace only the partitions present in df, whatever the session default.
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
     return int(obs.get.get("rows", 0))
 

@@ -29,3 +29,22 @@ def test_reports_over_written_silver(spark, sf001, scratch_dir):
          M.services_revenue_discounts_by_month(written.service_lines, written.services))
     same(M.geography_rollup_revenue(direct.student_invoices, direct.guardian_years, direct.households, direct.towns),
          M.geography_rollup_revenue(written.student_invoices, written.guardian_years, written.households, written.towns))
+
+
+def test_month_partitions_prune_period_reports(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from bursar.plans.layers import MONTH_PARTITION
+    from bursar.sources.sinks import overwrite_table as write
+
+    direct = SilverModel(spark, sf001)
+    root = os.path.join(scratch_dir, "silver")
+    fact = direct.student_invoices.withColumn(MONTH_PARTITION, F.trunc("invoice_date", "month"))
+    write(fact, f"{root}/fact_student_invoices", partition_by=[MONTH_PARTITION])
+    write(direct.classes, f"{root}/dim_classes")
+    written = MaterializedSilver(spark, root, exports=direct.exports)
+    report = R.revenue_by_establishment(written.student_invoices, written.classes, 2025, 9)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(invoice_month" in plan
+    want = R.revenue_by_establishment(direct.student_invoices, direct.classes, 2025, 9)
+    assert Counter(tuple(r) for r in report.collect()) == Counter(tuple(r) for r in want.collect())
