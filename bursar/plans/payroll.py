@@ -29,7 +29,9 @@ from ..operators.loads import (PAYROLL_MATCH_KEY, PAYROLL_VALUES, append_run_log
 from ..sources.sinks import append_table, empty_table, overwrite_table, table_exists, truncate_table
 from ..settings import checkpointed
 
-PAYROLL_COLUMNS = ["pay_id", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES]
+# Column order of the payroll table.
+PAYROLL_COLUMNS = ["pay_id", "personnel_id", "personnel_key", "last_name", "first_name", "period", "pay_date", "amount",
+                   "currency", "profession_type_id", "establishment_id", "class_id", "level_id"]
 STAGING_COLUMNS = ["file_name", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES]
 
 
@@ -109,7 +111,7 @@ def payroll_table(incoming: DataFrame) -> DataFrame:
     """The payroll table after loading every file in period order (see module docstring)."""
     good, _ = split_repeated_keys(loadable_rows(incoming))
     final = latest_per_key(good)
-    return final.select(pay_id().alias("pay_id"), *PAYROLL_MATCH_KEY, *PAYROLL_VALUES)
+    return final.withColumn("pay_id", pay_id()).select(*PAYROLL_COLUMNS)
 
 
 def ready_period(incoming: DataFrame, as_of: dt.datetime, mode: str, override: str | None = None) -> DataFrame:

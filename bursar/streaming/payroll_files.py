@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.facts import payroll_incoming
-from ..operators.loads import PAYROLL_MATCH_KEY, PAYROLL_VALUES, pay_id
+from ..operators.loads import pay_id
 from ..plans.payroll import PAYROLL_COLUMNS, latest_per_key, loadable_rows, split_repeated_keys
 from ..sources.sinks import append_table, overwrite_table, table_exists
 from ..sources.tables import EXPORT_COLUMNS
@@ -56,8 +56,8 @@ def rebuild_payroll(spark: SparkSession, tables: PayrollTables) -> None:
     """Recompute the payroll table and quarantine from every landed file row."""
     incoming = payroll_incoming(spark.read.parquet(tables.landed))
     good, bad = split_repeated_keys(loadable_rows(incoming))
-    final = latest_per_key(good).select(pay_id().alias("pay_id"), *PAYROLL_MATCH_KEY, *PAYROLL_VALUES)
-    overwrite_table(final.select(*PAYROLL_COLUMNS), tables.payroll, reads_target=True)
+    final = latest_per_key(good).withColumn("pay_id", pay_id()).select(*PAYROLL_COLUMNS)
+    overwrite_table(final, tables.payroll, reads_target=True)
     overwrite_table(bad, tables.quarantine, reads_target=True)
 
 
