@@ -22,7 +22,7 @@ def _on(left: DataFrame, right: DataFrame, left_keys, right_keys, null_safe: boo
     return reduce(lambda a, b: a & b, conds)
 
 
-def lookup(df: DataFrame, dim: DataFrame, on, unknown=None, value_cols=None, bounded: bool = True) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, on, unknown=None, value_cols=None, bounded: bool = False) -> DataFrame:
     """Left lookup into a small dimension; a miss stays NULL or takes ``unknown``.
 
     ``bounded`` asserts the dimension has a size fixed by construction, which

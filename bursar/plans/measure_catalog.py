@@ -12,7 +12,7 @@ Attributes:
   establishment_id, meal_plan_id, guardian_id, pupil_id
 - service lines: year, month, date, school_year, service_id, service
 - payroll: year, month, date, school_year, class_id, level_id,
-  establishment_id (through the class, Q18), profession_type_id, currency,
+  establishment_id (through the paid class), profession_type_id, currency,
   personnel_id
 - class targets: class_id, level_id, establishment_id (capacity has no date)
 
