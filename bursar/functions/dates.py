@@ -100,3 +100,12 @@ def date_spine(spark: SparkSession, start: str, end: str, name: str = "date") ->
 
 def month_start(date_col) -> Column:
     return F.trunc(_col(date_col), "month")
+
+
+def school_year_attributes(date_col) -> list[Column]:
+    """School year label, school month index and in-term flag of a date."""
+    return [
+        school_year_of(date_col).alias("school_year"),
+        school_month_of(date_col).alias("school_month"),
+        is_school_period(date_col).alias("is_school_period"),
+    ]

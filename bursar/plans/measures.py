@@ -240,41 +240,62 @@ def staff_counts_by_month(payroll: DataFrame) -> DataFrame:
     )
 
 
-def calendar_rollup_revenue(student_invoices: DataFrame) -> DataFrame:
-    df = student_invoices.select(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"),
-                                 F.col("invoice_date").alias("date"), "total")
-    return hierarchy_rollup(df, ["year", "month", "date"], sums={"revenue": "total"})
+def calendar_rollup(fact: DataFrame, date_col: str, sums: dict, distinct_counts: dict | None = None) -> DataFrame:
+    """Measures along the calendar hierarchy: year, month, date, with subtotals and a grand total."""
+    df = fact.select(F.year(date_col).alias("year"), F.month(date_col).alias("month"), F.col(date_col).alias("date"),
+                     *set(sums.values()) | set((distinct_counts or {}).values()))
+    return hierarchy_rollup(df, ["year", "month", "date"], sums=sums, distinct_counts=distinct_counts)
 
 
-def school_year_rollup_revenue(student_invoices: DataFrame) -> DataFrame:
-    df = student_invoices.select(school_year_of("invoice_date").alias("school_year"), F.year("invoice_date").alias("year"),
-                                 F.month("invoice_date").alias("month"), "total")
-    return hierarchy_rollup(df, ["school_year", "year", "month"], sums={"revenue": "total"})
+def school_year_rollup(fact: DataFrame, date_col: str, sums: dict, distinct_counts: dict | None = None) -> DataFrame:
+    """Measures along the school-year hierarchy: school year (from 1 August), calendar year, month."""
+    df = fact.select(school_year_of(date_col).alias("school_year"), F.year(date_col).alias("year"),
+                     F.month(date_col).alias("month"), *set(sums.values()) | set((distinct_counts or {}).values()))
+    return hierarchy_rollup(df, ["school_year", "year", "month"], sums=sums, distinct_counts=distinct_counts)
 
 
-def structure_rollup_revenue(student_invoices: DataFrame, classes: DataFrame) -> DataFrame:
-    df = _with_class(student_invoices, classes).select(
-        "establishment_id", "level_id", F.col("class_id").cast("int").alias("class_id"), "pupil_id", "total")
-    return hierarchy_rollup(df, ["establishment_id", "level_id", "class_id"], sums={"revenue": "total"},
-                            distinct_counts={"students_count": "pupil_id"})
+def structure_rollup(fact: DataFrame, classes: DataFrame, sums: dict, distinct_counts: dict | None = None) -> DataFrame:
+    """Measures along the school structure: establishment, level, class; facts without a known class drop out."""
+    df = _with_class(fact, classes).select(
+        "establishment_id", "level_id", F.col("class_id").cast("int").alias("class_id"),
+        *set(sums.values()) | set((distinct_counts or {}).values()))
+    return hierarchy_rollup(df, ["establishment_id", "level_id", "class_id"], sums=sums, distinct_counts=distinct_counts)
 
 
-def geography_rollup_revenue(student_invoices: DataFrame, guardian_years: DataFrame, households: DataFrame,
-                             towns: DataFrame) -> DataFrame:
-    """Revenue by where the paying household lives: country, town, department, postcode.
+def geography_rollup(fact: DataFrame, guardian_years: DataFrame, households: DataFrame, towns: DataFrame,
+                     sums: dict) -> DataFrame:
+    """Sums by where the paying household lives: country, town, department, postcode, with subtotals.
 
-    Invoices are summed per guardian key first, so the lookups through
+    The fact is summed per guardian key first, so the lookups through
     guardians and households join one row per guardian instead of one per
-    invoice; the town table is a fixed code list and is broadcast.
+    fact row; the town table is a fixed code list and is broadcast.
     """
-    per_guardian = student_invoices.groupBy("guardian_key").agg(F.sum("total").alias("total"))
+    per_guardian = fact.groupBy("guardian_key").agg(*[F.sum(src).alias(src) for src in set(sums.values())])
     g = guardian_years.select("guardian_key", "household_id")
     h = households.select("household_id", "town_id")
     t = towns.select("town_id", "country", F.col("town").alias("__town"), "department", "postcode")
     df = (per_guardian.join(g, "guardian_key", "left").join(h, "household_id", "left")
           .join(F.broadcast(t), "town_id", "left")
-          .select("country", F.col("__town").alias("town"), "department", "postcode", "total"))
-    return hierarchy_rollup(df, ["country", "town", "department", "postcode"], sums={"revenue": "total"})
+          .select("country", F.col("__town").alias("town"), "department", "postcode", *set(sums.values())))
+    return hierarchy_rollup(df, ["country", "town", "department", "postcode"], sums=sums)
+
+
+def calendar_rollup_revenue(student_invoices: DataFrame) -> DataFrame:
+    return calendar_rollup(student_invoices, "invoice_date", {"revenue": "total"})
+
+
+def school_year_rollup_revenue(student_invoices: DataFrame) -> DataFrame:
+    return school_year_rollup(student_invoices, "invoice_date", {"revenue": "total"})
+
+
+def structure_rollup_revenue(student_invoices: DataFrame, classes: DataFrame) -> DataFrame:
+    return structure_rollup(student_invoices, classes, {"revenue": "total"}, {"students_count": "pupil_id"})
+
+
+def geography_rollup_revenue(student_invoices: DataFrame, guardian_years: DataFrame, households: DataFrame,
+                             towns: DataFrame) -> DataFrame:
+    """Student revenue by where the paying household lives."""
+    return geography_rollup(student_invoices, guardian_years, households, towns, {"revenue": "total"})
 
 
 def revenue_by_guardian_profession(student_invoices_y: DataFrame, guardian_years: DataFrame) -> DataFrame:
