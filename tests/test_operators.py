@@ -120,3 +120,21 @@ def test_replace_staging_maps_by_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "staging")
     n = replace_staging(spark.createDataFrame([("x", 1, "extra")], "b string, a int, c string"), schema, path)
     assert n == 1 and [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "x")]
+
+
+def test_inherit_from_header_one_row_per_distinct_value(spark):
+    from bursar.operators.joins import inherit_from_header
+
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (None, 1, "c")], "g int, r int, v string")
+    headers = spark.createDataFrame([(1, 1, "d1"), (1, 1, "d1"), (1, 1, "d2"), (1, 2, None)], "g int, r int, d string")
+    got = sorted((tuple(r) for r in inherit_from_header(lines, headers, ["g", "r"], ["d"]).collect()), key=str)
+    assert got == sorted([(1, 1, "a", "d1"), (1, 1, "a", "d2"), (1, 2, "b", None), (None, 1, "c", None)], key=str)
+
+
+def test_complete_from_data_adds_missing_keys_only(spark):
+    from bursar.plans.dimensions import complete_from_data
+
+    dim = spark.createDataFrame([(1, "A"), (2, "B")], "id int, name string")
+    seen = spark.createDataFrame([(1,), (3,), (3,), (None,)], "id int")
+    got = sorted((tuple(r) for r in complete_from_data(dim, "id", seen).collect()), key=str)
+    assert got == sorted([(1, "A"), (2, "B"), (3, None)], key=str)
