@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.banks import classify_bank
-from ..functions.dates import (age_years, calendar_attributes, date_spine, is_school_period, parse_compact_date,
-                               school_month_of, school_year_of)
+from ..functions.dates import age_years, calendar_attributes, date_spine, parse_compact_date, school_year_attributes
 from ..functions.text import (class_label, derive_email, establishment_of_level, full_name, household_town,
                               level_of_grade, normalize_phone, recode_values, replace_chain, scoped_key, staff_town)
 from ..operators.aggregates import dedupe_by_key
@@ -172,9 +171,7 @@ def dim_dates(spark: SparkSession, start: str = rules.CALENDAR_START, end: str =
         (F.datediff("date", F.lit(start).cast("date")) + 1).cast("int").alias("date_id"),
         "date",
         *calendar_attributes("date"),
-        school_year_of("date").alias("school_year"),
-        school_month_of("date").alias("school_month"),
-        is_school_period("date").alias("is_school_period"),
+        *school_year_attributes("date"),
     )
 
 
