@@ -1,4 +1,4 @@
--- Bank of every guardian-year account number: first bank whose LIKE patterns match, else AUTRES.
+-- Bank of every guardian-year account number: by the bank code at its place in the number, else AUTRES.
 WITH graw AS (
     SELECT school_year || '-' || guardian_id AS guardian_key, guardian_id, household_id,
            TRY_CAST(coalesce(occupation_code_1, occupation_code_2, '99') AS INTEGER) AS profession_id,
@@ -14,22 +14,16 @@ WITH graw AS (
         postcode DESC NULLS LAST) = 1
 )
 SELECT guardian_key, guardian_id, account_no,
-       CASE
-        WHEN account_no LIKE '%1027 8%' OR account_no LIKE '%1162 8%' OR account_no LIKE '%1180 8%' OR account_no LIKE '%1542 9%' OR account_no LIKE '%1545 9%' OR account_no LIKE '%1548 9%' OR account_no LIKE '%1551 9%' OR account_no LIKE '%1554 9%' OR account_no LIKE '%1558 9%' OR account_no LIKE '%1562 9%' OR account_no LIKE '%1574 9%' OR account_no LIKE '%1582 9%' OR account_no LIKE '%1589 9%' OR account_no LIKE '%1595 9%' OR account_no LIKE '%1608 8%' OR account_no LIKE '%1615 9%' OR account_no LIKE '%1617 9%' OR account_no LIKE '%4553 9%' THEN 'CREDIT MUTUEL'
-        WHEN account_no LIKE '%1010 7%' OR account_no LIKE '%1020 7%' OR account_no LIKE '%1080 7%' OR account_no LIKE '%1090 7%' OR account_no LIKE '%1130 7%' OR account_no LIKE '%1190 7%' OR account_no LIKE '%1350 7%' OR account_no LIKE '%1360 7%' OR account_no LIKE '%1380 7%' OR account_no LIKE '%1390 7%' OR account_no LIKE '%1460 7%' OR account_no LIKE '%1470 7%' OR account_no LIKE '%1560 7%' OR account_no LIKE '%1660 7%' OR account_no LIKE '%1670 7%' OR account_no LIKE '%1680 7%' OR account_no LIKE '%1760 7%' OR account_no LIKE '%1780 7%' OR account_no LIKE '%1870 7%' THEN 'BANQUE POPULAIRE'
-        WHEN account_no LIKE '%1020 6%' OR account_no LIKE '%1400 6%' OR account_no LIKE '%1100 6%' OR account_no LIKE '%1020 6 %' OR account_no LIKE '%1107 6%' OR account_no LIKE '%1120 6%' OR account_no LIKE '%1130 6%' OR account_no LIKE '%1170 6%' OR account_no LIKE '%1200 6%' OR account_no LIKE '%1220 6%' OR account_no LIKE '%1240 6%' OR account_no LIKE '%1250 6%' OR account_no LIKE '%1290 6%' OR account_no LIKE '%1310 6%' OR account_no LIKE '%1321 0%' OR account_no LIKE '%1330 6%' OR account_no LIKE '%1350 6%' OR account_no LIKE '%1360 6%' OR account_no LIKE '%1390 6%' OR account_no LIKE '%1440 6%' OR account_no LIKE '%1450 6%' OR account_no LIKE '%1470 6%' OR account_no LIKE '%1480 6%' OR account_no LIKE '%1544 9%' OR account_no LIKE '%1589 8%' OR account_no LIKE '%1600 6%' OR account_no LIKE '%1610 6%' OR account_no LIKE '%1670 6%' OR account_no LIKE '%1680 6%' OR account_no LIKE '%1690 6%' OR account_no LIKE '%1710 6%' OR account_no LIKE '%1720 6%' OR account_no LIKE '%1742 9%' OR account_no LIKE '%1780 5%' OR account_no LIKE '%1790 6%' OR account_no LIKE '%1810 6%' OR account_no LIKE '%1820 6%' OR account_no LIKE '%1830 6%' OR account_no LIKE '%1870 6%' OR account_no LIKE '%1910 6%' OR account_no LIKE '%1940 6%' OR account_no LIKE '%1950 6%' OR account_no LIKE '%1953 0%' OR account_no LIKE '%1980 6%' OR account_no LIKE '%1990 6%' OR account_no LIKE '%3000 6%' THEN 'CREDIT AGRICOLE'
-        WHEN account_no LIKE '%1131 5%' OR account_no LIKE '%1142 5%' OR account_no LIKE '%1213 5%' OR account_no LIKE '%1313 5%' OR account_no LIKE '%1333 5%' OR account_no LIKE '%1348 5%' OR account_no LIKE '%1382 5%' OR account_no LIKE '%1426 5%' OR account_no LIKE '%1444 5%' OR account_no LIKE '%1450 5%' OR account_no LIKE '%1513 5%' OR account_no LIKE '%1627 5%' OR account_no LIKE '%1670 5%' OR account_no LIKE '%1751 5%' OR account_no LIKE '%1802 5%' OR account_no LIKE '%1831 5%' OR account_no LIKE '%1871 5%' OR account_no LIKE '%1982 5%' OR account_no LIKE '%1621 0' THEN 'CAISSE D''EPARGNE'
-        WHEN account_no LIKE '%1149 8%' OR account_no LIKE '%1172 9%' OR account_no LIKE '%1307 8%' OR account_no LIKE '%1308 8%' OR account_no LIKE '%1540 8%' OR account_no LIKE '%1566 8%' OR account_no LIKE '%1593 8%' OR account_no LIKE '%1607 8%' OR account_no LIKE '%1793 9%' OR account_no LIKE '%1802 0%' OR account_no LIKE '%1802 9%' OR account_no LIKE '%3000 4%' OR account_no LIKE '%3059 8%' OR account_no LIKE '%4019 8%' OR account_no LIKE '%4132 9%' OR account_no LIKE '%4191 9%' THEN 'BNP'
-        WHEN account_no LIKE '%1160 0%' OR account_no LIKE '%1307 0%' OR account_no LIKE '%1584 8%' OR account_no LIKE '%1723 0%' OR account_no LIKE '%3000 6%' OR account_no LIKE '%3008 7%' OR account_no LIKE '%4119 9%' OR account_no LIKE '%3004 7%' OR account_no LIKE '%1005 7%' THEN 'CIC'
-        WHEN account_no LIKE '%1617 8%' OR account_no LIKE '%2004 1%' THEN 'BANQUE POSTALE'
-        WHEN account_no LIKE '%1376 9%' OR account_no LIKE '%1486 9%' OR account_no LIKE '%1596 8%' OR account_no LIKE '%1807 9%' OR account_no LIKE '%1831 9%' OR account_no LIKE '%1999 0%' OR account_no LIKE '%3000 3%' THEN 'SOCIETE GENERALE'
-        WHEN account_no LIKE '%4061 8%' THEN 'BOURSORAMA'
-        WHEN account_no LIKE '%1695 8%' OR account_no LIKE '%1659 8%' THEN 'QONTO'
-        WHEN account_no LIKE '%1759 8%' THEN 'LYDIA'
-        WHEN account_no LIKE '%2823 3%' THEN 'REVOLUT'
-        WHEN account_no LIKE '%3000 2%' OR account_no LIKE '%1009 6%' THEN 'LCL'
-        WHEN account_no LIKE '%1469 0%' THEN 'MONABANQ'
-        WHEN account_no LIKE '%1621 8%' THEN 'BFORBANK'
-        WHEN account_no LIKE '%1741 8%' THEN 'SHINE'
+       CASE regexp_extract(upper(regexp_replace(account_no, '\s', '', 'g')), '^FR[0-9]{2}([0-9]{5})', 1)
+        WHEN '10107' THEN 'BANQUE POPULAIRE'
+        WHEN '10278' THEN 'CREDIT MUTUEL'
+        WHEN '17515' THEN 'CAISSE D''EPARGNE'
+        WHEN '20041' THEN 'BANQUE POSTALE'
+        WHEN '30002' THEN 'LCL'
+        WHEN '30003' THEN 'SOCIETE GENERALE'
+        WHEN '30004' THEN 'BNP'
+        WHEN '30006' THEN 'CREDIT AGRICOLE'
+        WHEN '30066' THEN 'CIC'
+        WHEN '40618' THEN 'BOURSORAMA'
         ELSE 'AUTRES' END AS bank
 FROM gy
