@@ -25,7 +25,7 @@ blank arithmetic of ``plans.measures``. Time-intelligence measures need
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import reduce, wraps
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +100,11 @@ def total_discounts(m, by, filters=None):
     return _agg(_apply(service_fact(m), by, filters), by, "total_discounts", money(F.sum("discount")))
 
 
+def _any_type(filters):
+    """The caller's filters without the staff type, which the measure sets itself."""
+    return {c: v for c, v in (filters or {}).items() if c != "profession_type_id"}
+
+
 def _payroll(m, by, filters):
     df = _apply(payroll_fact(m), by, filters)
     if any(c in by for c in ("year", "month", "date", "school_year")):
@@ -112,12 +117,12 @@ def total_payroll(m, by, filters=None):
 
 
 def teaching_costs(m, by, filters=None):
-    return _agg(_payroll(m, by, filters), by, "teaching_costs", money(F.sum(F.when(F.col("profession_type_id") == 1, F.col("amount")))))
+    return _agg(_payroll(m, by, _any_type(filters)), by, "teaching_costs", money(F.sum(F.when(F.col("profession_type_id") == 1, F.col("amount")))))
 
 
 def non_teaching_costs(m, by, filters=None):
     cond = ~F.col("profession_type_id").eqNullSafe(F.lit(1))
-    return _agg(_payroll(m, by, filters), by, "non_teaching_costs", money(F.sum(F.when(cond, F.col("amount")))))
+    return _agg(_payroll(m, by, _any_type(filters)), by, "non_teaching_costs", money(F.sum(F.when(cond, F.col("amount")))))
 
 
 def students_count(m, by, filters=None):
@@ -141,12 +146,12 @@ def student_capacity(m, by, filters=None):
 
 
 def teachers_count(m, by, filters=None):
-    return _agg(_payroll(m, by, filters), by, "teachers_count",
+    return _agg(_payroll(m, by, _any_type(filters)), by, "teachers_count",
                 distinct_count_if(F.col("profession_type_id") == 1, F.col("personnel_id")))
 
 
 def non_teaching_count(m, by, filters=None):
-    return _agg(_payroll(m, by, filters), by, "non_teaching_count",
+    return _agg(_payroll(m, by, _any_type(filters)), by, "non_teaching_count",
                 distinct_count_if(~F.col("profession_type_id").eqNullSafe(F.lit(1)), F.col("personnel_id")))
 
 
@@ -210,6 +215,44 @@ def payroll_share(m, by, filters=None):
 
 # Time intelligence -------------------------------------------------------------------
 
+DATE_COLUMNS = ("year", "month", "school_year", "date")
+
+
+def _over_time(measure: Callable) -> Callable:
+    """Let a measure see every month, and apply the caller's date filters to its result.
+
+    A year-to-date or prior-year value needs months that the filter leaves out.
+    """
+
+    @wraps(measure)
+    def filtered(m, by, filters=None):
+        dates = {c: v for c, v in (filters or {}).items() if c in DATE_COLUMNS}
+        out = measure(m, by, {c: v for c, v in (filters or {}).items() if c not in dates})
+        if "school_year" in dates and "school_year" not in by:
+            out = out.withColumn("school_year", school_year_of(F.make_date("year", "month", F.lit(1))))
+        if missing := [c for c in dates if c not in out.columns]:
+            raise ValueError(f"the result has no {missing[0]} to filter by")
+        return _apply(out, [], dates).select(*by, measure.__name__)
+
+    return filtered
+
+
+def _filled(measure: Callable, m, by, filters) -> DataFrame:
+    """A measure with a row for every month from its first to its last, in each of its groups."""
+    rest = _need_month(by)
+    base = measure(m, by, filters)
+    month = F.col("year") * 12 + F.col("month") - 1
+    first, last = base.agg(F.min(month), F.max(month)).first()
+    if first is None:
+        return base
+    groups = base.select(*rest, F.lit(1).alias("__one")).distinct()
+    months = groups.select(*rest, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("__at"))
+    frame = months.select(*rest, F.floor(F.col("__at") / 12).cast("int").alias("year"), (F.col("__at") % 12 + 1).cast("int").alias("month"))
+    keyed = base.withColumnsRenamed({c: f"__{c}" for c in by})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by])
+    return frame.join(keyed, same, "left").select(base.columns)
+
+
 def _need_month(by):
     if "year" not in by or "month" not in by:
         raise ValueError("time-intelligence measures need 'year' and 'month' in by")
@@ -226,51 +269,60 @@ def _py(base: DataFrame, value: str, by, name: str) -> DataFrame:
     return prior_year(base, [value], rest).select(*by, F.col(f"{value}_py").alias(name))
 
 
+@_over_time
 def revenue_ytd(m, by, filters=None):
-    return _ytd(student_revenue(m, by, filters), "student_revenue", by, "revenue_ytd")
+    return _ytd(_filled(student_revenue, m, by, filters), "student_revenue", by, "revenue_ytd")
 
 
+@_over_time
 def revenue_py(m, by, filters=None):
-    return _py(student_revenue(m, by, filters), "student_revenue", by, "revenue_py")
+    return _py(_filled(student_revenue, m, by, filters), "student_revenue", by, "revenue_py")
 
 
+@_over_time
 def revenue_yoy(m, by, filters=None):
     rest = _need_month(by)
-    df = prior_year(student_revenue(m, by, filters), ["student_revenue"], rest)
+    df = prior_year(_filled(student_revenue, m, by, filters), ["student_revenue"], rest)
     return df.select(*by, money(blank_sub(F.col("student_revenue"), F.col("student_revenue_py"))).alias("revenue_yoy"))
 
 
+@_over_time
 def revenue_yoy_pct(m, by, filters=None):
     rest = _need_month(by)
-    df = prior_year(student_revenue(m, by, filters), ["student_revenue"], rest)
+    df = prior_year(_filled(student_revenue, m, by, filters), ["student_revenue"], rest)
     yoy = blank_sub(F.col("student_revenue"), F.col("student_revenue_py"))
     return df.select(*by, ratio(yoy, F.col("student_revenue_py")).alias("revenue_yoy_pct"))
 
 
+@_over_time
 def payroll_ytd(m, by, filters=None):
-    return _ytd(total_payroll(m, by, filters), "total_payroll", by, "payroll_ytd")
+    return _ytd(_filled(total_payroll, m, by, filters), "total_payroll", by, "payroll_ytd")
 
 
+@_over_time
 def payroll_py(m, by, filters=None):
-    return _py(total_payroll(m, by, filters), "total_payroll", by, "payroll_py")
+    return _py(_filled(total_payroll, m, by, filters), "total_payroll", by, "payroll_py")
 
 
+@_over_time
 def payroll_yoy(m, by, filters=None):
     rest = _need_month(by)
-    df = prior_year(total_payroll(m, by, filters), ["total_payroll"], rest)
+    df = prior_year(_filled(total_payroll, m, by, filters), ["total_payroll"], rest)
     return df.select(*by, money(blank_sub(F.col("total_payroll"), F.col("total_payroll_py"))).alias("payroll_yoy"))
 
 
+@_over_time
 def payroll_yoy_pct(m, by, filters=None):
     rest = _need_month(by)
-    df = prior_year(total_payroll(m, by, filters), ["total_payroll"], rest)
+    df = prior_year(_filled(total_payroll, m, by, filters), ["total_payroll"], rest)
     yoy = blank_sub(F.col("total_payroll"), F.col("total_payroll_py"))
     return df.select(*by, ratio(yoy, F.col("total_payroll_py")).alias("payroll_yoy_pct"))
 
 
+@_over_time
 def ebitda_ytd(m, by, filters=None):
     rest = _need_month(by)
-    base = ebitdar(m, by, filters)
+    base = _filled(ebitdar, m, by, filters)
     running = year_to_date("ebitdar", ["year", *rest])
     return base.select(*by, money(F.coalesce(running, F.lit(0)) - F.lit(RENT_ANNUAL)).alias("ebitda_ytd"))
 
@@ -279,31 +331,36 @@ def _ebitda_py_col() -> Column:
     return money(F.coalesce(F.col("ebitdar_py"), F.lit(0)) - F.lit(RENT_ANNUAL))
 
 
+@_over_time
 def ebitda_py(m, by, filters=None):
     rest = _need_month(by)
-    return prior_year(ebitdar(m, by, filters), ["ebitdar"], rest).select(*by, _ebitda_py_col().alias("ebitda_py"))
+    return prior_year(_filled(ebitdar, m, by, filters), ["ebitdar"], rest).select(*by, _ebitda_py_col().alias("ebitda_py"))
 
 
+@_over_time
 def ebitda_yoy(m, by, filters=None):
     rest = _need_month(by)
-    df = prior_year(ebitdar(m, by, filters), ["ebitdar"], rest)
+    df = prior_year(_filled(ebitdar, m, by, filters), ["ebitdar"], rest)
     now = money(blank_sub(F.col("ebitdar"), F.lit(RENT_ANNUAL)))
     return df.select(*by, money(now - _ebitda_py_col()).alias("ebitda_yoy"))
 
 
+@_over_time
 def ebitda_yoy_pct(m, by, filters=None):
     rest = _need_month(by)
-    df = prior_year(ebitdar(m, by, filters), ["ebitdar"], rest)
+    df = prior_year(_filled(ebitdar, m, by, filters), ["ebitdar"], rest)
     now = blank_sub(F.col("ebitdar"), F.lit(RENT_ANNUAL))
     return df.select(*by, ratio(now - _ebitda_py_col(), _ebitda_py_col()).alias("ebitda_yoy_pct"))
 
 
+@_over_time
 def ebitdar_margin_ly(m, by, filters=None):
     rest = _need_month(by)
-    return prior_year(ebitdar_margin(m, by, filters), ["ebitdar_margin"], rest).select(
+    return prior_year(_filled(ebitdar_margin, m, by, filters), ["ebitdar_margin"], rest).select(
         *by, F.col("ebitdar_margin_py").alias("ebitdar_margin_ly"))
 
 
+@_over_time
 def students_count_ly(m, by, filters=None):
     """Distinct pupils one year earlier: by month (year, month) or by school year."""
     if "school_year" in by and "year" not in by:
@@ -315,7 +372,7 @@ def students_count_ly(m, by, filters=None):
         cond = [shifted == prev["__sy"]] + [now[c].eqNullSafe(prev[c]) for c in rest]
         return now.join(prev, reduce(lambda a, b: a & b, cond), "left").select(*[now[c] for c in by], "students_count_ly")
     rest = _need_month(by)
-    return prior_year(students_count(m, by, filters), ["students_count"], rest).select(
+    return prior_year(_filled(students_count, m, by, filters), ["students_count"], rest).select(
         *by, F.col("students_count_py").alias("students_count_ly"))
 
 
@@ -324,6 +381,7 @@ def student_capacity_ly(m, by, filters=None):
     return student_capacity(m, by, filters).withColumnRenamed("student_capacity", "student_capacity_ly")
 
 
+@_over_time
 def utilization_ly(m, by, filters=None):
     df = drill_across([students_count_ly(m, by, filters), student_capacity_ly(m, by, filters)], by)
     return df.select(*by, ratio(F.col("students_count_ly"), F.col("student_capacity_ly")).alias("utilization_ly"))

@@ -68,3 +68,22 @@ def test_students_count_approx_within_error(spark, sf001):
     errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def _values(df, name):
+    return {(r.year, r.month): r[name] for r in df.collect()}
+
+
+def test_date_filters_leave_the_months_that_a_measure_needs(model):
+    month = ["year", "month"]
+    now = {k: v for k, v in _values(MC.student_revenue(model, month), "student_revenue").items() if None not in k}
+    year = max(y for y, _ in now)
+    before = _values(MC.revenue_py(model, month, {"year": year}), "revenue_py")
+    assert before and before == {(y, m): now.get((y - 1, m)) for y, m in before} and {y for y, _ in before} == {year}
+    last = max(m for y, m in now if y == year)
+    total = _values(MC.revenue_ytd(model, month, {"year": year, "month": last}), "revenue_ytd")
+    assert total == {(year, last): sum(v for (y, m), v in now.items() if y == year and v is not None)}
+
+
+def test_type_measures_set_the_staff_type_themselves(model):
+    assert MC.teaching_costs(model, [], {"profession_type_id": 2}).collect() == MC.teaching_costs(model, []).collect()
