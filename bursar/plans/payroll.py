@@ -179,10 +179,14 @@ def load_payroll(spark: SparkSession, drop: DataFrame, paths: PayrollPaths, as_o
     log = read_run_log(spark, paths.run_log)
     done = log.filter((F.col("layer") == "gold") & (F.col("target_object") == "payroll")).select(
         F.col("batch_id").alias("period"), "status")
-    settled = done.filter(F.col("status").isin("Succeeded", "Failed")).select("period").distinct()
-    pending = checkpointed(files.join(settled, "period", "left_anti"))
+    loaded = done.filter(F.col("status") == "Succeeded").select("period").distinct()
+    # A failed period is tried again once its files are in order, and not logged again before.
+    failed = done.filter(F.col("status") == "Failed").select("period").distinct()
+    fresh = files.join(loaded, "period", "left_anti").join(failed.withColumn("__failed", F.lit(True)), "period", "left")
+    pending = checkpointed(fresh.filter((F.col("status") == "ready") | F.col("__failed").isNull()).drop("__failed"))
     pending_rows = [tuple(r) for r in pending.select("period", "status", "file_count").orderBy("period").collect()]
     if not pending_rows:
+        archive_closed(drop, paths, as_of, loaded)
         return spark.read.parquet(paths.payroll) if table_exists(spark, paths.payroll) else empty_table(spark, payroll_schema(incoming))
 
     ready = pending.filter(F.col("status") == "ready")
@@ -192,21 +196,23 @@ def load_payroll(spark: SparkSession, drop: DataFrame, paths: PayrollPaths, as_o
     overwrite_table(good.select("load_period", *STAGING_COLUMNS), paths.staging)
     quarantined = append_table(bad.select("load_period", *STAGING_COLUMNS, "reason"), paths.quarantine)
 
-    batch = latest_per_key(spark.read.parquet(paths.staging))
+    staged = spark.read.parquet(paths.staging)
+    counts = {r["load_period"]: r["count"] for r in staged.groupBy("load_period").count().collect()}
+    batch = latest_per_key(staged)
     target = spark.read.parquet(paths.payroll) if table_exists(spark, paths.payroll) else None
     merged = merge_payroll(target, batch)
-    written = overwrite_table(merged.drop("__action"), paths.payroll, reads_target=target is not None)
+    overwrite_table(merged.drop("__action"), paths.payroll, reads_target=target is not None)
     truncate_table(spark, paths.staging, staging_schema)
 
     records = []
     for period, status, file_count in pending_rows:
         if status == "ready":
-            records.append(run_record(pipeline, "gold", "payroll", "Succeeded", rows_written=written, batch_id=period))
+            records.append(run_record(pipeline, "gold", "payroll", "Succeeded", rows_written=counts.get(period, 0), batch_id=period))
         else:
             records.append(run_record(pipeline, "gold", "payroll", "Failed", batch_id=period,
                                       error=f"{file_count} files match period {period}"))
     append_run_log(spark, paths.run_log, records)
-    archive_closed(drop, paths, as_of, ready)
+    archive_closed(drop, paths, as_of, loaded.union(ready.select("period")))
     del quarantined
     return spark.read.parquet(paths.payroll)
 
