@@ -8,23 +8,27 @@ report or load over the whole of those tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import rules
 from .functions.banks import classify_bank as bank_of
-from .functions.dates import calendar_attributes, is_school_period, parse_compact_date, school_month_of, school_year_of
+from .functions.dates import parse_compact_date
 from .functions.text import service_id
+from .operators.joins import slice_fact
+from .operators.windows import sort_by_proxy
 from .plans import facts as X
 from .plans import jobs as J
 from .plans import measures as M
 from .plans import reports as R
-from .plans.dimensions import complete_from_data
+from .plans.dimensions import unlisted_values
 from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, archive_closed, closed_periods, load_payroll, ready_period
 from .plans.silver import SilverModel
 from .settings import run_dir
 from .sources.csv_exports import strip_control_chars as strip
+from .sources.sinks import overwrite_table
 
 
 def model(spark: SparkSession, root: str) -> SilverModel:
@@ -213,6 +217,27 @@ def revenue_by_meal_plan(spark: SparkSession, root: str) -> DataFrame:
     return M.revenue_by_meal_plan(m.student_invoices_y, m.meal_plans)
 
 
+def billing_season_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Student revenue of each calendar month over all years, January to December."""
+    m = F.month("invoice_date")
+    sums = model(spark, root).student_invoices.groupBy(m.alias("calendar_month")).agg(
+        F.sum("total").cast("decimal(28,2)").alias("revenue"), F.count_distinct(F.year("invoice_date")).alias("year_count"))
+    total = sums.agg(F.sum("revenue")).first()[0]
+    months = spark.range(1, 13).select(F.col("id").cast("int").alias("calendar_month"))
+    name = F.date_format(F.make_date(F.lit(2000), F.col("calendar_month"), F.lit(1)), "MMMM")
+    out = months.join(sums, "calendar_month", "left").select(
+        name.alias("month_name"), "calendar_month", "revenue", F.coalesce("year_count", F.lit(0)).cast("bigint").alias("year_count"),
+        F.try_divide(F.col("revenue").cast("double"), F.lit(total).cast("double")).alias("revenue_share"))
+    return sort_by_proxy(out, "month_name", "calendar_month")
+
+
+def service_lines_of_town(spark: SparkSession, root: str, town: str = "LES ABYMES") -> DataFrame:
+    """The service lines billed to households of one town, by the household that a guardian had in the line's school year."""
+    m = model(spark, root)
+    path = [(m.guardian_years, "guardian_key", "guardian_key"), (m.households, "household_id", "household_id")]
+    return slice_fact(m.service_lines, path, F.col("town") == town)
+
+
 def payroll_by_profession_type_month(spark: SparkSession, root: str) -> DataFrame:
     return M.payroll_by_profession_type_month(model(spark, root).payroll)
 
@@ -234,52 +259,42 @@ def payroll_monthly_load(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*PAYROLL_COLUMNS)
 
 
-# Fixed dimensions, completed from the values the exports carry ---------------------
+# Fixed dimensions; values in the exports that they lack are reported beside them -----
 
-def dim_services(spark: SparkSession, root: str) -> DataFrame:
-    """The 13 service categories, plus any id the invoice lines map to that the list lacks."""
+def _listed(spark: SparkSession, dim: DataFrame, key: str, seen: DataFrame) -> DataFrame:
+    """``dim`` as it is, after writing the values of ``seen`` that it lacks to a table of their own."""
+    overwrite_table(unlisted_values(dim, key, seen), f"{run_dir(spark, 'unlisted')}/{key}")
+    return dim
 
+
+def dim_services(spark: SparkSession, root: str) -> DataFrame:
+    """The 13 service categories."""
     m = model(spark, root)
     seen = m.exports.table("invoice_line_export", ["line_code"]).select(service_id("line_code").alias("service_id"))
-    return complete_from_data(m.services, "service_id", seen)
+    return _listed(spark, m.services, "service_id", seen)
 
 
 def dim_meal_plans(spark: SparkSession, root: str) -> DataFrame:
-    """The two meal plans, plus any plan id (0 read as 2) the pupil exports or invoices carry that the list lacks."""
-
+    """The two meal plans; a plan id of 0 in the exports means the default plan."""
     m = model(spark, root)
     plan = F.when(F.col("meal_plan_id") == 0, F.lit(rules.DEFAULT_MEAL_PLAN)).otherwise(F.col("meal_plan_id")).cast("int")
-    seen = (m.exports.table("pupil_export", ["meal_plan_id"]).select(plan.alias("meal_plan_id"))
-            .unionByName(m.exports.table("pupil_invoice_export", ["meal_plan_id"]).select(plan.alias("meal_plan_id"))))
-    return complete_from_data(m.meal_plans, "meal_plan_id", seen)
+    seen = m.exports.table("pupil_export", ["meal_plan_id"]).unionByName(m.exports.table("pupil_invoice_export", ["meal_plan_id"]))
+    return _listed(spark, m.meal_plans, "meal_plan_id", seen.select(plan.alias("meal_plan_id")))
 
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar 2022-01-01 to 2030-12-31, plus any valid invoice date outside it found in the exports."""
-
+    """Calendar 2022-01-01 to 2030-12-31."""
     m = model(spark, root)
-    cal = m.dates
-    seen = (m.exports.table("family_invoice_export", ["invoice_date"])
-            .unionByName(m.exports.table("ledger_export", ["invoice_date"]))
-            .select(parse_compact_date("invoice_date", trim=False).alias("date")))
-    missing = seen.filter(F.col("date").isNotNull()).distinct().join(cal.select("date"), "date", "left_anti")
-    extra = missing.select(
-        (F.datediff("date", F.lit(rules.CALENDAR_START).cast("date")) + 1).cast("int").alias("date_id"), "date",
-        *calendar_attributes("date"), school_year_of("date").alias("school_year"),
-        school_month_of("date").alias("school_month"), is_school_period("date").alias("is_school_period"))
-    return cal.unionByName(extra)
+    seen = m.exports.table("family_invoice_export", ["invoice_date"]).unionByName(m.exports.table("ledger_export", ["invoice_date"]))
+    return _listed(spark, m.dates, "date", seen.select(parse_compact_date("invoice_date", trim=False).alias("date")))
 
 
 def dim_school_years(spark: SparkSession, root: str) -> DataFrame:
-    """School years 2021-2022 to 2029-2030, plus any school year the exports carry outside that range."""
-
+    """School years 2021-2022 to 2029-2030."""
     m = model(spark, root)
-    seen = None
-    for name in ("class_export", "pupil_export", "guardian_export", "staff_export", "billing_run_export"):
-        part = m.exports.table(name, ["school_year"])
-        seen = part if seen is None else seen.unionByName(part)
-    label = {"school_year_label": lambda k: F.concat(F.lit("SCHOOL YEAR "), k)}
-    return complete_from_data(m.school_years, "school_year", seen, fill=label)
+    names = ("class_export", "pupil_export", "guardian_export", "staff_export", "billing_run_export")
+    seen = reduce(DataFrame.unionByName, [m.exports.table(name, ["school_year"]) for name in names])
+    return _listed(spark, m.school_years, "school_year", seen)
 
 
 def dim_levels(spark: SparkSession, root: str) -> DataFrame:

@@ -37,8 +37,8 @@ def parse_text_date(c) -> Column:
 
 
 def parse_pay_date(c) -> Column:
-    """Payroll date text left-padded with 0 to eight characters, read as ``yyyyMMdd``."""
-    text = F.lpad(_col(c), 8, "0")
+    """Payroll date text left-padded with 0 to eight characters, read as ``yyyyMMdd``; longer text gives NULL."""
+    text = F.when(F.length(_col(c)) <= 8, F.lpad(_col(c), 8, "0"))
     return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 

@@ -169,10 +169,3 @@ TERM_MONTHS: list[int] = [9, 10, 11, 12, 1, 2, 3, 4, 5, 6]
 # Default calendar bounds.
 CALENDAR_START = "2022-01-01"
 CALENDAR_END = "2030-12-31"
-
-# The export datasets accepted by landing (stems of the yearly CSV files).
-EXPORT_DATASETS: list[str] = [
-    "COM_NIVEAU", "COM_ETABLISSEMENT", "COM_CLASSES", "COM_FOYER", "COM_RESPONSABLES", "COM_ELEVES",
-    "COM_PERSONNELS", "COM_PROFS_PRINCIPAUX", "TAB_CSP", "TAB_PAYS", "FAC_HISTO_FAMILLE", "FAC_HISTO_ELEVE",
-    "FAC_HISTO_LIGNE", "FAC_COMPTA_GENERAL", "FAC_VALIDATION",
-]

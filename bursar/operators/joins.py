@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .aggregates import dedupe_by_key
+
 
 def _on(left: DataFrame, right: DataFrame, left_keys, right_keys, null_safe: bool = False) -> Column:
     conds = []
@@ -47,7 +49,8 @@ def enrich(df: DataFrame, dim: DataFrame, left_key: str, right_key: str, cols, c
     the join can never multiply fact rows.
     """
     ltype = cast or df.schema[left_key].dataType.simpleString()
-    right = dim.select(F.col(right_key).try_cast(ltype).alias("__k"), *cols).dropDuplicates(["__k"])
+    right = dim.select(F.col(right_key).try_cast(ltype).alias("__k"), *cols)
+    right = dedupe_by_key(right, ["__k"])
     return df.join(right, df[left_key] == right["__k"], "left").drop("__k")
 
 

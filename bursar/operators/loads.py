@@ -164,7 +164,7 @@ def run_record(pipeline: str, layer: str, target: str | None, status: str, rows_
     return (
         str(uuid.uuid4()), pipeline, layer, target, status,
         finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        watermark_before, watermark_after, rows_written, (error or None) and error[:4000], run_id, batch_id, trigger,
+        watermark_before, watermark_after, rows_written, error or None, run_id, batch_id, trigger,
         None, None, duration_sec, None,
     )
 

@@ -341,19 +341,6 @@ def dim_enrolments(pupil_export: DataFrame, student_invoices: DataFrame) -> Data
     )
 
 
-def complete_from_data(dim: DataFrame, key: str, seen: DataFrame, fill: dict | None = None) -> DataFrame:
-    """Add a row for every key value seen in the facts but missing from a fixed dimension.
-
-    A fixed list (services, meal plans, school years, dates) should cover
-    every value the exports carry; a value it misses is added with NULL (or
-    ``fill``) attributes instead of silently dropping facts in later inner
-    joins. ``seen`` holds the values in a column named ``key``; it is reduced
-    to distinct values first, so the anti join works on a handful of rows.
-    """
-    missing = seen.select(key).filter(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")
-    fill = fill or {}
-    extra = missing.select(
-        *[F.col(c) if c == key else (fill[c](F.col(key)) if c in fill else F.lit(None)).cast(dim.schema[c].dataType).alias(c)
-          for c in dim.columns]
-    )
-    return dim.unionByName(extra)
+def unlisted_values(dim: DataFrame, key: str, seen: DataFrame) -> DataFrame:
+    """The distinct values of ``key`` in ``seen`` that a fixed dimension does not list; NULLs are left out."""
+    return seen.select(key).filter(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")

@@ -21,11 +21,21 @@ from . import facts as X
 from .silver import SilverModel
 from ..settings import checkpointed
 
-SCHOOL_YEARS = ["2023-2024", "2024-2025", "2025-2026"]
 STUDENT_INVOICE_KEYS = ["pupil_key", "guardian_key", "run_key"]
 SERVICE_LINE_GOLD_KEYS = ["pupil_key", "guardian_key", "run_key", "pupil_id", "guardian_id", "service_id", "invoice_date"]
 
 
+def school_years(df: DataFrame) -> list[str]:
+    """The school years that occur in the rows, in order."""
+    years = df.select("school_year").where(F.col("school_year").isNotNull()).distinct()
+    return [r["school_year"] for r in years.orderBy("school_year").collect()]
+
+
+def yearly_batches(years: list[str]) -> list[tuple[int, str]]:
+    """Each year as a batch of its own, then the last one again."""
+    return list(enumerate(years + years[-1:], 1))
+
+
 def student_invoice_insert_only_load(m: SilverModel, warehouse: str, batches=None) -> DataFrame:
     """Insert-only load of the student invoice fact, one school year per batch.
 
@@ -34,8 +44,8 @@ def student_invoice_insert_only_load(m: SilverModel, warehouse: str, batches=Non
     reused by every batch.
     """
     spark = m.spark
-    batches = batches or [(i + 1, y) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS[-1])]
     source = checkpointed(m.student_invoices_y)
+    batches = batches or yearly_batches(school_years(source))
     target = f"{warehouse}/silver/fact_student_invoices"
     out, total = [], 0
     for batch_no, year in batches:
@@ -52,8 +62,9 @@ def parent_dimension_upsert(m: SilverModel, warehouse: str) -> DataFrame:
     guardians = m.exports.guardian_export
     target = f"{warehouse}/gold/parents"
     out = []
-    for k in range(1, len(SCHOOL_YEARS) + 1):
-        source = D.dim_parents(guardians.filter(F.col("school_year").isin(SCHOOL_YEARS[:k])))
+    years = school_years(guardians)
+    for k in range(1, len(years) + 1):
+        source = D.dim_parents(guardians.filter(F.col("school_year").isin(years[:k])))
         res = upsert_table(spark, target, source, ["guardian_id"], tracked=["last_name", "first_name", "full_name"])
         out.append((k, res["rows_updated"], res["rows_inserted"], res["target_rows"]))
     return literal_table(spark, out, "load_no int, rows_updated bigint, rows_inserted bigint, target_rows bigint")
@@ -64,7 +75,8 @@ def service_line_gold_append(m: SilverModel, warehouse: str) -> DataFrame:
     spark = m.spark
     source = checkpointed(m.service_lines_y)
     target = f"{warehouse}/gold/service_lines"
-    batches = [(i + 1, [y]) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS)]
+    every = school_years(source)
+    batches = list(enumerate([*[[y] for y in every], every], 1))
     out, total = [], 0
     for batch_no, years in batches:
         rows = source.filter(F.col("school_year").isin(years)).drop("school_year")
@@ -162,7 +174,7 @@ def invoice_line_validation(m: SilverModel, quarantine_path: str | None = None)
     stacked = sums.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("failing_rows"))
                                               for c in LINE_CHECKS])).alias("s")).select("s.*")
     return stacked.select("check_name", F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"),
-                          (F.coalesce("failing_rows", F.lit(0)) / F.lit(total).cast("double")).alias("share"))
+                          F.try_divide(F.coalesce("failing_rows", F.lit(0)).cast("double"), F.lit(total).cast("double")).alias("share"))
 
 
 def run_log_with_loads(m: SilverModel, warehouse: str, pipeline: str = "silver") -> DataFrame:
@@ -175,7 +187,7 @@ def run_log_with_loads(m: SilverModel, warehouse: str, pipeline: str = "silver")
     log = f"{warehouse}/gold/ingestion_logs"
     source = checkpointed(m.student_invoices_y)
     target = f"{warehouse}/silver/fact_student_invoices"
-    batches = [(i + 1, y) for i, y in enumerate(SCHOOL_YEARS)] + [(len(SCHOOL_YEARS) + 1, SCHOOL_YEARS[-1])]
+    batches = yearly_batches(school_years(source))
     for batch_no, year in batches:
         try:
             n = insert_only_merge(spark, target, source.filter(F.col("school_year") == year).drop("school_year"), STUDENT_INVOICE_KEYS)

@@ -131,10 +131,20 @@ def test_inherit_from_header_one_row_per_distinct_value(spark):
     assert got == sorted([(1, 1, "a", "d1"), (1, 1, "a", "d2"), (1, 2, "b", None), (None, 1, "c", None)], key=str)
 
 
-def test_complete_from_data_adds_missing_keys_only(spark):
-    from bursar.plans.dimensions import complete_from_data
+def test_unlisted_values(spark):
+    from bursar.plans.dimensions import unlisted_values
 
     dim = spark.createDataFrame([(1, "A"), (2, "B")], "id int, name string")
     seen = spark.createDataFrame([(1,), (3,), (3,), (None,)], "id int")
-    got = sorted((tuple(r) for r in complete_from_data(dim, "id", seen).collect()), key=str)
-    assert got == sorted([(1, "A"), (2, "B"), (3, None)], key=str)
+    assert [r.id for r in unlisted_values(dim, "id", seen).collect()] == [3]
+
+
+def test_town_slices_hold_every_linked_line_once(spark, sf0001):
+    from bursar import catalog
+
+    m = catalog.model(spark, sf0001)
+    towns = [r.town for r in m.households.select("town").distinct().collect() if r.town is not None]
+    homes = m.guardian_years.join(m.households.where("town is not null").select("household_id").distinct(), "household_id", "left_semi")
+    linked = m.service_lines.join(homes.select("guardian_key"), "guardian_key", "left_semi").count()
+    few = sum(catalog.service_lines_of_town(spark, sf0001, town).count() for town in towns[:3])
+    assert 0 < few <= linked and catalog.service_lines_of_town(spark, sf0001, "NOWHERE").count() == 0

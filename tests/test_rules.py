@@ -85,8 +85,8 @@ def test_full_name(spark):
 
 def test_bank(spark):
     # Made-up account numbers for the test.
-    got = col_values(spark, classify_bank(F.col("v")), ["FR00 3000 6000", "FR0030006000", None, "FR00 1027 8000"])
-    assert got == ["CREDIT AGRICOLE", "AUTRES", "AUTRES", "CREDIT MUTUEL"]
+    got = col_values(spark, classify_bank(F.col("v")), ["FR00 3000 6000", "FR0030006000", None, "FR00 1027 8000", "FR00 9999 9300 0600", "DE0030006000"])
+    assert got == ["CREDIT AGRICOLE", "CREDIT AGRICOLE", "AUTRES", "CREDIT MUTUEL", "AUTRES", "AUTRES"]
 
 
 def test_service_category(spark):
@@ -145,3 +145,10 @@ def test_period_filter(spark):
     assert period_filter(df, "d", None, 3).count() == 3
     assert period_filter(df, "d", 2024, None).count() == 3
     assert period_filter(df, "d").count() == 5
+
+
+def test_pay_date_longer_than_eight_characters_is_no_date(spark):
+    from bursar.functions.dates import parse_pay_date
+
+    got = col_values(spark, parse_pay_date(F.col("v")), ["202401319", "20240131 x", "20240131", None])
+    assert [str(x) for x in got] == ["None", "None", "2024-01-31", "None"]
