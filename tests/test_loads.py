@@ -96,3 +96,24 @@ def test_rollup_children_sum_to_parent(spark):
     assert by[(None, None, 0)] == (25, 3)
     assert by[(2024, None, 1)] == (22, 2)
     assert by[(2024, 1, 2)] == (15, 2)
+
+
+def test_later_payroll_runs_file_closed_periods_and_retry_failed_ones(spark, sf0001, scratch_dir):
+    """January is loaded before it closes; a second file for February, made up here, is taken away later."""
+    from pyspark.sql import functions as F
+
+    from bursar.operators.loads import read_run_log
+    from bursar.plans.payroll import PayrollPaths, load_payroll
+    from bursar.sources.tables import read_export
+
+    drop = read_export(spark, sf0001, "payroll_drop").where(F.col("file_name").isin("Payroll_2024-01.csv", "Payroll_2024-02.csv"))
+    double = drop.unionByName(drop.where("file_name like '%-02.csv'").withColumn("file_name", F.upper("file_name")))
+    paths = PayrollPaths(scratch_dir)
+    load_payroll(spark, double, paths, "2024-01-15")
+    first = {r.batch_id: (r.status, r.rows_written) for r in read_run_log(spark, paths.run_log).collect()}
+    assert first["2024-02"][0] == "Failed" and first["2024-01"][0] == "Succeeded" and first["2024-01"][1] > 0
+    assert not os.path.exists(f"{paths.archive}/2024/01")
+    load_payroll(spark, drop, paths, "2024-07-01")
+    last = [(r.batch_id, r.status) for r in read_run_log(spark, paths.run_log).collect()]
+    assert ("2024-02", "Succeeded") in last and len(last) == 3
+    assert os.path.exists(f"{paths.archive}/2024/01/Payroll_2024-01.csv") and os.path.exists(f"{paths.archive}/2024/02")
