@@ -11,13 +11,12 @@ pairs; no link between components is left out.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.llm.components import connected_components
@@ -108,7 +107,6 @@ def _linked(a: np.ndarray, b: np.ndarray, num: int, den: int) -> bool:
 
 def _verified(docs: DataFrame, pairs: DataFrame, k: int, num: int, den: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough, each compared once."""
-    pairs = staged(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(_sets(docs, ids, k), "sets")
 
@@ -147,8 +145,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = postings.groupBy("gram").agg(F.min("rep").alias("hub"), F.count("*").alias("size")).where("size > 1").select("gram", "hub")
     shared = staged(postings.join(lists, "gram"), "shared")
 
+    def could_link(x: str, y: str) -> Column:
+        """Length and positional filter on two classes that share a prefix n-gram."""
+        length = F.expr(f"{den} * least({x}.n, {y}.n) >= {num} * greatest({x}.n, {y}.n)")
+        return length & F.expr(f"{num + den} * least({x}.n - {x}.pos, {y}.n - {y}.pos) >= {num} * ({x}.n + {y}.n)")
+
     # First round: each class against the smallest id that shares a prefix n-gram with it.
-    stars = shared.groupBy("rep").agg(F.min("hub").alias("hub")).where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+    hubs = shared.where("rep = hub").select("gram", "n", "pos")
+    stars = shared.alias("x").join(hubs.alias("y"), (F.col("x.gram") == F.col("y.gram")) & could_link("x", "y")).select("x.rep", "x.hub")
+    stars = stars.where("rep != hub").groupBy("rep").agg(F.min("hub").alias("hub")).select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+    stars = staged(stars, "stars")
     links = staged(_verified(docs, stars, k, num, den), "links")
     groups = connected_components(links, "a", "b")
 
@@ -157,12 +163,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_lists = grouped.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("gram")
     grouped = staged(grouped.join(open_lists, "gram", "left_semi"), "open")
     x, y = grouped.alias("x"), grouped.alias("y")
-    need = F.expr(f"{num} * (x.n + y.n)")
-    length_filter = F.expr(f"{den} * least(x.n, y.n) >= {num} * greatest(x.n, y.n)")
-    position_filter = F.expr(f"{num + den} * least(x.n - x.pos, y.n - y.pos)") >= need
     apart = F.expr("x.gram = y.gram and x.rep < y.rep and x.component != y.component")
-    rest = x.join(y, apart & length_filter & position_filter).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
+    rest = x.join(y, apart & could_link("x", "y")).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
+    rest = staged(rest.join(stars, ["a", "b"], "left_anti"), "rest")
     more = _verified(docs, rest, k, num, den)
     groups = connected_components(links.union(more), "a", "b")
 
