@@ -141,7 +141,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Equal sets are one class, which its smallest id stands for.
     classes = staged(known.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "classes")
-    postings = classes.where("rep is not null").select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
+    postings = classes.where("rep is not null").select("rep", "n", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")  # dealt out once, for the lists and the join
     lists = postings.groupBy("gram").agg(F.min("rep").alias("hub"), F.count("*").alias("size")).where("size > 1").select("gram", "hub")
     shared = staged(postings.join(lists, "gram"), "shared")
 
