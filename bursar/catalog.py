@@ -18,7 +18,10 @@ from .functions.banks import classify_bank as bank_of
 from .functions.dates import parse_compact_date
 from .functions.text import service_id
 from .operators.joins import slice_fact
+from .operators.sets import literal_table
 from .operators.windows import sort_by_proxy
+from .plans import audits as A
+from .plans import code_files as C
 from .plans import facts as X
 from .plans import jobs as J
 from .plans import measures as M
@@ -26,9 +29,12 @@ from .plans import reports as R
 from .plans.dimensions import unlisted_values
 from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, archive_closed, closed_periods, load_payroll, ready_period
 from .plans.silver import SilverModel
-from .settings import run_dir
+from .settings import checkpointed, run_dir
+from .sources import csv_drops
 from .sources.csv_exports import strip_control_chars as strip
-from .sources.sinks import overwrite_table
+from .sources.files import advance_watermarks, save_watermarks
+from .sources.sinks import overwrite_table, publish
+from .sources.tables import table_path
 
 
 def model(spark: SparkSession, root: str) -> SilverModel:
@@ -379,3 +385,106 @@ def archive_closed_periods(spark: SparkSession, root: str) -> DataFrame:
 def pupil_retention_by_school_year(spark: SparkSession, root: str) -> DataFrame:
     """Invoiced pupils per school year and the share invoiced again the following school year."""
     return M.pupil_retention_by_school_year(model(spark, root).student_invoices_y)
+
+
+# Dimensions from the school system's own code files -----------------------------------
+
+def _file(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, name))
+
+
+def _published(spark: SparkSession, dim: DataFrame, name: str) -> DataFrame:
+    """Write a dimension table and return it as written."""
+    return publish(dim, f"{run_dir(spark, name)}/{name}")
+
+
+def occupation_code_export(spark: SparkSession, root: str) -> DataFrame:
+    """Occupation dimension with the labels of the school system's code file."""
+    return _published(spark, C.occupations(_file(spark, root, "code_lists")), "dim_professions")
+
+
+def country_code_export(spark: SparkSession, root: str) -> DataFrame:
+    """Nationality and country of every staff member; the country dimension is written on the way."""
+    countries = _published(spark, C.countries(_file(spark, root, "code_lists")), "dim_countries")
+    return C.staff_countries(model(spark, root).exports.staff_export, countries)
+
+
+def level_code_export(spark: SparkSession, root: str) -> DataFrame:
+    """Level dimension from the level codes in use; codes that stand for no level are reported in a table."""
+    known, unknown = C.levels(_file(spark, root, "code_lists"))
+    overwrite_table(unknown, f"{run_dir(spark, 'levels')}/unknown_level_codes")
+    return known
+
+
+def establishment_export(spark: SparkSession, root: str) -> DataFrame:
+    """Class, level and establishment by name; the establishment dimension is written on the way."""
+    places = _published(spark, C.establishments(_file(spark, root, "establishment_export")), "dim_establishments")
+    return C.named_classes(model(spark, root).classes, level_code_export(spark, root), places)
+
+
+def form_teacher_export(spark: SparkSession, root: str) -> DataFrame:
+    """Form teacher dimension: each teacher's staff id and class in the latest school year."""
+    return _published(spark, C.form_teachers(_file(spark, root, "form_teacher_export")), "dim_teachers")
+
+
+# Audits ----------------------------------------------------------------------------
+
+def guardian_account_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger postings of every guardian by day, with the running balance."""
+    return A.account_statement(model(spark, root).exports.ledger_export)
+
+
+def guardian_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which household and payment mode each guardian had from which school year to which."""
+    return A.guardian_history(model(spark, root).guardian_years)
+
+
+def invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every family invoice beside its pupil invoices and service lines, and whether they agree."""
+    e = model(spark, root).exports
+    return A.invoice_reconciliation(e.family_invoice_export, e.pupil_invoice_export, e.invoice_line_export)
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    """References between exports that find nothing, counted by link; the orphans themselves go to a table."""
+    found = A.orphan_references(model(spark, root).exports, _file(spark, root, "code_lists"), _file(spark, root, "form_teacher_export"))
+    found = checkpointed(found)
+    overwrite_table(found.filter("state = 'orphan'").drop("state"), f"{run_dir(spark, 'orphans')}/orphan_references")
+    return A.orphan_counts(found)
+
+
+def establishment_measures(spark: SparkSession, root: str, year: int = 2025, from_month: int = 4, to_month: int = 6,
+                           profession_type_id: int | None = None) -> DataFrame:
+    """Revenue, pupils and payroll of each establishment in the months of a period, with year-to-date and prior-year revenue."""
+    m = model(spark, root)
+    return M.establishment_measures(m.student_invoices, m.classes, m.payroll, year, from_month, to_month, profession_type_id)
+
+
+# Files that arrive as rows of a table -----------------------------------------------
+
+def payroll_staging_refresh(spark: SparkSession, root: str, period: str = "2025-09", path: str | None = None) -> DataFrame:
+    """Replace the payroll staging table at ``path`` (default: a new one) with the file of one period.
+
+    Fails, and leaves the table as it is, unless exactly one file has the period's name.
+    """
+    drop = model(spark, root).exports.payroll_drop.filter(F.lower("file_name") == f"payroll_{period}.csv".lower())
+    names = [r[0] for r in drop.select("file_name").distinct().limit(2).collect()]
+    if len(names) != 1:
+        raise FileNotFoundError(f"expected exactly one payroll file for {period}, found {len(names) or 'none'}")
+    return publish(X.payroll_incoming(drop).drop("file_name", "period_key"), path or f"{run_dir(spark, 'payroll-staging')}/payroll_staging")
+
+
+def town_file_import(spark: SparkSession, root: str) -> DataFrame:
+    """The newest town list file with its columns typed."""
+    return csv_drops.read_town_file(_file(spark, root, "export_csv_files"))
+
+
+def export_csv_files(spark: SparkSession, root: str, watermark: dt.datetime = dt.datetime(2025, 7, 1), lake: str | None = None) -> DataFrame:
+    """Land the export files that changed after ``watermark`` in ``lake`` (default: a new folder) and advance its watermark."""
+    lake = lake or run_dir(spark, "export-files")
+    changed = csv_drops.changed_drops(_file(spark, root, "export_csv_files"), watermark)
+    csv_drops.land(changed, f"{lake}/export_rows")
+    landed = publish(csv_drops.landed_files(changed), f"{lake}/landed_files")
+    state = literal_table(spark, [("export_files", watermark)], "layer string, last_modified timestamp")
+    save_watermarks(advance_watermarks(state, landed.select(F.lit("export_files").alias("layer"), F.col("modified_at").alias("modification_time"))), f"{lake}/watermarks")
+    return landed

@@ -363,3 +363,37 @@ def pupil_retention_by_school_year(student_invoices_y: DataFrame) -> DataFrame:
         F.count("__back").cast("bigint").alias("retained_next_year"),
     )
     return g.withColumn("retention_rate", ratio(F.col("retained_next_year"), F.col("pupils")))
+
+
+def establishment_measures(student_invoices: DataFrame, classes: DataFrame, payroll: DataFrame, year: int, from_month: int, to_month: int,
+                           profession_type_id: int | None = None) -> DataFrame:
+    """Revenue, head count and payroll of each establishment and month of a period, all months present.
+
+    Year-to-date revenue starts in January and prior-year revenue a year
+    earlier, whatever the period. ``profession_type_id`` narrows the payroll
+    but for teaching costs. Rows of no known class form the NULL establishment.
+    """
+    place = classes.filter("class_id != 0").select("class_id", "establishment_id")
+
+    def by_month(fact: DataFrame, date_col: str, of_year: int, *sums: Column) -> DataFrame:
+        month = F.month(date_col)
+        rows = fact.filter((F.year(date_col) == of_year) & (month <= to_month)).withColumn("month", month)
+        return rows.drop("establishment_id").join(F.broadcast(place), "class_id", "left").groupBy("establishment_id", "month").agg(*sums)
+
+    wanted = F.lit(True) if profession_type_id is None else F.col("profession_type_id") == profession_type_id
+    known = place.select("establishment_id").union(place.sparkSession.range(1).select(F.lit(None).cast("int"))).distinct()
+    parts = [
+        known.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(to_month)))),
+        by_month(student_invoices, "invoice_date", year, money(F.sum("total")).alias("student_revenue"), F.count_distinct("pupil_id").alias("students_count")),
+        by_month(student_invoices, "invoice_date", year - 1, money(F.sum("total")).alias("revenue_py")),
+        by_month(payroll, "pay_date", year, money(F.sum(F.when(wanted, F.col("amount")))).alias("total_payroll"),
+                 money(F.sum(F.when(F.col("profession_type_id") == 1, F.col("amount")))).alias("teaching_costs")),
+    ]
+    values = ["student_revenue", "revenue_py", "students_count", "total_payroll", "teaching_costs"]
+    months = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("establishment_id", "month").agg(*[F.max(c).alias(c) for c in values])
+    so_far = Window.partitionBy("establishment_id").orderBy("month")
+    months = months.withColumn("revenue_ytd", money(F.sum("student_revenue").over(so_far))).filter(F.col("month") >= from_month)
+    return months.select(
+        "establishment_id", F.lit(year).alias("year"), "month", "student_revenue", "revenue_ytd", "revenue_py",
+        money(blank_sub(F.col("student_revenue"), F.col("revenue_py"))).alias("revenue_yoy"), "students_count", "total_payroll", "teaching_costs",
+        F.try_divide(F.col("total_payroll").cast("double"), F.col("student_revenue").cast("double")).alias("payroll_share"))

@@ -5,13 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-from bursar.sources.tables import EXPORT_COLUMNS
-
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
@@ -37,10 +35,8 @@ def normalize(rows) -> Counter:
 
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
-    for name in EXPORT_COLUMNS:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(Path(root).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
