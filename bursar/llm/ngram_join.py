@@ -142,7 +142,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Equal sets are one class, which its smallest id stands for.
     classes = staged(known.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "classes")
     postings = classes.where("rep is not null").select("rep", "n", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")  # dealt out once, for the lists and the join
-    lists = postings.groupBy("gram").agg(F.min("rep").alias("hub"), F.count("*").alias("size")).where("size > 1").select("gram", "hub")
+    lists = postings.groupBy("gram").agg(F.min(F.struct("rep", "n", "pos")).alias("hub"), F.count("*").alias("size")).where("size > 1").select("gram", "hub")
     shared = staged(postings.join(lists, "gram"), "shared")
 
     def could_link(x: str, y: str) -> Column:
@@ -151,15 +151,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return length & F.expr(f"{num + den} * least({x}.n - {x}.pos, {y}.n - {y}.pos) >= {num} * ({x}.n + {y}.n)")
 
     # First round: each class against the smallest id that shares a prefix n-gram with it.
-    hubs = shared.where("rep = hub").select("gram", "n", "pos")
-    stars = shared.alias("x").join(hubs.alias("y"), (F.col("x.gram") == F.col("y.gram")) & could_link("x", "y")).select("x.rep", "x.hub")
-    stars = stars.where("rep != hub").groupBy("rep").agg(F.min("hub").alias("hub")).select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+    stars = shared.select("rep", F.struct("n", "pos").alias("x"), F.col("hub").alias("y")).where((F.col("rep") != F.col("y.rep")) & could_link("x", "y"))
+    stars = stars.groupBy("rep").agg(F.min("y.rep").alias("hub")).select(F.col("hub").alias("a"), F.col("rep").alias("b"))
     stars = staged(stars, "stars")
     links = staged(_verified(docs, stars, k, num, den), "links")
     groups = connected_components(links, "a", "b")
 
     # Second round: all candidates that are still in different components.
-    grouped = shared.join(groups.toDF("rep", "component"), "rep", "left").withColumn("component", F.coalesce("component", "rep")).drop("hub")
+    grouped = shared.join(groups.toDF("rep", "component"), "rep", "left").withColumn("component", F.coalesce("component", "rep")).drop("hub").repartition("gram")
     open_lists = grouped.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("gram")
     grouped = staged(grouped.join(open_lists, "gram", "left_semi"), "open")
     x, y = grouped.alias("x"), grouped.alias("y")
