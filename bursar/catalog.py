@@ -17,11 +17,13 @@ from .functions import rules
 from .functions.banks import classify_bank as bank_of
 from .functions.dates import parse_compact_date
 from .functions.text import service_id
+from .operators.joins import class_hierarchy as flatten_classes
 from .operators.joins import slice_fact
 from .operators.sets import literal_table
 from .operators.windows import sort_by_proxy
 from .plans import audits as A
 from .plans import code_files as C
+from .plans import dimensions as D
 from .plans import facts as X
 from .plans import jobs as J
 from .plans import measures as M
@@ -419,7 +421,7 @@ def level_code_export(spark: SparkSession, root: str) -> DataFrame:
 def establishment_export(spark: SparkSession, root: str) -> DataFrame:
     """Class, level and establishment by name; the establishment dimension is written on the way."""
     places = _published(spark, C.establishments(_file(spark, root, "establishment_export")), "dim_establishments")
-    return C.named_classes(model(spark, root).classes, level_code_export(spark, root), places)
+    return flatten_classes(model(spark, root).classes, level_code_export(spark, root), places)
 
 
 def form_teacher_export(spark: SparkSession, root: str) -> DataFrame:
@@ -427,6 +429,37 @@ def form_teacher_export(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, C.form_teachers(_file(spark, root, "form_teacher_export")), "dim_teachers")
 
 
+def dim_establishments(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments by name."""
+    return C.establishments(_file(spark, root, "establishment_export"))
+
+
+def dim_professions(spark: SparkSession, root: str) -> DataFrame:
+    """Occupation codes with their labels."""
+    return C.occupations(_file(spark, root, "code_lists"))
+
+
+def dim_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes with the names of country and nationality."""
+    return C.countries(_file(spark, root, "code_lists"))
+
+
+def dim_personnel(spark: SparkSession, root: str, surname_patches: dict[int, str] | None = None) -> DataFrame:
+    """Staff identity with nationality by name; ``surname_patches`` corrects surnames by staff id."""
+    return D.dim_personnel(model(spark, root).exports.staff_export, dim_countries(spark, root), surname_patches)
+
+
+def dim_teachers(spark: SparkSession, root: str) -> DataFrame:
+    """Form teachers with their staff id and class."""
+    return C.form_teachers(_file(spark, root, "form_teacher_export"))
+
+
+def class_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Classes with the names of their level and establishment."""
+    m = model(spark, root)
+    return flatten_classes(m.classes, m.levels, dim_establishments(spark, root))
+
+
 # Audits ----------------------------------------------------------------------------
 
 def guardian_account_statement(spark: SparkSession, root: str) -> DataFrame:

@@ -70,12 +70,6 @@ def establishments(establishment_export: DataFrame) -> DataFrame:
     return best.select("establishment_id", F.replace("name", F.lit("COLLEGE"), F.lit("PRIMARY")).alias("establishment"))
 
 
-def named_classes(classes: DataFrame, known_levels: DataFrame, known_establishments: DataFrame) -> DataFrame:
-    """Classes with the names of their level and their own establishment; classes that lack either are left out."""
-    named = classes.join(known_levels.select("level_id", "level"), "level_id").join(known_establishments, "establishment_id")
-    return named.select("class_id", "class", "class_label", "level_id", "level", "establishment_id", "establishment")
-
-
 def form_teachers(form_teacher_export: DataFrame) -> DataFrame:
     """``teacher_id`` with the staff member and class of the latest school year, both from one row."""
     rows = form_teacher_export.select(F.col("form_teacher_id").alias("teacher_id"), "school_year", "staff_id", "class_id")
