@@ -8,16 +8,15 @@ it is built from Spark's own functions.
 
 from __future__ import annotations
 
-import math
-
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.llm.staging import small_side
 
-CELLS = 4096
+# With too few cells each holds common and rare n-grams alike, and all ratios come close to 0.
+CELLS = 1 << 18
 # A document stays whose mean log-likelihood ratio is at least this.
 THRESHOLD = -0.08
 # Occurrences that a cell is taken to have had beforehand, as many as expected: rare n-grams then say little.
@@ -74,26 +73,28 @@ def ngram_cells(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumn("_cells", F.concat(single, pairs)).drop("_hashes")
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """The log-likelihood ratio of each cell, from the texts of all ``docs`` and of those whose id is in ``trusted``."""
     ids = trusted.select(F.col(id_col)).distinct().withColumn("_trusted", F.lit(1))
     marked = docs.select(id_col, text_col).join(small_side(ids), id_col, "left")
     # The outer form, as Spark would work out the cells a second time to leave out empty texts before explode().
     cells = ngram_cells(marked, text_col).select("_trusted", F.explode_outer("_cells").alias("cell")).where("cell is not null")
     counts = cells.groupBy("cell").agg(F.count("*").alias("n"), F.count("_trusted").alias("t"))
-    found = {r["cell"]: (r["n"], r["t"]) for r in counts.collect()}
-    every, good = (sum(x[k] for x in found.values()) for k in (0, 1))
-    ratios = [0.0] * CELLS
-    for cell, (n, t) in found.items() if good else ():
-        ratios[cell] = math.log((t + PRIOR) / (n * good / every + PRIOR))
+    cell, n, t = (column.to_numpy() for column in counts.toArrow().columns)
+    ratios = np.zeros(CELLS)
+    if t.sum():
+        ratios[cell] = np.log((t + PRIOR) / (n * (t.sum() / n.sum()) + PRIOR))
     return ratios
 
 
-def likeness_score(docs: DataFrame, ratios: list[float], text_col: str = "text") -> DataFrame:
+def likeness_score(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") -> DataFrame:
     """``docs`` with ``likeness``: the mean ratio over a text's n-grams, 0 for a text without words."""
-    table = F.lit(np.array(ratios))
-    total = F.aggregate("_cells", F.lit(0.0), lambda a, c: a + F.get(table, c))
-    return ngram_cells(docs, text_col).withColumn("likeness", total / F.greatest(F.size("_cells"), F.lit(1))).drop("_cells")
+    # As a subquery, the table reaches each task once and is copied into no row: each column is named once, so Spark joins up the steps.
+    known = docs.sparkSession.createDataFrame(pa.table({"ratios": [ratios]})).scalar()
+    both = F.array(F.struct(F.col("_ratios").alias("ratios"), F.col("_cells").alias("cells")))
+    total = lambda x: F.aggregate(x["cells"], F.lit(0.0), lambda a, c: a + F.get(x["ratios"], c))
+    mean = F.transform(both, lambda x: total(x) / F.greatest(F.size(x["cells"]), F.lit(1)))[0]
+    return ngram_cells(docs, text_col).withColumn("_ratios", known).withColumn("likeness", mean).drop("_cells", "_ratios")
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

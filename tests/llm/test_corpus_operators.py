@@ -179,6 +179,14 @@ def test_texts_unlike_the_trusted_ones_go(spark):
     assert {r["doc_id"] for r in judged if r["kept"]} == set(range(60))
 
 
+def test_many_different_words_do_not_hide_the_bad_texts(spark):
+    draw = random.Random(8)
+    texts = [" ".join(f"g{draw.randrange(60_000)}" for _ in range(300)) for _ in range(1000)] + [" ".join(f"b{draw.randrange(3000)}" for _ in range(200)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged = target_likeness.judge_documents(docs, docs.where("doc_id < 1000")).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == set(range(1000))
+
+
 def test_url_rules(spark):
     rules = [url_rules.Rule("com", "/", "allow"), url_rules.Rule("example.com", "/en/", "block"), url_rules.Rule("net", "/es/", "block")]
     urls = ["http://A.Example.com/en/1", "https://example.com/fr?x=1", "https://notexample.com/en/", "http://x.net/es/?q=/", "http://x.net?y=/es/", "nothing", None, "http://com", "x://y.org#/a"]
