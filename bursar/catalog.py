@@ -306,8 +306,8 @@ def dim_school_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_levels(spark: SparkSession, root: str) -> DataFrame:
-    """The four levels with their names and hosting establishment."""
-    return model(spark, root).levels
+    """The levels whose codes are in use, with their names and hosting establishment."""
+    return C.levels(_file(spark, root, "code_lists"))[0]
 
 
 def classify_bank(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,12 @@ def test_town_file_is_typed_by_position(spark):
     assert got == [("ANSE, NORD", None, 1.5, None, None, 'say "hi"')] + [("X ", 97110, 2.0, 3.0, "D", "F")] * 2
 
 
+def test_levels_follow_the_level_codes(spark, scratch_dir):
+    rows = [("level", "PRIM", None), ("level", "PRIM", None), ("level", "?", None), ("country", "MAT", None)]
+    spark.createDataFrame(rows, "code_list string, label string, nationality_name string").write.parquet(f"{scratch_dir}/code_lists.parquet")
+    assert [tuple(r) for r in catalog.dim_levels(spark, scratch_dir).collect()] == [(2, "PRIMAIRE", 2)]
+
+
 def test_history_keeps_returning_values_apart(spark):
     rows = [("2021-2022-1", 1, 5, None), ("2022-2023-1", 1, 5, None), ("2024-2025-1", 1, 6, None), ("2025-2026-1", 1, 5, None)]
     got = guardian_history(spark.createDataFrame(rows, "guardian_key string, guardian_id bigint, household_id bigint, payment_mode string")).orderBy("version_no")
