@@ -87,6 +87,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pieces, schema)
 
 
+def with_token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens``: the tokens that each text takes up in training sequences, its end token too; a column of this name is replaced."""
+    docs.sparkSession.sparkContext.addFile(tokenizer)
+    file_name = tokenizer.rstrip("/").rpartition("/")[2]
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = _encoder(file_name)
+        return pa.array([len(encode(text.as_py() or "")) + 1 for text in texts], pa.int64())
+
+    return docs.withColumn("n_tokens", count(F.col(text_col)))
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the place in it of each length, one after another as given.
 

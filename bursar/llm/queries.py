@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bursar.llm import fingerprints, language_id, mixing, ngram_join, packing, quality_model, sharding, target_likeness, token_counts, url_rules
 from bursar.llm.neighbours import with_next_row
-from bursar.llm.staging import small_side
+from bursar.llm.staging import small_side, staged
 
 URL_RULES = [
     url_rules.Rule("com", "/", "allow"),
@@ -80,8 +80,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training mixture: each document as often as its source's weight asks for, twice at most, and its place in the stream."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.bytes_in_fours(F.col("text")).alias("n_tokens"))
-    return mixing.mix_sources(docs, most_repeats=2, tokens=F.col("n_tokens"))
+    docs = packing.with_token_counts(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json")).select("doc_id", "source", "n_tokens")
+    return mixing.mix_sources(staged(docs, "tokens"), most_repeats=2, tokens=F.col("n_tokens"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

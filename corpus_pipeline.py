@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bursar.llm.language_id import identify_languages, learn_languages
 from bursar.llm.mixing import mix_sources
 from bursar.llm.ngram_join import one_of_each_group
-from bursar.llm.packing import pack_documents
+from bursar.llm.packing import pack_documents, with_token_counts
 from bursar.llm.quality_model import quality_score, train_quality_model
 from bursar.llm.staging import small_side, staged
 
@@ -23,6 +23,11 @@ from bursar.llm.staging import small_side, staged
 LEAST_QUALITY = 0.5
 
 
+def tokenizer() -> str:
+    """The vocabulary file of the training sequences."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is clear."""
     return identify_languages(docs, learn_languages(docs)).where("lang_accepted").select(docs.columns)
@@ -42,12 +47,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document at least once, and those of small sources up to twice."""
-    return mix_sources(docs, most_repeats=2).select(docs.columns)
+    return mix_sources(with_token_counts(docs, tokenizer()), most_repeats=2, tokens=F.col("n_tokens")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each document's tokens go in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer())
 
 
 STAGES = [

@@ -15,7 +15,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bursar.llm import fingerprints, language_id, mixing, ngram_join, packing, quality_model, sharding, target_likeness, token_counts, url_rules
+import corpus_pipeline
+from bursar.llm import fingerprints, language_id, mixing, ngram_join, packing, quality_model, queries, sharding, target_likeness, token_counts, url_rules
 from bursar.llm.components import connected_components
 from bursar.llm.neighbours import with_next_row
 
@@ -127,6 +128,15 @@ def test_mixture_keeps_all_documents_and_the_repeat_limit(docs, rows):
     assert all(0 <= r["mix_position"] <= 1 for r in found)
 
 
+def test_sources_weigh_by_tokens_not_bytes(spark, scratch_dir):
+    # Both sources have equally many bytes, but digits between letters make several times the tokens.
+    texts = [("of the people and the " * 10, "plain"), ("q7" * 110, "codes")]
+    docs = spark.createDataFrame([(i, *texts[i % 2]) for i in range(80)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for mixed in (corpus_pipeline.mixed_sources(spark, docs, scratch_dir), queries.source_mixture(spark, scratch_dir)):
+        assert {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()} == {"plain": 80, "codes": 40}
+
+
 def test_mixing_meets_an_entropy(spark):
     sources = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     weights = np.array([0.7, 0.2, 0.1]) ** mixing.mixing_exponent(sources, entropy=1.0)
