@@ -3,7 +3,7 @@
 Mining looks for combinations of URL tokens that come with a label: Spark's
 FP-growth finds the frequent ones, and those stay that are frequent and sure
 enough. To judge a URL, its tokens are looked up in an index from token to
-rules; a rule matches if all its tokens are there.
+rules; a rule matches if all its tokens are there, or others that always came with them.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from bursar.llm.staging import small_side, staged
 # A mined rule needs so many labelled URLs with all its tokens, and such a share of them with the label.
 LEAST_URLS = 50
 LEAST_CONFIDENCE = 0.8
-# Tokens of a URL that mining combines, those of the host first; matching uses all.
-MOST_TOKENS = 12
 _LABEL = "label"
 
 
@@ -62,24 +60,32 @@ def url_tokens(url: Column) -> Column:
 def mine_rules(labelled: DataFrame, url_col: str = "url", label_col: str = "label") -> DataFrame:
     """``rule_id, tokens, confidence, urls``: the token combinations that come with a true label often and surely enough.
 
-    Rows without a URL or label teach nothing; no rows give no rules.
+    ``tokens`` is a list of lists. Those in one list always came together, so a
+    URL needs only one token of each. Rows without a URL or label teach
+    nothing; no rows give no rules.
     """
-    tokens = F.slice(url_tokens(F.col(url_col)), 1, MOST_TOKENS)
-    items = F.when(F.col(label_col), F.concat(tokens, F.array(F.lit(_LABEL)))).otherwise(tokens)
-    baskets = staged(labelled.where(F.col(label_col).isNotNull() & (F.size(tokens) > 0)).select(items.alias("items")), "baskets")
+    rows = labelled.select(F.col(label_col).alias("label"), url_tokens(F.col(url_col)).alias("tokens")).where("label is not null and size(tokens) > 0")
+    each = staged(rows.withColumn("row", F.monotonically_increasing_id()), "labelled").select("row", "label", F.explode("tokens").alias("token"))
+    # The first of the tokens that occur in the very same rows stands for all: n of them would make 2^n combinations.
+    seen = each.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("rows")).where(F.col("n") >= LEAST_URLS)
+    together = staged(seen.groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("tokens")).select(F.col("tokens")[0].alias("item"), "tokens"), "items")
+    kept = each.join(small_side(together.select(F.col("item").alias("token"))), "token").groupBy("row").agg(F.max("label").alias("label"), F.collect_list("token").alias("items"))
+    baskets = staged(kept.select(F.when(F.col("label"), F.concat("items", F.array(F.lit(_LABEL)))).otherwise(F.col("items")).alias("items")), "baskets")
     n = max(baskets.count(), 1)
     # The support counts URLs with the label, so that a rule's URLs are at least as many.
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, LEAST_URLS * LEAST_CONFIDENCE / n), minConfidence=LEAST_CONFIDENCE).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(_LABEL)))
-    rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", F.round(F.col("support") * n / F.col("confidence")).cast("long").alias("urls"))
-    return staged(rules.where(F.col("urls") >= LEAST_URLS).select(F.xxhash64("tokens").alias("rule_id"), "*"), "rules")
+    rules = rules.select(F.array_sort("antecedent").alias("items"), "confidence", F.round(F.col("support") * n / F.col("confidence")).cast("long").alias("urls"))
+    rules = rules.where(F.col("urls") >= LEAST_URLS).select(F.xxhash64("items").alias("rule_id"), "confidence", "urls", F.explode("items").alias("item"))
+    rules = rules.join(small_side(together), "item").groupBy("rule_id", "confidence", "urls").agg(F.collect_list("tokens").alias("tokens"))
+    return staged(rules.select("rule_id", "tokens", "confidence", "urls"), "rules")
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
-    """The distinct URLs that hold all tokens of a rule, with the highest ``confidence`` among such rules."""
-    index = rules.select("rule_id", "confidence", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
+    """The distinct URLs that hold a token of each list of a rule, with the highest ``confidence`` among such rules."""
+    index = rules.select("rule_id", "confidence", F.size("tokens").alias("needed"), F.posexplode("tokens").alias("place", "any")).withColumn("token", F.explode("any")).drop("any")
     found = urls.select(F.col(url_col).alias("url")).distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token")).join(small_side(index), "token")
-    whole = found.groupBy("url", "rule_id").agg(F.count("*").alias("held"), F.first("needed").alias("needed"), F.first("confidence").alias("confidence"))
+    whole = found.groupBy("url", "rule_id").agg(F.size(F.collect_set("place")).alias("held"), F.first("needed").alias("needed"), F.first("confidence").alias("confidence"))
     return whole.where("held = needed").groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 

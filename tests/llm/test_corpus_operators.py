@@ -223,6 +223,14 @@ def test_mined_rules_block_what_came_with_the_label(spark):
     assert {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, [], mined).collect()} == {1: "block", 2: "allow", 3: "block"}
 
 
+def test_rules_reach_the_end_of_long_urls(spark):
+    folders = "/".join(f"part{c}" for c in "abcdefghijklmnopqrstuvwxyz")
+    url = f"http://www.shop.example.org/{folders}/?%s=1"
+    mined = url_rules.mine_rules(spark.createDataFrame([(url % ("track" if i % 3 == 0 else "page"), i % 3 == 0) for i in range(600)], "url string, label boolean"))
+    pages = spark.createDataFrame([(1, url % "track"), (2, url % "page"), (3, "http://new.net/?track=2")], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, [], mined).collect()} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_quality_model_learns_and_flat_trees_agree_with_their_text(spark):
     texts = [(prose(i, 30 + i % 50), 1) for i in range(200)] + [(" ".join(["Loud!!"] * (20 + i)), 0) for i in range(100)]
     labelled = spark.createDataFrame(texts, "text string, label int")
