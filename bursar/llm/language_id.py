@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # The sample of a language: so many documents, and so many characters from the middle of each.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 250
-# The most frequent languages that are learned, which bounds the dictionaries' size.
-MOST_LANGUAGES = 200
+# The characters of all samples together: with many languages, each sample has fewer documents.
+MOST_CHARACTERS = 20_000_000
 # By how many bytes the second-best language has to compress worse, as a share of the best one's size.
 NARROW_MARGIN = 0.01
 # Texts are compressed in blocks of so many bytes, each with the whole dictionary, lest a long text serve as its own sample.
@@ -26,16 +26,17 @@ UNKNOWN = "und"
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """A raw-content dictionary for each language of ``docs``, from a bounded sample of its texts.
+    """A raw-content dictionary for each language of ``docs``, from a bounded sample of its texts, one at least.
 
     Rows without text or language teach nothing. The sample is drawn by a hash
     of the id, so the same documents give the same dictionaries.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
-    frequent = [r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
+    share = MOST_CHARACTERS // max(rows.select("lang").distinct().count(), 1)
+    most = max(1, min(SAMPLE_DOCUMENTS, share // SAMPLE_CHARACTERS))
     excerpt = F.expr(f"substring(text, greatest(1, int((char_length(text) - {SAMPLE_CHARACTERS}) / 2)), {SAMPLE_CHARACTERS})")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text"))
-    sample = rows.where(F.col("lang").isin(frequent)).select("lang", "id", excerpt.alias("text")).withColumn("turn", turn).where(F.col("turn") <= SAMPLE_DOCUMENTS)
+    sample = rows.select("lang", "id", excerpt.alias("text")).withColumn("turn", turn).where(F.col("turn") <= most)
     parts: dict[str, list[str]] = {}
     for r in sample.orderBy("lang", "turn").select("lang", "text").collect():
         parts.setdefault(r["lang"], []).append(r["text"])

@@ -247,6 +247,13 @@ def test_languages(spark, sf001):
     assert np.mean([r["lang"] == r["lang_pred"] for r in found]) > 0.95
 
 
+def test_rare_languages_are_learned_from_shorter_samples(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MOST_CHARACTERS", 250 * 1000)
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(80)).alias("text"), F.concat(F.lit("l"), F.col("id") % 250).alias("lang"))
+    known = language_id.learn_languages(docs)
+    assert len(known) == 250 and {len(x) for x in known.values()} == {4 * 250 + 3}
+
+
 def test_odd_and_empty_tables(docs, empty):
     for table in (docs, empty):
         table = table.withColumns({"shard": F.lit("x"), "rule": F.lit(1), "lang_pred": F.lit(0), "n_tokens": F.lit("y"), "mix_pass": F.lit("z"), "digest": F.lit(2)})
