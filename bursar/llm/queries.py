@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.llm import fingerprints, language_id, mixing, ngram_join, packing, quality_model, sharding, target_likeness, token_counts, url_rules
+from bursar.llm import context_tree, fingerprints, language_id, mixing, ngram_join, packing, quality_model, sharding, target_likeness, token_counts, url_rules
 from bursar.llm.neighbours import with_next_row
 from bursar.llm.staging import small_side, staged
 
@@ -125,3 +125,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     dictionaries = language_id.learn_languages(docs.where(~held_out(F.col("doc_id"))))
     found = language_id.identify_languages(docs.select("doc_id", "text"), dictionaries)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability by a byte model and by a word model, learned from six sevenths of the documents."""
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return context_tree.score_texts(_table(spark, folder, "documents"), unseen)
