@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from bursar.llm.words import chunks, text_bytes, word_hashes
 # Bytes before a byte that can foretell it.
 DEPTH = 5
 # Texts of about so many bytes are counted and scored together.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 # This byte occurs in no UTF-8 text: it stands before the first byte and ends the text.
 EDGE = 255
 END_WORD = np.int64(-1)
@@ -116,17 +115,39 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs, real, starts - DEPTH
 
 
-def _count(values: np.ndarray, trained: np.ndarray) -> pd.Series:
-    """How often each distinct value stands at a trained place; those that stand elsewhere only have 0."""
-    found, counts = np.unique(values[trained], return_counts=True)
-    others = np.setdiff1d(values[~trained], found)
-    return pd.Series(np.concatenate([counts, np.zeros(len(others), np.int64)]), np.concatenate([found, others]))
+def _count(keys: np.ndarray, trained: np.ndarray) -> pa.Table:
+    """How often keys of 63 bits stand at trained places and, with 0, those that stand elsewhere; a key may have both."""
+    found, counts = np.unique(keys << 1 | trained, return_counts=True)
+    return pa.table({"key": found >> 1, "n": counts * (found & 1)})
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A negative number for each word, and where each text's words start."""
+    """A number with the sign bit and the next one set for each word, and where each text's words start."""
     hashes, offsets = word_hashes(texts)
-    return (hashes | np.uint64(1 << 63)).view(np.int64), offsets
+    return (hashes | np.uint64(3 << 62)).view(np.int64), offsets
+
+
+class Lookup:
+    """The values of many distinct keys: keys lie in the order of their hashes, and a search starts at the first of a hash."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = len(keys).bit_length() + 1
+        hashes = self._hashes(keys)
+        order = np.argsort(hashes, kind="stable")
+        self.keys, self.values = keys[order], values[order]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(hashes, minlength=1 << self.bits))]).astype(np.int32)
+
+    def _hashes(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        """The value of each wanted key; all of them are present."""
+        at = self.first[self._hashes(wanted)]
+        missed = np.flatnonzero(self.keys[at] != wanted)
+        while len(missed):
+            at[missed] += 1
+            missed = missed[self.keys[at[missed]] != wanted[missed]]
+        return self.values[at]
 
 
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,17 +158,17 @@ def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             continue
         block = batch.column("block")[0].as_py()
         learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        for at, texts in chunks(batch.column("text"), 4 << 20):
+        for at, texts in chunks(batch.column("text")):
             own = learn[at : at + len(texts)]
             runs, real, starts = _runs(texts)
             parts.append(_count(runs[real], np.repeat(own, np.diff(starts, append=len(runs)))[real]))
             words, offsets = _words(texts)
             parts.append(_count(words, np.repeat(own, np.diff(offsets))))
-            parts.append(pd.Series([own.sum()], [END_WORD]))
-        if len(parts) > 30:
-            parts = [pd.concat(parts).groupby(level=0).sum()]
-    total = pd.concat(parts).groupby(level=0).sum()
-    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), block, np.int32)), pa.array(total.index.to_numpy()), pa.array(total.to_numpy(np.int64))], ["block", "key", "n"])
+            parts.append(_count(np.full(len(own), END_WORD), own))
+    total = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")]).combine_chunks()
+    del parts
+    pa.default_memory_pool().release_unused()  # the worker process lives on
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), block, np.int32)), total["key"].chunk(0), total["n_sum"].chunk(0)], ["block", "key", "n"])
 
 
 def _costs(counts: DataFrame) -> DataFrame:
@@ -206,22 +227,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     total, distinct = known[0] or 0, known[1]
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        values = values.sort_by("key")
-        keys, values = values["key"].to_numpy(), values["value"].to_numpy()
+        value_of = Lookup(values["key"].to_numpy(), values["value"].to_numpy())
         n_tokens, n_known, base, score = [], [], [], []
-        for _, part in chunks(texts["text"], 4 << 20):
+        for _, part in chunks(texts["text"]):
             runs, real, starts = _runs(part)
             cost = np.zeros(len(runs))
-            cost[real] = values[np.searchsorted(keys, runs[real])]
+            cost[real] = value_of(runs[real])
             score.append(np.add.reduceat(cost, starts))
             words, offsets = _words(part)
             # Each text's words, then its end.
             words = np.insert(words, offsets[1:], END_WORD)
-            seen = values[np.searchsorted(keys, words)]
+            seen = value_of(words)
             first = offsets[:-1] + np.arange(len(part))
             n_tokens.append(np.diff(offsets) + 1)
             n_known.append(np.add.reduceat((seen > 0).astype(np.int64), first))
             base.append(np.add.reduceat(np.log10((seen + 1) / (total + distinct + 1)), first))
+        pa.default_memory_pool().release_unused()
         if not score:
             return result.empty_table()
         score = np.concatenate(score)
