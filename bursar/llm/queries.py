@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.llm import context_tree, fingerprints, language_id, mixing, ngram_join, packing, quality_model, sharding, target_likeness, token_counts, url_rules
+from bursar.llm import context_tree, fingerprints, language_id, mixing, ngram_join, packing, quality_model, sharding, target_likeness, token_alignment, token_counts, url_rules
 from bursar.llm.neighbours import with_next_row
 from bursar.llm.staging import small_side, staged
 
@@ -131,3 +131,8 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability by a byte model and by a word model, learned from six sevenths of the documents."""
     unseen = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return context_tree.score_texts(_table(spark, folder, "documents"), unseen)
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document, and how common the id pairs are that they link."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"))
