@@ -113,7 +113,7 @@ def _paths(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     # Any number of paths may branch off one node: they are ordered by bucket first, so that no task sorts them all.
     node = ["parent_conv_id", "top"]
-    dealt = paths.where("top > 0").withColumn("bucket", F.pmod(F.xxhash64("conv_id"), F.lit(4096)))
+    dealt = paths.where("top > 0").withColumn("bucket", F.pmod(F.xxhash64("conv_id"), F.lit(256)))
     firsts = dealt.groupBy(*node, "bucket").agg(F.min("conv_id").alias("first"), F.count("*").alias("n"))
     following = firsts.select(*node, "bucket", F.lead("first").over(Window.partitionBy(*node).orderBy("bucket")).alias("later")).where("later is not null")
     dealt = dealt.withColumn("next_path", F.lead("conv_id").over(Window.partitionBy(*node, "bucket").orderBy("conv_id")))

@@ -44,17 +44,18 @@ def next_level(x: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     # A run of one symbol is one phrase, whose name holds its length.
     new = is_first.copy()
     new[1:] |= x[1:] != x[:-1]
-    values = _SYMBOLS[x] if x.dtype == np.uint8 else x
+    if x.dtype == np.uint8:
+        x = _SYMBOLS[x]
     if not new.all():
         starts = np.flatnonzero(new)
         lengths = np.diff(starts, append=len(x))
         is_first = is_first[starts]
-        x = values = np.where(lengths > 1, mixed(values[starts] ^ lengths.astype(np.uint64)), values[starts])
+        x = np.where(lengths > 1, mixed(x[starts] ^ lengths.astype(np.uint64)), x[starts])
     labels = _tossed(x, np.flatnonzero(is_first))
     cut = is_first.copy()
     cut[1:-1] |= (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:]) & ~is_first[2:]
     starts = np.flatnonzero(cut)
-    return stretch_hashes(values, starts, np.append(starts[1:], len(x))), np.flatnonzero(is_first[starts])
+    return stretch_hashes(x, starts, np.append(starts[1:], len(x))), np.flatnonzero(is_first[starts])
 
 
 def parse(texts: pa.Array) -> list[np.ndarray]:

@@ -86,6 +86,13 @@ def test_fingerprints(docs, rows):
     assert found[0] != found[5] and found[[t for _, t, *_ in rows].index(None)] == ""
 
 
+def test_a_text_is_parsed_alike_alone_and_beside_others(rows):
+    texts = [text for _, text, *_ in rows if text] + ["no two bytes alike", "llama"]
+    together = fingerprints.parse(pa.array(texts))
+    for text, names, beside in zip(texts, together, [*texts[1:], texts[0]], strict=True):
+        assert fingerprints.parse(pa.array([text]))[0].tolist() == names.tolist() == fingerprints.parse(pa.array([beside, text]))[1].tolist()
+
+
 def test_equal_passages_get_the_same_phrases_wherever_they_stand():
     passage = prose(30, 300)
     one, two, other = (set(x.tolist()) for x in fingerprints.parse(pa.array([prose(31, 7) + passage, passage + prose(32, 40), prose(33, 300)])))
