@@ -30,12 +30,13 @@ from .plans import measures as M
 from .plans import reports as R
 from .plans.dimensions import unlisted_values
 from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, archive_closed, closed_periods, load_payroll, ready_period
+from .plans.layers import merge_silver_fact
 from .plans.silver import SilverModel
 from .settings import checkpointed, run_dir
 from .sources import csv_drops
 from .sources.csv_exports import strip_control_chars as strip
 from .sources.files import advance_watermarks, save_watermarks
-from .sources.sinks import overwrite_table, publish
+from .sources.sinks import overwrite_table, publish, read_table
 from .sources.tables import table_path
 
 
@@ -46,7 +47,8 @@ def model(spark: SparkSession, root: str) -> SilverModel:
 # Dimensions ------------------------------------------------------------------
 
 def dim_classes(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).classes
+    """One row per class; the dimension table is written on the way."""
+    return _published(spark, model(spark, root).classes, "dim_classes")
 
 
 def dim_class_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -83,16 +85,23 @@ def dim_enrolments(spark: SparkSession, root: str) -> DataFrame:
 
 # Facts -------------------------------------------------------------------------
 
-def fact_family_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).family_invoices
+def _merged(spark: SparkSession, fact: DataFrame, name: str, path: str | None) -> DataFrame:
+    """Merge a fact's new rows into the silver table at ``path`` (default: a new one), insert only, and return the table."""
+    path = path or f"{run_dir(spark, 'silver')}/{name}"
+    merge_silver_fact(spark, path, name, fact)
+    return read_table(spark, path).select(fact.columns)
 
 
-def fact_student_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).student_invoices
+def fact_family_invoices(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    return _merged(spark, model(spark, root).family_invoices, "fact_family_invoices", path)
 
 
-def fact_service_lines(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).service_lines
+def fact_student_invoices(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    return _merged(spark, model(spark, root).student_invoices, "fact_student_invoices", path)
+
+
+def fact_service_lines(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    return _merged(spark, model(spark, root).service_lines, "fact_service_lines", path)
 
 
 def fact_level_ledger(spark: SparkSession, root: str) -> DataFrame:

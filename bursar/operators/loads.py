@@ -1,15 +1,15 @@
 """Warehouse loads: insert-only merges, type-1 upserts, fact appends, the payroll merge and the run log.
 
-Parquet tables cannot be updated in place, so an upsert is a join that
-returns the whole new table, which is then written over the old one after a
-checkpoint (see ``sources.sinks.overwrite_table``). Inserts that never touch
-existing rows are plain appends.
+An upsert is a join that returns the whole new table, which then takes the
+place of the old one (see ``sources.sinks``). Inserts that never touch existing
+rows are plain appends, and compare only the partitions that they fall into.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +17,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from ..sources.sinks import append_table, overwrite_table, read_table, table_exists
+from ..sources.sinks import Written, append_table, overwrite_table, partitions_of, read_table, table_exists
 from .joins import new_rows
 from .sets import literal_table
 from ..settings import checkpointed
 
 
-def insert_only_merge(spark: SparkSession, target_path: str, source: DataFrame, keys, partition_by=None) -> int:
+def insert_only_merge(spark: SparkSession, target_path: str, source: DataFrame, keys, partition_by=None, key_partitions=()) -> Written:
     """Insert source rows whose key (compared null-safely) is not yet in the target; never update.
 
     The first load creates the table. Several source rows sharing a new key
-    are all inserted. Returns the number of rows inserted.
+    are all inserted. ``key_partitions`` names the partition columns whose
+    value follows from the key, such as its school year: then the batch is
+    compared with the folders of its own values only, however long the
+    history is. Returns what was inserted.
     """
     if not table_exists(spark, target_path):
         return overwrite_table(source, target_path, partition_by=partition_by)
-    target = spark.read.parquet(target_path)
+    partitions = None
+    if key_partitions:
+        source = checkpointed(source)
+        partitions = partitions_of(source, list(key_partitions))
+    target = read_table(spark, target_path, partitions=partitions)
     return append_table(new_rows(source, target, keys, null_safe=True), target_path, partition_by=partition_by)
 
 
@@ -67,33 +74,37 @@ def upsert_dimension(source: DataFrame, target: DataFrame | None, keys, tracked=
 
 
 def upsert_table(spark: SparkSession, target_path: str, source: DataFrame, keys, tracked=None, insert_only=()) -> dict:
-    """Upsert ``source`` into the table at ``target_path``; returns rows updated, inserted and the table size."""
-    target = spark.read.parquet(target_path) if table_exists(spark, target_path) else None
+    """Upsert ``source`` into the table at ``target_path``; returns rows updated, inserted and the table size.
+
+    A load without changes writes nothing.
+    """
+    target = read_table(spark, target_path) if table_exists(spark, target_path) else None
     merged = checkpointed(upsert_dimension(source, target, keys, tracked, insert_only))
     counts = merged.groupBy().agg(
         F.count_if(F.col("__action") == "update").alias("rows_updated"),
         F.count_if(F.col("__action") == "insert").alias("rows_inserted"),
         F.count(F.lit(1)).alias("target_rows"),
     ).first()
-    overwrite_table(merged.drop("__action"), target_path)
-    return {"rows_updated": counts["rows_updated"], "rows_inserted": counts["rows_inserted"], "target_rows": counts["target_rows"]}
+    changed = target is None or counts["rows_updated"] or counts["rows_inserted"]
+    written = overwrite_table(merged.drop("__action"), target_path) if changed else Written()
+    return {**counts.asDict(), "written": written}
 
 
-def append_new_facts(spark: SparkSession, target_path: str, source: DataFrame, keys, date_col: str) -> int:
+def append_new_facts(spark: SparkSession, target_path: str, source: DataFrame, keys, date_col: str, partition_by=None) -> Written:
     """Append distinct, dated source rows whose key is not yet in the target; never overwrite.
 
     Columns outside ``keys`` (amounts) do not take part in the match, so a
-    later row with a corrected amount is not loaded.
+    later row with a corrected amount is not loaded. The values of
+    ``partition_by`` must follow from the key.
     """
     batch = source.filter(F.col(date_col).isNotNull()).distinct()
-    if not table_exists(spark, target_path):
-        return overwrite_table(batch, target_path)
-    return append_table(new_rows(batch, spark.read.parquet(target_path), keys, null_safe=True), target_path)
+    return insert_only_merge(spark, target_path, batch, keys, partition_by, partition_by or ())
 
 
 PAYROLL_MATCH_KEY = ["personnel_id", "personnel_key", "last_name", "first_name", "period", "pay_date",
                      "profession_type_id", "establishment_id", "class_id"]
 PAYROLL_VALUES = ["amount", "currency", "level_id"]
+PAYROLL_FILES = ["first_period", "load_period"]
 
 
 def payroll_key_columns() -> list:
@@ -115,19 +126,29 @@ def merge_payroll(target: DataFrame | None, incoming: DataFrame) -> DataFrame:
     matched row takes the incoming amount, currency and level; other rows
     are inserted with an id derived from the key. Returns the new table with
     an ``__action`` column (``update``, ``insert`` or ``keep``).
+
+    ``first_period`` and ``load_period`` tell which files a row comes from:
+    the first one with its key and the one that its values are from. Files may
+    so be merged in any order with the result of merging them by period. Rows
+    without periods count as newer than all others.
     """
-    cols = ["pay_id", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES]
-    inc = incoming.select(*PAYROLL_MATCH_KEY, *PAYROLL_VALUES).withColumn("pay_id", pay_id()).select(*cols)
+    cols = ["pay_id", *PAYROLL_MATCH_KEY, *PAYROLL_VALUES, *PAYROLL_FILES]
+    known = [F.col(c) if c in incoming.columns else F.lit(None).cast("string").alias(c) for c in PAYROLL_FILES]
+    inc = incoming.select(*PAYROLL_MATCH_KEY, *PAYROLL_VALUES, *known).withColumn("pay_id", pay_id()).select(*cols)
     if target is None:
         return inc.withColumn("__action", F.lit("insert"))
     s = inc.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("s__p"))
-    t = target.select(*cols).select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("t__p"))
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("t__p"))
     # pay_id is a function of the normalised match key, so equal ids are equal keys.
     j = s.join(t, F.col("s_pay_id") == F.col("t_pay_id"), "full")
     in_s, in_t = F.col("s__p").isNotNull(), F.col("t__p").isNotNull()
-    out = [F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in ["pay_id", *PAYROLL_MATCH_KEY]]
-    out += [F.when(in_s, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in PAYROLL_VALUES]
-    action = F.when(in_s & ~in_t, "insert").when(in_s & in_t, "update").otherwise("keep")
+    earlier = in_s & (~in_t | F.coalesce(F.col("s_first_period") < F.col("t_first_period"), F.lit(False)))
+    later = in_s & (~in_t | F.coalesce(F.col("s_load_period") >= F.col("t_load_period"), F.lit(True)))
+    out = [F.when(earlier, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in ["pay_id", *PAYROLL_MATCH_KEY]]
+    out += [F.when(later, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in PAYROLL_VALUES]
+    out += [F.when(earlier, F.col("s_first_period")).otherwise(F.col("t_first_period")).alias("first_period"),
+            F.when(later, F.col("s_load_period")).otherwise(F.col("t_load_period")).alias("load_period")]
+    action = F.when(in_s & ~in_t, "insert").when(in_t & later, "update").otherwise("keep")
     return j.select(*out, action.alias("__action"))
 
 
@@ -154,18 +175,21 @@ RUN_LOG_SCHEMA = StructType([
 RUN_STATUSES = ("Succeeded", "NoChange", "Failed")
 
 
-def run_record(pipeline: str, layer: str, target: str | None, status: str, rows_written: int | None = None,
+def run_record(pipeline: str, layer: str, target: str | None, status: str, written: Written | None = None,
                watermark_before: str | None = None, watermark_after: str | None = None, error: str | None = None,
                run_id: str | None = None, batch_id: str | None = None, trigger: str = "Manual",
-               finished_at: dt.datetime | None = None, duration_sec: int | None = None) -> tuple:
-    """One run log record as a tuple in ``RUN_LOG_SCHEMA`` order."""
+               finished_at: dt.datetime | None = None) -> tuple:
+    """One run log record as a tuple in ``RUN_LOG_SCHEMA`` order, with the figures of what was ``written``."""
     if status not in RUN_STATUSES:
         raise ValueError(f"status must be one of {RUN_STATUSES}")
+    figures = [None] * 5
+    if written is not None:
+        speed = Decimal(written.bytes / max(written.seconds, 0.001) / 1e6).quantize(Decimal("0.01"))
+        figures = [written.rows, written.bytes, written.files, round(written.seconds), speed]
     return (
         str(uuid.uuid4()), pipeline, layer, target, status,
         finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        watermark_before, watermark_after, rows_written, error or None, run_id, batch_id, trigger,
-        None, None, duration_sec, None,
+        watermark_before, watermark_after, figures[0], error or None, run_id or str(uuid.uuid4()), batch_id, trigger, *figures[1:],
     )
 
 
@@ -173,7 +197,7 @@ def append_run_log(spark: SparkSession, log_path: str, entries) -> DataFrame:
     """Append run records (tuples from ``run_record`` or a DataFrame) to the run log; returns the whole log."""
     df = entries if isinstance(entries, DataFrame) else literal_table(spark, list(entries), RUN_LOG_SCHEMA)
     append_table(df.to(RUN_LOG_SCHEMA), log_path)
-    return spark.read.parquet(log_path)
+    return read_table(spark, log_path)
 
 
 def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:

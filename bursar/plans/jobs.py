@@ -49,8 +49,8 @@ def student_invoice_insert_only_load(m: SilverModel, warehouse: str, batches=Non
     target = f"{warehouse}/silver/fact_student_invoices"
     out, total = [], 0
     for batch_no, year in batches:
-        rows = source.filter(F.col("school_year") == year).drop("school_year")
-        inserted = insert_only_merge(spark, target, rows, STUDENT_INVOICE_KEYS)
+        rows = source.filter(F.col("school_year") == year)
+        inserted = insert_only_merge(spark, target, rows, STUDENT_INVOICE_KEYS, ["school_year"], ["school_year"]).rows
         total += inserted  # insert-only: the table grows by exactly what was inserted
         out.append((batch_no, year, inserted, total))
     return literal_table(spark, out, "batch_no int, school_year string, rows_inserted bigint, target_rows bigint")
@@ -79,8 +79,8 @@ def service_line_gold_append(m: SilverModel, warehouse: str) -> DataFrame:
     batches = list(enumerate([*[[y] for y in every], every], 1))
     out, total = [], 0
     for batch_no, years in batches:
-        rows = source.filter(F.col("school_year").isin(years)).drop("school_year")
-        appended = append_new_facts(spark, target, rows, SERVICE_LINE_GOLD_KEYS, "invoice_date")
+        rows = source.filter(F.col("school_year").isin(years))
+        appended = append_new_facts(spark, target, rows, SERVICE_LINE_GOLD_KEYS, "invoice_date", ["school_year"]).rows
         total += appended  # append-only: the table grows by exactly what was appended
         out.append((batch_no, appended, total))
     return literal_table(spark, out, "batch_no int, rows_appended bigint, target_rows bigint")
@@ -190,12 +190,12 @@ def run_log_with_loads(m: SilverModel, warehouse: str, pipeline: str = "silver")
     batches = yearly_batches(school_years(source))
     for batch_no, year in batches:
         try:
-            n = insert_only_merge(spark, target, source.filter(F.col("school_year") == year).drop("school_year"), STUDENT_INVOICE_KEYS)
+            written = insert_only_merge(spark, target, source.filter(F.col("school_year") == year), STUDENT_INVOICE_KEYS, ["school_year"], ["school_year"])
         except Exception as exc:
             append_run_log(spark, log, [run_record(pipeline, "silver", "fact_student_invoices", "Failed", batch_id=str(batch_no), error=str(exc))])
             raise
-        status = "Succeeded" if n > 0 else "NoChange"
-        append_run_log(spark, log, [run_record(pipeline, "silver", "fact_student_invoices", status, rows_written=n, batch_id=str(batch_no))])
+        status = "Succeeded" if written.rows else "NoChange"
+        append_run_log(spark, log, [run_record(pipeline, "silver", "fact_student_invoices", status, written, batch_id=str(batch_no))])
     return read_run_log(spark, log)
 
 

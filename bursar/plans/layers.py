@@ -7,8 +7,9 @@ Layers are coupled only through watermarks and the run log:
 - silver runs when the bronze mark is later than its own, rebuilds every
   dimension (overwrite) and merges the facts insert-only, reports row counts
   and moves its mark to the bronze mark it consumed;
-- gold runs when the silver mark is later than the last successful gold load,
-  upserts the dimensions, appends new dated facts and logs load metrics.
+- gold runs when silver has a version that it has not loaded: each gold record
+  names the silver run that it read. It upserts the dimensions, appends new
+  dated facts and logs load metrics.
 
 Every job logs one run record (``Succeeded``, ``NoChange`` or ``Failed``) and
 a failure is logged before it is raised.
@@ -19,12 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.aggregates import last_success, table_row_counts
+from ..operators.aggregates import table_row_counts
 from ..operators.loads import (append_new_facts, append_run_log, insert_only_merge, read_run_log, run_record,
-                               upsert_dimension)
+                               upsert_table)
 from ..operators.sets import literal_table
 from ..sources import files as FS
-from ..sources.sinks import overwrite_table, table_exists
+from ..sources.sinks import Written, overwrite_table, read_table, table_exists
 from ..sources.tables import Exports
 from .silver import SilverModel
 from ..settings import checkpointed
@@ -50,7 +51,9 @@ class LakePaths:
         return f"{self.gold}/{name}"
 
 
-# Partition column of the dated silver facts: the first day of the invoice month.
+# Partition columns of the silver facts: the school year that their keys start with, which a merge
+# needs, and the first day of the invoice month, by which reports read dated facts.
+YEAR_PARTITION = "key_year"
 MONTH_PARTITION = "invoice_month"
 
 # Silver facts merged insert-only, with their silver key.
@@ -67,6 +70,12 @@ GOLD_DIMENSIONS = {
     "dim_classes": (["class_id"], ["level_id", "establishment_id"]),
     "dim_class_targets": (["class_key"], []),
     "dim_levels": (["level_id"], ["establishment_id"]),
+    "dim_establishments": (["establishment_id"], []),
+    "dim_professions": (["profession_id"], []),
+    "dim_countries": (["country_id"], []),
+    "dim_personnel": (["staff_id"], []),
+    "dim_teachers": (["teacher_id"], []),
+    "dim_dates": (["date"], []),
     "dim_towns": (["town_id"], []),
     "dim_households": (["household_id"], ["town_id"]),
     "dim_services": (["service_id"], []),
@@ -103,66 +112,70 @@ def bronze_refresh(spark: SparkSession, source_dir: str, lake: LakePaths, curren
     except Exception as exc:
         append_run_log(spark, lake.run_log, [run_record("bronze", "bronze", "exports", "Failed", error=str(exc))])
         raise
-    rows = sum(r[3] for r in landed)
     processed = changed.select(F.lit("bronze").alias("layer"), "modification_time")
     FS.save_watermarks(FS.advance_watermarks(marks, processed), lake.watermarks)
     status = "Succeeded" if landed else "NoChange"
-    append_run_log(spark, lake.run_log, [run_record("bronze", "bronze", "exports", status, rows_written=rows)])
-    return literal_table(spark, [r[:4] for r in landed], "dataset string, school_year string, path string, rows_written bigint")
+    append_run_log(spark, lake.run_log, [run_record("bronze", "bronze", "exports", status, Written.total(r[3] for r in landed))])
+    return literal_table(spark, [(*r[:3], r[3].rows) for r in landed], "dataset string, school_year string, path string, rows_written bigint")
 
 
-def landed_exports(spark: SparkSession, lake: LakePaths, town_list: DataFrame) -> Exports:
-    """The landed yearly exports (plus the town list) as an ``Exports`` accessor for the silver model."""
+def landed_exports(spark: SparkSession, lake: LakePaths, code_files: dict[str, DataFrame]) -> Exports:
+    """The landed yearly exports (plus the code files) as an ``Exports`` accessor for the silver model."""
     def reader(name: str) -> DataFrame:
-        return town_list if name == "town_list" else FS.read_landed(spark, lake.bronze, name)
+        return code_files[name] if name in code_files else FS.read_landed(spark, lake.bronze, name)
 
     return Exports(spark, lake.bronze, reader=reader)
 
 
-def silver_refresh(spark: SparkSession, lake: LakePaths, town_list: DataFrame, force: bool = False) -> DataFrame:
+def merge_silver_fact(spark: SparkSession, path: str, name: str, fact: DataFrame) -> Written:
+    """Merge a fact's new rows into its silver table, insert only; only the school years of the rows are compared."""
+    keys = SILVER_FACT_KEYS[name]
+    year = F.substring(F.coalesce(*[k for k in keys if k.endswith("_key")]), 1, 9)
+    parts = {YEAR_PARTITION: year}
+    if "invoice_date" in fact.columns:
+        parts[MONTH_PARTITION] = F.trunc("invoice_date", "month")
+    return insert_only_merge(spark, path, fact.withColumns(parts), keys, list(parts), [YEAR_PARTITION])
+
+
+def silver_refresh(spark: SparkSession, lake: LakePaths, code_files: dict[str, DataFrame], force: bool = False) -> DataFrame:
     """Rebuild silver from the landed exports when bronze is newer; returns the row counts of the silver tables.
 
     Dimensions are overwritten; facts are merged insert-only on their silver
-    key. ``town_list`` is the town code list (read separately from the
-    yearly exports).
+    key. ``code_files`` holds what does not arrive as yearly exports:
+    ``town_list``, ``code_lists``, ``establishment_export`` and
+    ``form_teacher_export``.
     """
     marks = FS.read_watermarks(spark, lake.watermarks)
-    stale = FS.stale_layers(marks, last_success(read_run_log(spark, lake.run_log), "gold")).filter(F.col("layer") == "silver")
-    row = stale.first()
-    if not (force or row["stale"]):
-        append_run_log(spark, lake.run_log, [run_record("silver", "silver", "all", "NoChange", rows_written=0)])
+    stale = FS.stale_layers(marks, read_run_log(spark, lake.run_log)).filter(F.col("layer") == "silver").first()
+    if not (force or stale["stale"]):
+        append_run_log(spark, lake.run_log, [run_record("silver", "silver", "all", "NoChange", Written())])
         return silver_row_counts(spark, lake)
-    model = SilverModel(spark, lake.bronze, exports=landed_exports(spark, lake, town_list))
+    model = SilverModel(spark, lake.bronze, exports=landed_exports(spark, lake, code_files), code_files=code_files)
     try:
-        written = 0
+        # Enrolments, lines and the fact's own table all need it: derived once.
+        model.student_invoices_y = checkpointed(model.student_invoices_y)
+        written = []
         for name, df in model.silver_tables().items():
-            if name in SILVER_FACT_KEYS:
-                part = None
-                if "invoice_date" in df.columns:
-                    # Monthly partitions let period reports over the written facts prune files.
-                    df = df.withColumn(MONTH_PARTITION, F.trunc("invoice_date", "month"))
-                    part = [MONTH_PARTITION]
-                written += insert_only_merge(spark, lake.silver_table(name), df, SILVER_FACT_KEYS[name], part)
-            else:
-                written += overwrite_table(df, lake.silver_table(name))
+            path = lake.silver_table(name)
+            written.append(merge_silver_fact(spark, path, name, df) if name in SILVER_FACT_KEYS else overwrite_table(df, path))
     except Exception as exc:
         append_run_log(spark, lake.run_log, [run_record("silver", "silver", "all", "Failed", error=str(exc))])
         raise
     processed = marks.filter(F.col("layer") == "bronze").select(F.lit("silver").alias("layer"), F.col("last_modified").alias("modification_time"))
     FS.save_watermarks(FS.advance_watermarks(FS.read_watermarks(spark, lake.watermarks), processed), lake.watermarks)
-    append_run_log(spark, lake.run_log, [run_record("silver", "silver", "all", "Succeeded", rows_written=written)])
+    append_run_log(spark, lake.run_log, [run_record("silver", "silver", "all", "Succeeded", Written.total(written))])
     return silver_row_counts(spark, lake)
 
 
 def silver_row_counts(spark: SparkSession, lake: LakePaths) -> DataFrame:
     """Row count of every written silver table and their total."""
     names = list(SilverModel.TABLES)
-    tables = {n: spark.read.parquet(lake.silver_table(n)) for n in names if table_exists(spark, lake.silver_table(n))}
+    tables = {n: read_table(spark, lake.silver_table(n)) for n in names if table_exists(spark, lake.silver_table(n))}
     return table_row_counts(tables)
 
 
 def gold_refresh(spark: SparkSession, lake: LakePaths, force: bool = False) -> DataFrame:
-    """Load silver into gold when silver is newer than the last successful gold load; returns load metrics.
+    """Load silver into gold when silver has a version that gold has not loaded; returns load metrics.
 
     Dimensions: type-1 upsert (changed rows updated, new rows inserted, no
     row deleted, insert-only columns kept). Facts: distinct, dated rows whose
@@ -170,35 +183,30 @@ def gold_refresh(spark: SparkSession, lake: LakePaths, force: bool = False) -> D
     inserted per table and in total.
     """
     marks = FS.read_watermarks(spark, lake.watermarks)
-    log = read_run_log(spark, lake.run_log)
-    stale = FS.stale_layers(marks, last_success(log, "gold")).filter(F.col("layer") == "gold").first()
+    stale = FS.stale_layers(marks, read_run_log(spark, lake.run_log)).filter(F.col("layer") == "gold").first()
+    versions = {"watermark_before": stale["own_mark"], "watermark_after": stale["upstream_mark"]}
     if not (force or stale["stale"]):
-        append_run_log(spark, lake.run_log, [run_record("gold", "gold", "all", "NoChange", rows_written=0)])
+        append_run_log(spark, lake.run_log, [run_record("gold", "gold", "all", "NoChange", Written(), **versions)])
         return literal_table(spark, [("TOTAL", 0, 0)], "table_name string, rows_updated bigint, rows_inserted bigint")
-    metrics = []
+    metrics, written = [], []
     try:
         for name, (keys, insert_only) in GOLD_DIMENSIONS.items():
             src_path = lake.silver_table(name)
             if not table_exists(spark, src_path):
                 continue
-            source = spark.read.parquet(src_path)
-            target_path = lake.gold_table(name)
-            target = spark.read.parquet(target_path) if table_exists(spark, target_path) else None
-            merged = checkpointed(upsert_dimension(source, target, keys, insert_only=insert_only))
-            counts = merged.groupBy().agg(F.count_if(F.col("__action") == "update").alias("u"),
-                                          F.count_if(F.col("__action") == "insert").alias("i")).first()
-            overwrite_table(merged.drop("__action"), target_path)
-            metrics.append((name, counts["u"], counts["i"]))
+            done = upsert_table(spark, lake.gold_table(name), read_table(spark, src_path), keys, insert_only=insert_only)
+            metrics.append((name, done["rows_updated"], done["rows_inserted"]))
+            written.append(done["written"])
         for name, (keys, date_col) in GOLD_FACT_KEYS.items():
             src_path = lake.silver_table(name)
             if not table_exists(spark, src_path):
                 continue
-            n = append_new_facts(spark, lake.gold_table(name), spark.read.parquet(src_path), keys, date_col)
-            metrics.append((name, 0, n))
+            written.append(append_new_facts(spark, lake.gold_table(name), read_table(spark, src_path), keys, date_col, [YEAR_PARTITION]))
+            metrics.append((name, 0, written[-1].rows))
     except Exception as exc:
-        append_run_log(spark, lake.run_log, [run_record("gold", "gold", "all", "Failed", error=str(exc))])
+        append_run_log(spark, lake.run_log, [run_record("gold", "gold", "all", "Failed", error=str(exc), watermark_before=stale["own_mark"])])
         raise
     total_u = sum(m[1] for m in metrics)
     total_i = sum(m[2] for m in metrics)
-    append_run_log(spark, lake.run_log, [run_record("gold", "gold", "all", "Succeeded", rows_written=total_u + total_i)])
+    append_run_log(spark, lake.run_log, [run_record("gold", "gold", "all", "Succeeded", Written.total(written)._replace(rows=total_u + total_i), **versions)])
     return literal_table(spark, metrics + [("TOTAL", total_u, total_i)], "table_name string, rows_updated bigint, rows_inserted bigint")

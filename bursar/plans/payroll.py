@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators.loads import (PAYROLL_MATCH_KEY, PAYROLL_VALUES, append_run_log, merge_payroll, pay_id, read_run_log,
+from ..operators.loads import (PAYROLL_FILES, PAYROLL_MATCH_KEY, PAYROLL_VALUES, append_run_log, merge_payroll, pay_id, read_run_log,
                                run_record)
-from ..sources.sinks import append_table, empty_table, overwrite_table, table_exists, truncate_table
+from ..sources.sinks import append_table, empty_table, overwrite_table, path_exists, read_table, truncate_table
 from ..settings import checkpointed
 
 # Column order of the payroll table.
@@ -103,8 +103,10 @@ def latest_per_key(good: DataFrame) -> DataFrame:
     agg = keyed.groupBy(*group).agg(
         F.min_by("class_id", "load_period").alias("class_id"),
         F.max_by(F.struct(*PAYROLL_VALUES), "load_period").alias("__v"),
+        F.min("load_period").alias("first_period"),
+        F.max("load_period").alias("load_period"),
     )
-    return agg.select(*PAYROLL_MATCH_KEY, *[F.col(f"__v.{c}").alias(c) for c in PAYROLL_VALUES])
+    return agg.select(*PAYROLL_MATCH_KEY, *[F.col(f"__v.{c}").alias(c) for c in PAYROLL_VALUES], *PAYROLL_FILES)
 
 
 def payroll_table(incoming: DataFrame) -> DataFrame:
@@ -170,7 +172,8 @@ def load_payroll(spark: SparkSession, drop: DataFrame, paths: PayrollPaths, as_o
     and a rerun after success changes nothing. The merge of several pending
     periods is one pass in period order (``latest_per_key``) followed by one
     merge into the table; a period whose name matches two files is logged
-    ``Failed`` and loads nothing.
+    ``Failed`` and loads nothing. Once its files are in order it is loaded
+    late, and changes no value that a later period's file has set.
     """
     from .facts import payroll_incoming
 
@@ -187,34 +190,32 @@ def load_payroll(spark: SparkSession, drop: DataFrame, paths: PayrollPaths, as_o
     pending_rows = [tuple(r) for r in pending.select("period", "status", "file_count").orderBy("period").collect()]
     if not pending_rows:
         archive_closed(drop, paths, as_of, loaded)
-        return spark.read.parquet(paths.payroll) if table_exists(spark, paths.payroll) else empty_table(spark, payroll_schema(incoming))
+        return read_table(spark, paths.payroll, payroll_schema(incoming))
 
     ready = pending.filter(F.col("status") == "ready")
     rows = loadable_rows(incoming, ready)
     good, bad = split_repeated_keys(rows)
     staging_schema = good.select("load_period", *STAGING_COLUMNS).schema
     overwrite_table(good.select("load_period", *STAGING_COLUMNS), paths.staging)
-    quarantined = append_table(bad.select("load_period", *STAGING_COLUMNS, "reason"), paths.quarantine)
+    append_table(bad.select("load_period", *STAGING_COLUMNS, "reason"), paths.quarantine)
 
-    staged = spark.read.parquet(paths.staging)
+    staged = read_table(spark, paths.staging)
     counts = {r["load_period"]: r["count"] for r in staged.groupBy("load_period").count().collect()}
     batch = latest_per_key(staged)
-    target = spark.read.parquet(paths.payroll) if table_exists(spark, paths.payroll) else None
-    merged = merge_payroll(target, batch)
-    overwrite_table(merged.drop("__action"), paths.payroll, reads_target=target is not None)
+    merged = merge_payroll(read_table(spark, paths.payroll, batch.withColumn("pay_id", pay_id()).schema), batch)
+    written = overwrite_table(merged.drop("__action"), paths.payroll)
     truncate_table(spark, paths.staging, staging_schema)
 
     records = []
     for period, status, file_count in pending_rows:
         if status == "ready":
-            records.append(run_record(pipeline, "gold", "payroll", "Succeeded", rows_written=counts.get(period, 0), batch_id=period))
+            records.append(run_record(pipeline, "gold", "payroll", "Succeeded", written._replace(rows=counts.get(period, 0)), batch_id=period))
         else:
             records.append(run_record(pipeline, "gold", "payroll", "Failed", batch_id=period,
                                       error=f"{file_count} files match period {period}"))
     append_run_log(spark, paths.run_log, records)
     archive_closed(drop, paths, as_of, loaded.union(ready.select("period")))
-    del quarantined
-    return spark.read.parquet(paths.payroll)
+    return read_table(spark, paths.payroll)
 
 
 def archive_closed(drop: DataFrame, paths: PayrollPaths, as_of, periods: DataFrame | None = None) -> list[tuple]:
@@ -232,7 +233,7 @@ def archive_closed(drop: DataFrame, paths: PayrollPaths, as_of, periods: DataFra
     def archive(item: tuple) -> None:
         _, file_name, folder = item
         target = f"{paths.archive}/{folder}/{file_name}"
-        if not table_exists(spark, target):
+        if not path_exists(spark, f"{target}/_SUCCESS"):
             drop.filter(F.col("file_name") == file_name).write.mode("overwrite").option("header", True).csv(target)
 
     # Each month is a small independent write; submitting them from a few

@@ -13,7 +13,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import Exports
+from ..sources.sinks import read_table
+from ..sources.tables import Exports, table_path
+from . import code_files as C
 from . import dimensions as D
 from . import facts as X
 
@@ -28,12 +30,13 @@ class SilverModel:
     TABLES = (
         "dim_classes", "dim_class_targets", "dim_levels", "dim_towns", "dim_households", "dim_services", "dim_meal_plans",
         "dim_dates", "dim_school_years", "dim_staff_years", "dim_guardian_years", "dim_parents", "dim_children",
-        "dim_enrolments", "fact_family_invoices", "fact_student_invoices", "fact_service_lines", "fact_level_ledger",
-        "fact_billing_runs",
+        "dim_enrolments", "dim_establishments", "dim_professions", "dim_countries", "dim_personnel", "dim_teachers",
+        "fact_family_invoices", "fact_student_invoices", "fact_service_lines", "fact_level_ledger", "fact_billing_runs",
     )
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, email_domain: str = DEFAULT_EMAIL_DOMAIN,
-                 exports: Exports | None = None):
+                 exports: Exports | None = None, code_files: dict[str, DataFrame] | None = None):
+        self.code_files = code_files or {}
         self.spark = spark
         self.root = root
         self.exports = exports or Exports(spark, root)
@@ -97,6 +100,30 @@ class SilverModel:
     def enrolments(self) -> DataFrame:
         return D.dim_enrolments(self.exports.pupil_export, self.student_invoices_y)
 
+    # Dimensions named by code files; the tables lie beside the exports unless given as ``code_files``.
+    def code_file(self, name: str) -> DataFrame:
+        return self.code_files[name] if name in self.code_files else self.spark.read.parquet(table_path(self.root, name))
+
+    @cached_property
+    def establishments(self) -> DataFrame:
+        return C.establishments(self.code_file("establishment_export"))
+
+    @cached_property
+    def professions(self) -> DataFrame:
+        return C.occupations(self.code_file("code_lists"))
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return C.countries(self.code_file("code_lists"))
+
+    @cached_property
+    def personnel(self) -> DataFrame:
+        return D.dim_personnel(self.exports.staff_export, self.countries)
+
+    @cached_property
+    def teachers(self) -> DataFrame:
+        return C.form_teachers(self.code_file("form_teacher_export"))
+
     # Facts -----------------------------------------------------------------
     @cached_property
     def family_invoices(self) -> DataFrame:
@@ -155,6 +182,11 @@ class SilverModel:
             "dim_parents": self.parents,
             "dim_children": self.children,
             "dim_enrolments": self.enrolments,
+            "dim_establishments": self.establishments,
+            "dim_professions": self.professions,
+            "dim_countries": self.countries,
+            "dim_personnel": self.personnel,
+            "dim_teachers": self.teachers,
             "fact_family_invoices": self.family_invoices,
             "fact_student_invoices": self.student_invoices,
             "fact_service_lines": self.service_lines,
@@ -180,7 +212,7 @@ class MaterializedSilver(SilverModel):
         self.payroll_path = payroll_path
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.silver_root}/{name}")
+        return read_table(self.spark, f"{self.silver_root}/{name}")
 
     @staticmethod
     def _with_year(df: DataFrame, key: str) -> DataFrame:
@@ -255,5 +287,5 @@ class MaterializedSilver(SilverModel):
     @cached_property
     def payroll(self) -> DataFrame:
         if self.payroll_path:
-            return self.spark.read.parquet(self.payroll_path)
+            return read_table(self.spark, self.payroll_path)
         return super().payroll

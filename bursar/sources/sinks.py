@@ -84,9 +84,12 @@ def _partition(folder: str) -> dict[str, str | None]:
     return {unquote(k): None if v == NULL_PARTITION else unquote(v) for k, v in named.items()}
 
 
-def _matches(folder: str, partitions: list[dict]) -> bool:
-    own = _partition(folder)
-    return any(all(own.get(k, v) == v for k, v in wanted.items()) for wanted in partitions)
+def _within(folders: list[str], partitions: list[dict]) -> set[str]:
+    """The folders that hold one of the given sets of column values."""
+    wanted = {tuple(sorted(p.items(), key=lambda x: x[0])) for p in partitions}
+    names = {tuple(k for k, _ in values) for values in wanted}
+    owned = {f: _partition(f) for f in folders}
+    return {f for f, own in owned.items() if any(tuple((k, own.get(k)) for k in keys) in wanted for keys in names)}
 
 
 def partitions_of(df: DataFrame, columns: list[str]) -> list[dict]:
@@ -106,7 +109,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
         return empty_table(spark, schema)
     current = _current(spark, path)
     known = StructType.fromJson(current["schema"])
-    folders = [f for f in current["folders"] if partitions is None or _matches(f, partitions)]
+    folders = current["folders"]
+    if partitions is not None:
+        folders = sorted(_within(folders, partitions))
     if not folders:
         return empty_table(spark, known)
     return spark.read.schema(known).option("basePath", path).parquet(*[f"{path}/{f}" for f in folders]).select(*[F.col(f"`{c}`") for c in known.names])
@@ -145,7 +150,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     kept, schema = [], df.schema
     if partitions is not None:
         current = _current(df.sparkSession, path)
-        kept = [f for f in current["folders"] if not _matches(f, partitions)]
+        replaced = _within(current["folders"], partitions)
+        kept = [f for f in current["folders"] if f not in replaced]
         schema = _united(StructType.fromJson(current["schema"]), schema)
     _commit(df.sparkSession, path, kept + folders, schema)
     return written

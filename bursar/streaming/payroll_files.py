@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.facts import payroll_incoming
 from ..operators.loads import pay_id
 from ..plans.payroll import PAYROLL_COLUMNS, latest_per_key, loadable_rows, split_repeated_keys
-from ..sources.sinks import append_table, overwrite_table, table_exists
+from ..sources.sinks import append_table, overwrite_table, read_table, table_exists
 from ..sources.tables import EXPORT_COLUMNS
 
 PAYROLL_FILE_COLUMNS = [c for c in EXPORT_COLUMNS["payroll_drop"] if c != "file_name"]
@@ -54,18 +54,18 @@ class PayrollTables:
 
 def rebuild_payroll(spark: SparkSession, tables: PayrollTables) -> None:
     """Recompute the payroll table and quarantine from every landed file row."""
-    incoming = payroll_incoming(spark.read.parquet(tables.landed))
+    incoming = payroll_incoming(read_table(spark, tables.landed))
     good, bad = split_repeated_keys(loadable_rows(incoming))
     final = latest_per_key(good).withColumn("pay_id", pay_id()).select(*PAYROLL_COLUMNS)
-    overwrite_table(final, tables.payroll, reads_target=True)
-    overwrite_table(bad, tables.quarantine, reads_target=True)
+    overwrite_table(final, tables.payroll)
+    overwrite_table(bad, tables.quarantine)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, tables: PayrollTables) -> None:
     """Land the batch's files not landed yet, then rebuild the payroll table."""
     rows = batch.select("file_name", *PAYROLL_FILE_COLUMNS)
     if table_exists(spark, tables.landed):
-        landed_names = spark.read.parquet(tables.landed).select("file_name").distinct()
+        landed_names = read_table(spark, tables.landed).select("file_name").distinct()
         rows = rows.join(landed_names, "file_name", "left_anti")
     append_table(rows, tables.landed)
     rebuild_payroll(spark, tables)

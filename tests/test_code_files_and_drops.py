@@ -10,6 +10,7 @@ import pytest
 from bursar import catalog
 from bursar.plans.audits import guardian_history
 from bursar.sources import csv_drops
+from bursar.sources.sinks import read_table
 
 EARLY, LATE = dt.datetime(2025, 8, 1), dt.datetime(2025, 9, 1)
 SCHEMA = "drop_id bigint, site_id bigint, school_year string, file_name string, modified_at timestamp_ntz, content binary"
@@ -29,7 +30,7 @@ def test_newest_drop_of_each_file_lands(spark, scratch_dir):
     path = f"{scratch_dir}/rows"
     csv_drops.land(csv_drops.changed_drops(spark.createDataFrame(rows[:1], SCHEMA), dt.datetime(2025, 7, 1)), path)
     csv_drops.land(changed, path)
-    assert [r["cells"] for r in spark.read.parquet(path).orderBy("row_no").collect()] == [["1", "twolines"], ["2", ""]]
+    assert [r["cells"] for r in read_table(spark, path).orderBy("row_no").collect()] == [["1", "twolines"], ["2", ""]]
     assert csv_drops.changed_drops(spark.createDataFrame(rows, SCHEMA), LATE).count() == 0
 
 

@@ -12,40 +12,41 @@ from bursar.operators.loads import append_new_facts, insert_only_merge, merge_pa
 from bursar.operators.windows import surrogate_key
 from bursar.operators.joins import drill_across, slice_fact
 from bursar.operators.aggregates import dedupe_by_key, hierarchy_rollup
+from bursar.sources.sinks import overwrite_table, read_table
 
 
 def test_insert_only_merge(spark, scratch_dir):
     target = os.path.join(scratch_dir, "t")
     batch = spark.createDataFrame([("k1", 1), ("k1", 2), (None, 3)], "k string, v int")
-    assert insert_only_merge(spark, target, batch, ["k"]) == 3
-    assert insert_only_merge(spark, target, batch, ["k"]) == 0
-    assert spark.read.parquet(target).count() == 3
+    assert insert_only_merge(spark, target, batch, ["k"]).rows == 3
+    assert insert_only_merge(spark, target, batch, ["k"]).rows == 0
+    assert read_table(spark, target).count() == 3
 
 
 def test_upsert_dimension(spark, scratch_dir):
     target = os.path.join(scratch_dir, "dim")
-    spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "id int, v string").write.parquet(target)
+    overwrite_table(spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "id int, v string"), target)
     res = upsert_table(spark, target, spark.createDataFrame([(1, "a"), (2, "x"), (3, "c")], "id int, v string"), ["id"])
     assert (res["rows_updated"], res["rows_inserted"], res["target_rows"]) == (1, 1, 4)
-    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (2, "x"), (3, "c"), (4, "d")]
+    assert sorted(tuple(r) for r in read_table(spark, target).collect()) == [(1, "a"), (2, "x"), (3, "c"), (4, "d")]
 
 
 def test_upsert_tracks_nulls_and_keeps_insert_only(spark, scratch_dir):
     target = os.path.join(scratch_dir, "dim2")
-    spark.createDataFrame([(1, None, 10)], "id int, v string, est int").write.parquet(target)
+    overwrite_table(spark.createDataFrame([(1, None, 10)], "id int, v string, est int"), target)
     res = upsert_table(spark, target, spark.createDataFrame([(1, "x", 99)], "id int, v string, est int"), ["id"], insert_only=["est"])
     assert res["rows_updated"] == 1
-    assert tuple(spark.read.parquet(target).first()) == (1, "x", 10)
+    assert tuple(read_table(spark, target).first()) == (1, "x", 10)
 
 
 def test_append_new_facts_ignores_amount_corrections(spark, scratch_dir):
     target = os.path.join(scratch_dir, "fact")
     day = dt.date(2024, 1, 1)
     first = spark.createDataFrame([("k", day, Decimal("1.00")), ("k", None, Decimal("1.00"))], "k string, d date, amt decimal(18,2)")
-    assert append_new_facts(spark, target, first, ["k", "d"], "d") == 1
+    assert append_new_facts(spark, target, first, ["k", "d"], "d").rows == 1
     corrected = spark.createDataFrame([("k", day, Decimal("2.00"))], "k string, d date, amt decimal(18,2)")
-    assert append_new_facts(spark, target, corrected, ["k", "d"], "d") == 0
-    assert spark.read.parquet(target).first()["amt"] == Decimal("1.00")
+    assert append_new_facts(spark, target, corrected, ["k", "d"], "d").rows == 0
+    assert read_table(spark, target).first()["amt"] == Decimal("1.00")
 
 
 def test_merge_payroll_null_class_matches_zero(spark):
@@ -117,3 +118,50 @@ def test_later_payroll_runs_file_closed_periods_and_retry_failed_ones(spark, sf0
     last = [(r.batch_id, r.status) for r in read_run_log(spark, paths.run_log).collect()]
     assert ("2024-02", "Succeeded") in last and len(last) == 3
     assert os.path.exists(f"{paths.archive}/2024/01/Payroll_2024-01.csv") and os.path.exists(f"{paths.archive}/2024/02")
+
+
+def test_a_payroll_file_loaded_late_keeps_later_corrections(spark, scratch_dir):
+    """Two files for August, made up here, hold it back until September has corrected one of its rows."""
+    from bursar.operators.loads import read_run_log
+    from bursar.plans.payroll import PayrollPaths, load_payroll
+
+    schema = ("file_name string, personnel_id string, personnel_key string, last_name string, first_name string, period string, pay_date string, amount string, "
+              "currency string, profession_type_id bigint, establishment_id bigint, class_id bigint, level_id bigint")
+
+    def row(file, person, period, amount, class_id=None):
+        return (file, str(person), f"k{person}", "N", "P", period, "20240831", amount, "EUR", 1, 1, class_id, 1)
+
+    august = [row("Payroll_2024-08.csv", 1, "2024-08", "100,00"), row("Payroll_2024-08.csv", 2, "2024-08", "50,00")]
+    september = [row("Payroll_2024-09.csv", 1, "2024-08", "200,00", 0), row("Payroll_2024-09.csv", 3, "2024-09", "70,00")]
+    extra = [("PAYROLL_2024-08.csv", *august[0][1:])]
+    paths = PayrollPaths(scratch_dir)
+    load_payroll(spark, spark.createDataFrame(august + september + extra, schema), paths, "2024-08-01")
+    late = load_payroll(spark, spark.createDataFrame(august + september, schema), paths, "2024-08-01")
+    found = {r["personnel_id"]: (r["amount"], r["class_id"]) for r in late.collect()}
+    assert found == {1: (Decimal("200.00"), None), 2: (Decimal("50.00"), None), 3: (Decimal("70.00"), None)}
+    once = load_payroll(spark, spark.createDataFrame(august + september, schema), PayrollPaths(f"{scratch_dir}/once"), "2024-08-01")
+    assert sorted(once.collect()) == sorted(late.collect())
+    done = [r for r in read_run_log(spark, paths.run_log).collect() if r["status"] == "Succeeded"]
+    assert all(r["bytes_written"] and r["files_written"] and r["throughput_mbps"] is not None and r["duration_sec"] is not None for r in done)
+
+
+def test_a_merge_reads_only_the_partitions_of_its_batch(spark, scratch_dir, monkeypatch):
+    from bursar.operators import loads
+
+    target = os.path.join(scratch_dir, "t")
+    rows = spark.createDataFrame([("2023-1", "2023"), ("2024-1", "2024")], "k string, year string")
+    insert_only_merge(spark, target, rows, ["k"], ["year"], ["year"])
+    asked = []
+    monkeypatch.setattr(loads, "read_table", lambda *a, **k: asked.append(read_table(*a, **k)) or asked[-1])
+    more = spark.createDataFrame([("2024-1", "2024"), ("2024-2", "2024")], "k string, year string")
+    assert insert_only_merge(spark, target, more, ["k"], ["year"], ["year"]).rows == 1
+    assert [r["k"] for r in asked[0].collect()] == ["2024-1"]
+
+
+def test_an_upsert_without_changes_writes_nothing(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "dim")
+    source = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
+    assert upsert_table(spark, target, source, ["id"])["written"].rows == 2
+    before = sorted(os.listdir(target))
+    assert upsert_table(spark, target, source, ["id"])["written"].files == 0
+    assert sorted(os.listdir(target)) == before

@@ -15,7 +15,7 @@ from bursar.operators.sets import append_rows, union_distinct, union_drifting
 from bursar.operators.windows import sort_by_proxy
 from bursar.sources.csv_exports import clean_header, read_period_csv, read_typed_csv, read_yearly
 from bursar.sources.files import advance_watermarks, file_inventory, modified_since
-from bursar.sources.sinks import replace_staging
+from bursar.sources.sinks import read_table, replace_staging
 
 
 def test_conform_and_filters(spark):
@@ -119,7 +119,7 @@ def test_replace_staging_maps_by_name(spark, scratch_dir):
     schema = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
     path = os.path.join(scratch_dir, "staging")
     n = replace_staging(spark.createDataFrame([("x", 1, "extra")], "b string, a int, c string"), schema, path)
-    assert n == 1 and [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "x")]
+    assert n.rows == 1 and [tuple(r) for r in read_table(spark, path).collect()] == [(1, "x")]
 
 
 def test_inherit_from_header_one_row_per_distinct_value(spark):
