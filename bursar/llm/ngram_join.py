@@ -23,20 +23,26 @@ from bursar.llm.components import connected_components
 from bursar.llm.staging import small_side, staged
 from bursar.llm.words import chunks, shingles, word_hashes
 
-# N-grams fall into so many cells by their leading bits; a cell's count stands for the frequency of its n-grams.
-CELL_BITS = 20
+# N-grams fall into cells by their leading bits; a cell's count stands for the frequency of its n-grams. There are
+# about as many cells as n-grams, up to a table of 2**25, which takes 64 MB in a task that counts.
+LEAST_BITS, MOST_BITS = 12, 25
 SLICES = 64
+# The level of a cell that was counted once: no other document has its n-gram.
+ONCE = 8
 
 
 def _ngram_levels(docs: DataFrame, k: int) -> np.ndarray:
-    """How frequent the n-grams of each cell are in the whole corpus, in eighths of an octave: one megabyte at any size."""
+    """How frequent the n-grams of each cell are in the whole corpus, in eighths of an octave."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max(LEAST_BITS, (size // 6).bit_length()), MOST_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
+        total = np.zeros(1 << bits, np.uint16)
         for batch in batches:
             for _, texts in chunks(batch.column(0)):
                 grams, _ = shingles(*word_hashes(texts), k)
-                total += np.bincount((grams >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
+                cells, more = np.unique(grams >> np.uint64(64 - bits), return_counts=True)
+                total[cells] = np.minimum(total[cells] + more, 65535)
         parts = total.reshape(SLICES, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "counts"])
 
@@ -44,38 +50,45 @@ def _ngram_levels(docs: DataFrame, k: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for part in parts:
             for at, counts in zip(part["slice"], part["counts"], strict=True):
-                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.int64)
-        yield pd.DataFrame({"slice": list(sums), "counts": [x.tobytes() for x in sums.values()]})
+                sums[at] = sums.get(at, np.uint32(0)) + np.frombuffer(counts, np.uint16)
+        levels = [np.minimum(np.log2(x + np.float32(1)) * 8, 255).astype(np.uint8).tobytes() for x in sums.values()]
+        yield pd.DataFrame({"slice": list(sums), "levels": levels})
 
-    counted = docs.select("text").mapInArrow(count, "slice int, counts binary").repartition("slice").mapInPandas(add, "slice int, counts binary")
-    total = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(counted.collect(), key=lambda r: r["slice"])])
-    return np.minimum(np.log2(total + 1.0) * 8, 255).astype(np.uint8)
+    counted = docs.select("text").mapInArrow(count, "slice int, counts binary").repartition("slice").mapInPandas(add, "slice int, levels binary")
+    return np.frombuffer(b"".join(r["levels"] for r in sorted(counted.collect(), key=lambda r: r["slice"])), np.uint8)
 
 
 def _prefixes(docs: DataFrame, k: int, num: int, den: int, levels: np.ndarray) -> DataFrame:
-    """Of each document: the size and digest of its n-gram set, and the n-grams of its prefix, rare ones first."""
+    """Of each document: the size and digest of its n-gram set, and the n-grams of its prefix, rare ones first.
+
+    Those that occur once in the corpus link nothing: ``skipped`` counts them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
+    shift = np.uint64(65 - len(levels).bit_length())
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in chunks(batch.column("text")):
                 grams, offsets = shingles(*word_hashes(texts), k)
                 grams = grams.copy()
-                sizes, digests, firsts = [], [], []
+                sizes, digests, firsts, skipped = [], [], [], []
                 for lo, hi in zip(offsets[:-1], offsets[1:], strict=True):
                     found = np.unique(grams[lo:hi])
                     n = len(found)
-                    rare_first = np.argsort(shared.value[found >> np.uint64(64 - CELL_BITS)], kind="stable")
+                    level = shared.value[found >> shift]
+                    rare_first = np.argsort(level, kind="stable")[: n - -(-num * n // den) + 1 if n else 0]
+                    once = np.count_nonzero(level[rare_first] <= ONCE)
                     sizes.append(n)
                     digests.append(hashlib.md5(found.tobytes(), usedforsecurity=False).digest() if n else None)
-                    firsts.append(found[rare_first[: n - -(-num * n // den) + 1 if n else 0]].view(np.int64))
+                    skipped.append(once)
+                    firsts.append(found[rare_first[once:]].view(np.int64))
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in firsts])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(firsts))],
-                    ["doc_id", "n_shingles", "digest", "prefix"],
+                    [batch.column("doc_id").slice(at, len(texts)), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(skipped, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate(firsts))],
+                    ["doc_id", "n_shingles", "digest", "skipped", "prefix"],
                 )
 
-    return docs.mapInArrow(prefix, "doc_id long, n_shingles int, digest binary, prefix array<long>")
+    return docs.mapInArrow(prefix, "doc_id long, n_shingles int, digest binary, skipped int, prefix array<long>")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, k: int) -> DataFrame:
@@ -140,8 +153,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = staged(_prefixes(docs, k, num, den, _ngram_levels(docs, k)), "prefixes")
 
     # Equal sets are one class, which its smallest id stands for.
-    classes = staged(known.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "classes")
-    postings = classes.where("rep is not null").select("rep", "n", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")  # dealt out once, for the lists and the join
+    classes = staged(known.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(name) for c, name in (("n_shingles", "n"), ("skipped", "skipped"), ("prefix", "prefix"))]), "classes")
+    postings = classes.where("rep is not null").select("rep", "n", "skipped", F.posexplode("prefix").alias("pos", "gram"))
+    postings = postings.select("rep", "n", (F.col("pos") + F.col("skipped")).alias("pos"), "gram").repartition("gram")  # dealt out once, for the lists and the join
     lists = postings.groupBy("gram").agg(F.min(F.struct("rep", "n", "pos")).alias("hub"), F.count("*").alias("size")).where("size > 1").select("gram", "hub")
     shared = staged(postings.join(lists, "gram"), "shared")
 
