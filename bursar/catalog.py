@@ -29,6 +29,7 @@ from .plans import jobs as J
 from .plans import measures as M
 from .plans import reports as R
 from .plans.dimensions import unlisted_values
+from .plans.measure_catalog import evaluate
 from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, archive_closed, closed_periods, load_payroll, ready_period
 from .plans.layers import merge_silver_fact
 from .plans.silver import SilverModel
@@ -259,6 +260,14 @@ def payroll_by_profession_type_month(spark: SparkSession, root: str) -> DataFram
     return M.payroll_by_profession_type_month(model(spark, root).payroll)
 
 
+def measure_catalogue(spark: SparkSession, root: str, measures: list[str] | None = None, by: list[str] | None = None,
+                      filters: dict | None = None) -> DataFrame:
+    """Any of the 36 measures by any attributes under any filters; by default billing and pay of two towns by year and level."""
+    measures = measures or ["student_revenue", "services_revenue", "students_count", "total_payroll", "tuition_per_student", "payroll_share"]
+    filters = {"town": ["LES ABYMES", "LE GOSIER"]} if filters is None else filters
+    return evaluate(model(spark, root), measures, ["year", "level_id"] if by is None else by, filters)
+
+
 def students_count_approx(spark: SparkSession, root: str) -> DataFrame:
     return M.students_count_approx(model(spark, root).student_invoices)
 

@@ -1,20 +1,11 @@
 """The reporting model's 36 measures, each as ``measure(model, by, filters) -> DataFrame``.
 
 ``by`` lists grouping attributes and ``filters`` maps an attribute to a value
-or a list of values. Each fact knows which attributes it can be sliced by; a
-filter on an attribute a fact does not have leaves that fact unfiltered (the
-attribute's table does not reach it), which is how the reporting model
-propagates filters along its relationships.
-
-Attributes:
-
-- student invoices: year, month, date, school_year, class_id, level_id,
-  establishment_id, meal_plan_id, guardian_id, pupil_id
-- service lines: year, month, date, school_year, service_id, service
-- payroll: year, month, date, school_year, class_id, level_id,
-  establishment_id (through the paid class), profession_type_id, currency,
-  personnel_id
-- class targets: class_id, level_id, establishment_id (capacity has no date)
+or a list of values. Attributes are the columns of the facts and of all tables
+that ``plans.relationships`` links to them, and the calendar's ``year``,
+``month``, ``date`` and ``school_year`` of an invoice or a payment. A fact
+without a link to an attribute ignores it: filters leave it whole, and its
+value repeats in every group. An attribute that no fact has is an error.
 
 Every measure returns the ``by`` columns and one column named after the
 measure. Base measures aggregate one fact; derived measures line base
@@ -36,6 +27,7 @@ from ..functions.dates import school_year_of
 from ..functions.money import MONEY_TOTAL
 from ..operators.joins import drill_across
 from .measures import RENT_ANNUAL, blank_add, blank_sub, distinct_count_if, money, prior_year, ratio, year_to_date
+from .relationships import route, with_attribute
 from .silver import SilverModel
 
 
@@ -59,7 +51,7 @@ def service_fact(m: SilverModel) -> DataFrame:
 
 
 def payroll_fact(m: SilverModel) -> DataFrame:
-    p = m.payroll.drop("establishment_id", "level_id")
+    p = m.payroll.drop("establishment_id", "level_id", "last_name", "first_name")
     return _calendar(p.join(_classes(m), "class_id", "left"), "pay_date")
 
 
@@ -68,24 +60,52 @@ def target_fact(m: SilverModel) -> DataFrame:
     return t.join(_classes(m), "class_id", "left")
 
 
-def _apply(df: DataFrame, by: list[str], filters: dict | None) -> DataFrame:
-    for c, v in (filters or {}).items():
-        if c in df.columns:
-            df = df.filter(F.col(c).isin(list(v)) if isinstance(v, (list, tuple, set)) else F.col(c) == F.lit(v))
-    missing = [c for c in by if c not in df.columns]
-    for c in missing:
-        df = df.withColumn(c, F.lit(None))
+FACTS: dict[str, Callable] = {"student_invoices": student_fact, "payroll": payroll_fact, "service_lines": service_fact, "class_targets": target_fact}
+
+
+def _only(df: DataFrame, filters: dict) -> DataFrame:
+    for c, v in filters.items():
+        df = df.filter(F.col(f"`{c}`").isin(list(v)) if isinstance(v, (list, tuple, set)) else F.col(f"`{c}`") == F.lit(v))
     return df
 
 
-def _agg(df: DataFrame, by: list[str], name: str, expr: Column) -> DataFrame:
-    return df.groupBy(*by).agg(expr.alias(name))
+def _sliced(m: SilverModel, fact: str, by: list[str], filters: dict | None) -> tuple[DataFrame, list[str]]:
+    """The fact's rows under the filters that reach it, and those of ``by`` that it has."""
+    df, filters = FACTS[fact](m), filters or {}
+    for c in dict.fromkeys([*filters, *by]):
+        more = with_attribute(m, df, fact, c)
+        df = df if more is None else more
+    if fact == "payroll" and {"month", "date"} & {*by}:
+        df = df.filter(F.col("pay_date").isNotNull())  # a series over time has no place for undated pay
+    return _only(df, {c: v for c, v in filters.items() if c in df.columns}), [c for c in by if c in df.columns]
+
+
+def _groups(m: SilverModel, by: list[str], filters: dict | None) -> DataFrame:
+    """The groups that occur in any dated fact which has all attributes of ``by``."""
+    facts = [_sliced(m, fact, by, filters) for fact in ("student_invoices", "payroll", "service_lines")]
+    found = [df.select(*[F.col(f"`{c}`") for c in by]) for df, own in facts if own == by]
+    if not found:
+        raise ValueError(f"no fact has all of {by}")
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _agg(m: SilverModel, fact: str, by: list[str], filters: dict | None, name: str, expr: Column) -> DataFrame:
+    df, own = _sliced(m, fact, by, filters)
+    out = df.groupBy(*[F.col(f"`{c}`") for c in own]).agg(expr.alias(name))
+    if own == by:
+        return out
+    groups = _groups(m, by, filters)
+    if not own:
+        return groups.withColumn(name, F.lit(out.first()[0]).cast(out.schema[name].dataType))
+    out = out.toDF(*[f"__{i}" for i in range(len(own))], name)
+    same = reduce(lambda x, y: x & y, [F.col(f"`{c}`").eqNullSafe(F.col(f"__{i}")) for i, c in enumerate(own)])
+    return groups.join(out, same, "left").select(*[F.col(f"`{c}`") for c in by], name)
 
 
 # Base measures -------------------------------------------------------------------
 
 def student_revenue(m, by, filters=None):
-    return _agg(_apply(student_fact(m), by, filters), by, "student_revenue", money(F.sum("total")))
+    return _agg(m, "student_invoices", by, filters, "student_revenue", money(F.sum("total")))
 
 
 def tuition_revenue(m, by, filters=None):
@@ -93,11 +113,11 @@ def tuition_revenue(m, by, filters=None):
 
 
 def services_revenue(m, by, filters=None):
-    return _agg(_apply(service_fact(m), by, filters), by, "services_revenue", money(F.sum("total")))
+    return _agg(m, "service_lines", by, filters, "services_revenue", money(F.sum("total")))
 
 
 def total_discounts(m, by, filters=None):
-    return _agg(_apply(service_fact(m), by, filters), by, "total_discounts", money(F.sum("discount")))
+    return _agg(m, "service_lines", by, filters, "total_discounts", money(F.sum("discount")))
 
 
 def _any_type(filters):
@@ -105,53 +125,37 @@ def _any_type(filters):
     return {c: v for c, v in (filters or {}).items() if c != "profession_type_id"}
 
 
-def _payroll(m, by, filters):
-    df = _apply(payroll_fact(m), by, filters)
-    if any(c in by for c in ("year", "month", "date", "school_year")):
-        df = df.filter(F.col("pay_date").isNotNull())
-    return df
-
-
 def total_payroll(m, by, filters=None):
-    return _agg(_payroll(m, by, filters), by, "total_payroll", money(F.sum("amount")))
+    return _agg(m, "payroll", by, filters, "total_payroll", money(F.sum("amount")))
 
 
 def teaching_costs(m, by, filters=None):
-    return _agg(_payroll(m, by, _any_type(filters)), by, "teaching_costs", money(F.sum(F.when(F.col("profession_type_id") == 1, F.col("amount")))))
+    return _agg(m, "payroll", by, _any_type(filters), "teaching_costs", money(F.sum(F.when(F.col("profession_type_id") == 1, F.col("amount")))))
 
 
 def non_teaching_costs(m, by, filters=None):
     cond = ~F.col("profession_type_id").eqNullSafe(F.lit(1))
-    return _agg(_payroll(m, by, _any_type(filters)), by, "non_teaching_costs", money(F.sum(F.when(cond, F.col("amount")))))
+    return _agg(m, "payroll", by, _any_type(filters), "non_teaching_costs", money(F.sum(F.when(cond, F.col("amount")))))
 
 
 def students_count(m, by, filters=None):
     pid = F.col("pupil_id")
     expr = F.when(F.count(F.lit(1)) > 0, F.count_distinct(pid) + F.max(F.when(pid.isNull(), 1).otherwise(0))).cast("bigint")
-    return _agg(_apply(student_fact(m), by, filters), by, "students_count", expr)
+    return _agg(m, "student_invoices", by, filters, "students_count", expr)
 
 
 def student_capacity(m, by, filters=None):
-    dated = [c for c in by if c in ("year", "month", "date", "school_year")]
-    rest = [c for c in by if c not in dated]
-    cap = _agg(_apply(target_fact(m), rest, filters), rest, "student_capacity", F.sum("maximum_count").cast("bigint"))
-    if not dated:
-        return cap
-    # Capacity has no relationship to dates: every date row shows the same value.
-    frame = _apply(student_fact(m), by, filters).select(*by).distinct()
-    if rest:
-        return frame.join(cap, rest, "left")
-    total = cap.first()["student_capacity"]
-    return frame.withColumn("student_capacity", F.lit(total).cast("bigint"))
+    """Places in the classes; they have no date, so every date shows the same number."""
+    return _agg(m, "class_targets", by, filters, "student_capacity", F.sum("maximum_count").cast("bigint"))
 
 
 def teachers_count(m, by, filters=None):
-    return _agg(_payroll(m, by, _any_type(filters)), by, "teachers_count",
+    return _agg(m, "payroll", by, _any_type(filters), "teachers_count",
                 distinct_count_if(F.col("profession_type_id") == 1, F.col("personnel_id")))
 
 
 def non_teaching_count(m, by, filters=None):
-    return _agg(_payroll(m, by, _any_type(filters)), by, "non_teaching_count",
+    return _agg(m, "payroll", by, _any_type(filters), "non_teaching_count",
                 distinct_count_if(~F.col("profession_type_id").eqNullSafe(F.lit(1)), F.col("personnel_id")))
 
 
@@ -232,7 +236,7 @@ def _over_time(measure: Callable) -> Callable:
             out = out.withColumn("school_year", school_year_of(F.make_date("year", "month", F.lit(1))))
         if missing := [c for c in dates if c not in out.columns]:
             raise ValueError(f"the result has no {missing[0]} to filter by")
-        return _apply(out, [], dates).select(*by, measure.__name__)
+        return _only(out, dates).select(*by, measure.__name__)
 
     return filtered
 
@@ -404,5 +408,10 @@ MEASURES: dict[str, Callable] = {
 
 
 def evaluate(m: SilverModel, names: list[str], by: list[str], filters: dict | None = None) -> DataFrame:
-    """Several measures at one grain, lined up without fan-out."""
-    return drill_across([MEASURES[n](m, by, filters) for n in names], by)
+    """Several measures at one grain, lined up without fan-out; an unknown measure or attribute is an error."""
+    if unknown := [n for n in names if n not in MEASURES]:
+        raise ValueError(f"unknown measure {unknown[0]!r}")
+    for c in [*by, *(filters or {})]:
+        if not any(c in fact(m).columns or route(m, name, c) for name, fact in FACTS.items()):
+            raise ValueError(f"no fact has an attribute {c!r}")
+    return _across(m, by, filters, *[MEASURES[n] for n in names])

@@ -87,3 +87,41 @@ def test_date_filters_leave_the_months_that_a_measure_needs(model):
 
 def test_type_measures_set_the_staff_type_themselves(model):
     assert MC.teaching_costs(model, [], {"profession_type_id": 2}).collect() == MC.teaching_costs(model, []).collect()
+
+
+CATALOGUE_SQL = """
+WITH inv AS ({fact_student_invoices}), lines AS ({fact_service_lines}), pay AS ({payroll_monthly_load}), cls AS ({dim_classes}),
+towns AS (SELECT g.guardian_key, h.town FROM ({dim_guardian_years}) g JOIN ({dim_households}) h USING (household_id) WHERE h.town IN ('LES ABYMES', 'LE GOSIER')),
+i AS (SELECT year(invoice_date)::INT AS year, level_id, sum(total) AS student_revenue, count(DISTINCT pupil_id) AS students_count
+      FROM inv JOIN towns USING (guardian_key) LEFT JOIN cls ON inv.class_id = cls.class_id GROUP BY ALL),
+s AS (SELECT year(invoice_date)::INT AS year, sum(total) AS services_revenue FROM lines JOIN towns USING (guardian_key) GROUP BY ALL),
+p AS (SELECT year(pay_date)::INT AS year, cls.level_id, sum(amount) AS total_payroll FROM pay LEFT JOIN cls ON pay.class_id = cls.class_id GROUP BY ALL),
+g AS (SELECT year, level_id FROM i UNION SELECT year, level_id FROM p)
+SELECT g.year, g.level_id, student_revenue, services_revenue, students_count, total_payroll,
+       student_revenue::DOUBLE / nullif(students_count, 0) AS tuition_per_student, total_payroll::DOUBLE / nullif(student_revenue, 0)::DOUBLE AS payroll_share
+FROM g LEFT JOIN i ON g.year IS NOT DISTINCT FROM i.year AND g.level_id IS NOT DISTINCT FROM i.level_id
+LEFT JOIN s ON g.year IS NOT DISTINCT FROM s.year
+LEFT JOIN p ON g.year IS NOT DISTINCT FROM p.year AND g.level_id IS NOT DISTINCT FROM p.level_id"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_filters_and_groups_follow_the_links(spark, data_dir, folder):
+    from bursar.plans.oracle import reference_sql
+
+    from .helpers import assert_same_rows
+
+    sql = CATALOGUE_SQL.format(**{k: v.strip().rstrip(";") + "\n" for k, v in reference_sql().items()})
+    assert_same_rows(catalog.measure_catalogue(spark, f"{data_dir}/{folder}"), f"{data_dir}/{folder}", sql)
+
+
+def test_linked_attributes_and_unknown_names(spark, model):
+    whole = MC.evaluate(model, ["student_revenue", "total_payroll"], []).first()
+    for by in ("profession", "nationality", "children:last_name", "department"):
+        rows = MC.evaluate(model, ["student_revenue"], [by]).collect()
+        assert len(rows) > 1 and sum(r[1] for r in rows) == whole[0]
+    both = MC.evaluate(model, ["student_revenue", "total_payroll"], ["children:last_name"]).collect()
+    assert len(both) > 1 and {r["total_payroll"] for r in both} == {whole[1]}
+    assert MC.evaluate(model, ["total_payroll"], [], {"profession": "nobody's"}).first()[0] == whole[1]
+    for names, by, filters in ((["revenu"], [], {}), (["ebitda"], ["yeer"], {}), (["ebitda"], [], {"towm": "X"}), (["ebitda"], ["last_name"], {})):
+        with pytest.raises(ValueError, match="revenu|yeer|towm|last_name"):
+            MC.evaluate(model, names, by, filters)
