@@ -490,6 +490,12 @@ def guardian_history(spark: SparkSession, root: str) -> DataFrame:
     return A.guardian_history(model(spark, root).guardian_years)
 
 
+def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a pupil was enrolled but never invoiced, so that missing tuition can still be billed."""
+    m = model(spark, root)
+    return A.billing_gaps(D.enrolment_dates(m.exports.pupil_export), m.student_invoices)
+
+
 def invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Every family invoice beside its pupil invoices and service lines, and whether they agree."""
     e = model(spark, root).exports

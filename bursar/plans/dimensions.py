@@ -317,6 +317,17 @@ def dim_children(pupil_export: DataFrame, as_of) -> DataFrame:
     return dedupe_by_key(df, "pupil_id", prefer=["school_year", *cols]).select("pupil_id", *cols)
 
 
+def enrolment_dates(pupil_export: DataFrame) -> DataFrame:
+    """``entry_date`` and ``exit_date`` of each pupil and school year; of repeated rows the latest dates."""
+    pupils = remap_pupils(pupil_export).select(
+        "school_year",
+        F.col("pupil_id").cast("bigint").alias("pupil_id"),
+        parse_compact_date("entry_date").alias("entry_date"),
+        parse_compact_date("exit_date").alias("exit_date"),
+    )
+    return dedupe_by_key(pupils, ["school_year", "pupil_id"], prefer=["entry_date", "exit_date"])
+
+
 def dim_enrolments(pupil_export: DataFrame, student_invoices: DataFrame) -> DataFrame:
     """Pupils per school year in which they were invoiced, with guardian and entry and exit dates.
 
@@ -325,14 +336,7 @@ def dim_enrolments(pupil_export: DataFrame, student_invoices: DataFrame) -> Data
     before the join, so the join is one-to-one.
     """
     invoiced = student_invoices.groupBy("school_year", "pupil_id").agg(F.max("guardian_id").alias("guardian_id"))
-    pupils = remap_pupils(pupil_export).select(
-        "school_year",
-        F.col("pupil_id").cast("bigint").alias("pupil_id"),
-        parse_compact_date("entry_date").alias("entry_date"),
-        parse_compact_date("exit_date").alias("exit_date"),
-    )
-    dates = dedupe_by_key(pupils, ["school_year", "pupil_id"], prefer=["entry_date", "exit_date"])
-    return invoiced.join(dates, ["school_year", "pupil_id"], "left").select(
+    return invoiced.join(enrolment_dates(pupil_export), ["school_year", "pupil_id"], "left").select(
         scoped_key("school_year", "pupil_id").alias("pupil_key"),
         "pupil_id",
         "guardian_id",
