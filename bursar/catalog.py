@@ -29,6 +29,8 @@ from .plans import jobs as J
 from .plans import measures as M
 from .plans import reports as R
 from .plans.dimensions import unlisted_values
+from .plans.file_changes import copy_changes
+from .plans.file_loads import load_dimensions
 from .plans.measure_catalog import evaluate
 from .plans.payroll import PAYROLL_COLUMNS, PayrollPaths, archive_closed, closed_periods, load_payroll, ready_period
 from .plans.layers import merge_silver_fact
@@ -545,3 +547,13 @@ def export_csv_files(spark: SparkSession, root: str, watermark: dt.datetime = dt
     state = literal_table(spark, [("export_files", watermark)], "layer string, last_modified timestamp")
     save_watermarks(advance_watermarks(state, landed.select(F.lit("export_files").alias("layer"), F.col("modified_at").alias("modification_time"))), f"{lake}/watermarks")
     return landed
+
+
+def export_copy_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each new copy of an export file changes; the added and removed records are written to a table."""
+    return copy_changes(_file(spark, root, "export_csv_files"), f"{run_dir(spark, 'export-files')}/record_changes")
+
+
+def dimension_load_from_files(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Load the dropped export files into the dimensions of ``lake`` (default: a new folder), year by year."""
+    return load_dimensions(spark, _file(spark, root, "export_csv_files"), lake or run_dir(spark, "dimension-files"))
