@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,49 +25,58 @@ from bursar.llm.staging import small_side, staged
 from bursar.llm.words import chunks, shingles, word_hashes
 
 # N-grams fall into cells by their leading bits; a cell's count stands for the frequency of its n-grams. There are
-# about as many cells as n-grams, up to a table of 2**25, which takes 64 MB in a task that counts.
-LEAST_BITS, MOST_BITS = 12, 25
-SLICES = 64
+# more cells than n-grams, up to a table of 2**27, which takes 128 MB in a task. Tables travel compressed, in slices.
+LEAST_BITS, MOST_BITS = 12, 27
+SLICES = 256
 # The level of a cell that was counted once: no other document has its n-gram.
 ONCE = 8
 
 
-def _ngram_levels(docs: DataFrame, k: int) -> np.ndarray:
-    """How frequent the n-grams of each cell are in the whole corpus, in eighths of an octave."""
+def _packed(cells: np.ndarray) -> bytes:
+    return zstandard.compress(cells.tobytes(), 1)
+
+
+def _unpacked(cells: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(cells), np.uint8)
+
+
+def _ngram_levels(docs: DataFrame, k: int) -> list[bytes]:
+    """How frequent the n-grams of each cell are in the whole corpus, in eighths of an octave, as packed slices."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max(LEAST_BITS, (size // 6).bit_length()), MOST_BITS)
+    bits = min(max(LEAST_BITS, (size // 3).bit_length()), MOST_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.uint16)
+        total = np.zeros(1 << bits, np.uint8)
         for batch in batches:
             for _, texts in chunks(batch.column(0)):
                 grams, _ = shingles(*word_hashes(texts), k)
                 cells, more = np.unique(grams >> np.uint64(64 - bits), return_counts=True)
-                total[cells] = np.minimum(total[cells] + more, 65535)
-        parts = total.reshape(SLICES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "counts"])
+                total[cells] = np.minimum(total[cells] + more, 255)
+        parts = [_packed(part) for part in total.reshape(SLICES, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
 
     def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for part in parts:
             for at, counts in zip(part["slice"], part["counts"], strict=True):
-                sums[at] = sums.get(at, np.uint32(0)) + np.frombuffer(counts, np.uint16)
-        levels = [np.minimum(np.log2(x + np.float32(1)) * 8, 255).astype(np.uint8).tobytes() for x in sums.values()]
+                sums[at] = sums.get(at, np.uint32(0)) + _unpacked(counts)
+        levels = [_packed(np.minimum(np.log2(x + np.float32(1)) * 8, 255).astype(np.uint8)) for x in sums.values()]
         yield pd.DataFrame({"slice": list(sums), "levels": levels})
 
     counted = docs.select("text").mapInArrow(count, "slice int, counts binary").repartition("slice").mapInPandas(add, "slice int, levels binary")
-    return np.frombuffer(b"".join(r["levels"] for r in sorted(counted.collect(), key=lambda r: r["slice"])), np.uint8)
+    return [r["levels"] for r in sorted(counted.collect(), key=lambda r: r["slice"])]
 
 
-def _prefixes(docs: DataFrame, k: int, num: int, den: int, levels: np.ndarray) -> DataFrame:
+def _prefixes(docs: DataFrame, k: int, num: int, den: int, levels: list[bytes]) -> DataFrame:
     """Of each document: the size and digest of its n-gram set, and the n-grams of its prefix, rare ones first.
 
     Those that occur once in the corpus link nothing: ``skipped`` counts them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
-    shift = np.uint64(65 - len(levels).bit_length())
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = np.concatenate([np.zeros(0, np.uint8), *map(_unpacked, shared.value)])
+        shift = np.uint64(65 - len(levels).bit_length())
         for batch in batches:
             for at, texts in chunks(batch.column("text")):
                 grams, offsets = shingles(*word_hashes(texts), k)
@@ -75,7 +85,7 @@ def _prefixes(docs: DataFrame, k: int, num: int, den: int, levels: np.ndarray) -
                 for lo, hi in zip(offsets[:-1], offsets[1:], strict=True):
                     found = np.unique(grams[lo:hi])
                     n = len(found)
-                    level = shared.value[found >> shift]
+                    level = levels[found >> shift]
                     rare_first = np.argsort(level, kind="stable")[: n - -(-num * n // den) + 1 if n else 0]
                     once = np.count_nonzero(level[rare_first] <= ONCE)
                     sizes.append(n)
