@@ -86,7 +86,7 @@ def class_hierarchy(classes: DataFrame, levels: DataFrame, establishments: DataF
 def new_rows(source: DataFrame, target: DataFrame, keys, null_safe: bool = True) -> DataFrame:
     """Source rows whose key is absent from the target (``NOT EXISTS``) as a left anti join."""
     keys = list(keys)
-    tgt = target.select(*keys).distinct()
+    tgt = target.select(*keys)
     return source.join(tgt, _on(source, tgt, keys, keys, null_safe), "left_anti")
 
 

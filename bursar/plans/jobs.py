@@ -71,7 +71,10 @@ def parent_dimension_upsert(m: SilverModel, warehouse: str) -> DataFrame:
 
 
 def service_line_gold_append(m: SilverModel, warehouse: str) -> DataFrame:
-    """Append dated, distinct service lines not yet in the warehouse, one school year per batch, then all again."""
+    """Append dated, distinct service lines not yet in the warehouse, one school year per batch, then all again.
+
+    The service line fact has no repeated rows, so no batch has any.
+    """
     spark = m.spark
     source = checkpointed(m.service_lines_y)
     target = f"{warehouse}/gold/service_lines"
@@ -80,7 +83,7 @@ def service_line_gold_append(m: SilverModel, warehouse: str) -> DataFrame:
     out, total = [], 0
     for batch_no, years in batches:
         rows = source.filter(F.col("school_year").isin(years))
-        appended = append_new_facts(spark, target, rows, SERVICE_LINE_GOLD_KEYS, "invoice_date", ["school_year"]).rows
+        appended = append_new_facts(spark, target, rows, SERVICE_LINE_GOLD_KEYS, "invoice_date", ["school_year"], repeats=False).rows
         total += appended  # append-only: the table grows by exactly what was appended
         out.append((batch_no, appended, total))
     return literal_table(spark, out, "batch_no int, rows_appended bigint, target_rows bigint")

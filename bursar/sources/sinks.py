@@ -118,9 +118,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame with ``schema``, built without a Python data source."""
+    """An empty DataFrame with ``schema``, built without a Python data source.
+
+    The limit tells the planner that it is empty, so that it leaves out joins with it.
+    """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields]).limit(0)
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> tuple[list[str], Written]:

@@ -49,6 +49,15 @@ def test_append_new_facts_ignores_amount_corrections(spark, scratch_dir):
     assert read_table(spark, target).first()["amt"] == Decimal("1.00")
 
 
+def test_append_new_facts_appends_a_repeated_row_once(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "fact")
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    for known in range(2):
+        batch = spark.createDataFrame([(None, day, v) for day in days[: known + 1] for v in (1, 1, 2)], "k string, d date, v int")
+        assert append_new_facts(spark, target, batch, ["k", "d"], "d", ["d"]).rows == 2
+    assert read_table(spark, target).count() == 4
+
+
 def test_merge_payroll_null_class_matches_zero(spark):
     cols = ("personnel_id bigint, personnel_key string, last_name string, first_name string, period string, pay_date date, "
             "profession_type_id bigint, establishment_id bigint, class_id bigint, amount decimal(18,2), currency string, level_id bigint")
