@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from bursar import catalog
+from bursar.operators.joins import new_rows
+from bursar.plans.audits import orphan_references
+from bursar.plans.silver import SilverModel
+from bursar.sources.sinks import empty_table
 
 # Queries that only build a plan (the load jobs write tables and are checked elsewhere).
 PURE = [
@@ -47,3 +51,24 @@ def test_no_window_over_facts(spark, sf0001):
                  "dim_enrolments", "revenue_by_establishment"):
         plan = physical_plan(getattr(catalog, name)(spark, sf0001))
         assert "Window" not in plan, name
+
+
+def test_invoice_repeats_are_removed_before_text_keys_are_added(spark, sf0001):
+    m = SilverModel(spark, sf0001)
+    plan = m.family_invoices._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line)
+    repeats = next(i for i, line in enumerate(plan) if "Aggregate" in line)
+    assert repeats > join and "guardian_key" not in plan[repeats].split("]")[0]
+
+
+def test_references_are_looked_up_without_joins(spark, sf0001):
+    m = SilverModel(spark, sf0001)
+    found = orphan_references(m.exports, m.code_file("code_lists"), m.code_file("form_teacher_export"))
+    assert "Join" not in physical_plan(found)
+
+
+def test_new_rows_shuffle_each_side_once_and_need_no_join_with_an_empty_table(spark):
+    # Made-up rows, too wide by estimate for a broadcast.
+    source, target = (spark.range(1000).selectExpr("id", "nullif(id, 3) AS k").hint("merge") for _ in range(2))
+    assert physical_plan(new_rows(source, target, ["k"])).count("Exchange hashpartitioning") == 2
+    assert "Join" not in new_rows(source, empty_table(spark, "k bigint"), ["k"])._jdf.queryExecution().optimizedPlan().toString()
