@@ -15,6 +15,7 @@ from bursar.functions.text import (class_label, derive_email, full_name, househo
                                    service_name, staff_town, strip_control)
 from bursar.operators.filters import exclude_values, period_filter, remap_ids
 from bursar.functions import rules
+from bursar.sources.csv_exports import strip_control_chars
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -31,6 +32,14 @@ def test_strip_control_chars(spark):
     assert one(spark, strip_control(F.col("v")), None) is None
 
 
+def test_only_rows_with_unusual_characters_are_cleaned(spark):
+    rows = [(1, "a b", "c"), (2, "é\n", "x\ty"), (3, None, "\x7f\ufeff~"), (4, None, None)]
+    cleaned = strip_control_chars(spark.createDataFrame(rows, "n int, `a.b` string, c string"))
+    assert [tuple(r) for r in cleaned.orderBy("n").collect()] == [(1, "a b", "c"), (2, "é", "xy"), (3, None, "~"), (4, None, None)]
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CASE WHEN") == plan.count("regexp_replace(") == 2
+
+
 def test_exclude_values_drops_nulls(spark):
     df = spark.createDataFrame([(1,), (3,), (None,)], "v int")
     assert [r.v for r in exclude_values(df, "v", [3]).collect()] == [1]
