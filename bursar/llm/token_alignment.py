@@ -5,7 +5,7 @@ byte, a group ends, and every token of one side is linked with every token of
 the other inside it. How many documents link a pair of ids tells likely
 partners from chance ones.
 
-All steps inside a task are Arrow kernels and joins on flat token columns.
+All steps inside a task are Arrow and numpy operations on flat token columns.
 Spark merges the counts that blocks of documents send, and hands each block
 back only those of its own pairs.
 """
@@ -33,6 +33,7 @@ from bursar.llm.words import chunks
 
 # Texts of about so many bytes are aligned together and share one list of pairs.
 BLOCK_BYTES = 4 << 20
+ID = (1 << 32) - 1
 
 
 class Tokenizers:
@@ -53,8 +54,9 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
         """The ids of each text behind a space, as two lists; strings of special tokens are plain text."""
-        first = pa.array([self.bpe.encode_to_numpy(" " + text, disallowed_special=()) if text else [] for text in texts], pa.list_(pa.int32()))
-        return first, pa.array(self.pieces.encode(texts, num_threads=1), pa.list_(pa.int32()))
+        first = [self.bpe.encode_to_numpy(" " + text, disallowed_special=()) if text else np.zeros(0, np.uint32) for text in texts]
+        flat = np.concatenate([np.zeros(0, np.uint32), *first]).astype(np.int32)
+        return pa.ListArray.from_arrays(_offsets(pa.array(map(len, first), pa.int32())), flat), pa.array(self.pieces.encode(texts, num_threads=1), pa.list_(pa.int32()))
 
 
 @lru_cache(1)
@@ -71,13 +73,33 @@ def _spelled(ids: pa.ListArray, spelling: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pc.take(spelling, ids.values)), b"")
 
 
-def _ends(ids: pa.ListArray, spelling: pa.Array) -> pa.Table:
-    """A row per token: its place among all, its document, and as ``key`` the document and the byte where the token ends."""
-    flat, doc = pc.list_flatten(ids), pc.list_parent_indices(ids).cast(pa.int64())
-    reached = pc.cumulative_sum(pc.take(pc.binary_length(spelling), flat).cast(pa.int64()))
-    before = pc.take(pa.concat_arrays([pa.array([0], pa.int64()), reached]), ids.offsets[:-1])  # the bytes of earlier documents
-    end = pc.subtract(reached, pc.take(before, doc))
-    return pa.table({"key": pc.add(pc.shift_left(doc, 32), end), "doc": doc, "after": pa.array(np.arange(1, len(flat) + 1, dtype=np.int32))})
+def _ends(ids: pa.ListArray, spelling: pa.Array) -> np.ndarray:
+    """Of each token, in order, its document (from bit 32 up) and the byte where it ends."""
+    flat, doc = pc.list_flatten(ids), pc.list_parent_indices(ids).to_numpy().astype(np.int64)
+    reached = np.cumsum(pc.take(pc.binary_length(spelling), flat).to_numpy(), dtype=np.int64)
+    before = np.concatenate([[0], reached])[ids.offsets.to_numpy()[:-1]]  # the bytes of earlier documents
+    return (doc << 32) + reached - before[doc]
+
+
+def _linked(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray], doc: np.ndarray) -> pa.Table:
+    """The pairs of ids in the same group, summed by document.
+
+    Each side has its distinct ids by group (the group from bit 32 up), in
+    order, and how often each occurs; ``doc`` is the document of each group.
+    """
+    (ids, times), (partners, partner_times) = first, second
+    starts = np.searchsorted(partners >> 32, np.arange(len(doc) + 1))
+    group = ids >> 32
+    width = np.diff(starts)[group]
+    left = np.repeat(np.arange(len(ids)), width)
+    right = np.arange(len(left)) + np.repeat(starts[group] - np.cumsum(width) + width, width)
+    pair = (ids[left] & ID) << 32 | partners[right] & ID
+    owner = doc[group[left]]
+    order = np.lexsort((pair, owner))
+    pair, owner = pair[order], owner[order]
+    new = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    sums = np.add.reduceat((times[left] * partner_times[right])[order], new) if len(new) else new
+    return pa.table({"doc": owner[new], "pair": pair[new], "times": sums})
 
 
 def align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[pa.Table, pa.Table]:
@@ -93,23 +115,19 @@ def align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[pa.Table, pa.T
     first, second = first.take(place), second.take(place)
 
     # A group ends where both sides have a token's end; each document's last byte is such a place.
-    ends = _ends(first, tokenizers.bytes[0]).join(_ends(second, tokenizers.bytes[1]).drop("doc"), "key", join_type="inner", right_suffix="_second", use_threads=False)
-    ends = ends.sort_by("key").combine_chunks()
-    doc = pc.take(place, ends["doc"]).combine_chunks() if len(place) else pa.array([], pa.uint64())
+    ends, others = (_ends(ids, spelling) for ids, spelling in zip((first, second), tokenizers.bytes, strict=True))
+    at = np.searchsorted(others, ends)
+    common = np.flatnonzero(others.take(at, mode="clip") == ends) if len(ends) else at
+    doc = place.to_numpy()[ends[common] >> 32].astype(np.int64)
     sides, spelled = [], []
-    for ids, after, numerals in ((first, ends["after"], tokenizers.numerals[0]), (second, ends["after_second"], tokenizers.numerals[1])):
-        cuts = pa.concat_arrays([pa.array([0], pa.int32()), *after.chunks])
-        spelled.append(pc.binary_join(pa.ListArray.from_arrays(cuts, pc.take(numerals, ids.flatten())), ","))
-        group = pc.list_parent_indices(pa.ListArray.from_arrays(cuts, ids.flatten()))
+    for ids, last, numerals in ((first, common, tokenizers.numerals[0]), (second, at[common], tokenizers.numerals[1])):
+        cuts, flat = np.concatenate([[0], last + 1]), ids.flatten()
+        spelled.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pc.take(numerals, flat)), ","))
         # Repeated ids of a group count once here, so that a long group without a common end stays small.
-        sides.append(pa.table({"group": group, "id": ids.flatten()}).group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")]))
-    links = sides[0].join(sides[1], "group", join_type="inner", right_suffix="_second", use_threads=False)
-    pair = pc.add(pc.shift_left(links["id"].cast(pa.int64()), 32), links["id_second"].cast(pa.int64()))
-    times = pc.multiply(links["count_all"], links["count_all_second"])
-    links = pa.table({"doc": pc.take(doc, links["group"]), "pair": pair, "times": times}).group_by(["doc", "pair"], use_threads=False).aggregate([("times", "sum")])
-    links = links.rename_columns(["doc", "pair", "times"]).sort_by([("doc", "ascending"), ("pair", "ascending")])
-
-    groups = pc.value_counts(doc)  # in the order of the documents
+        sides.append(np.unique(np.repeat(np.arange(len(last)) << 32, np.diff(cuts)) | flat.to_numpy(), return_counts=True))
+    links = _linked(*sides, doc)
+
+    groups = pc.value_counts(pa.array(doc))  # in the order of the documents
     written = pc.binary_join(pa.ListArray.from_arrays(_offsets(groups.field("counts")), pc.binary_join_element_wise(*spelled, "|")), ";")
     digests = pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in written], pa.string())
     found = pa.table({"n_a": pc.list_value_length(first), "n_b": pc.list_value_length(second), "n_groups": groups.field("counts"), "groups_sha256": digests})
@@ -117,6 +135,16 @@ def align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[pa.Table, pa.T
     return found.take(row), links
 
 
+def _align_block(texts: pa.Array, tokenizers: Tokenizers) -> tuple[pa.Table, pa.Table]:
+    """``align_texts`` in smaller steps, since each byte takes some hundred while its tokens are matched."""
+    found, links = [], []
+    for at, some in chunks(texts):
+        figures, pairs = align_texts(some, tokenizers)
+        found.append(figures)
+        links.append(pairs.set_column(0, "doc", pc.add(pairs["doc"], at)))
+    return pa.concat_tables(found).combine_chunks(), pa.concat_tables(links).combine_chunks()
+
+
 def _aligned(docs: DataFrame, ranks_file: str, pieces_file: str) -> DataFrame:
     """A row per document with its figures and pairs, and a row per block, without figures, with the number of documents of each pair."""
     for path in (ranks_file, pieces_file):
@@ -131,8 +159,8 @@ def _aligned(docs: DataFrame, ranks_file: str, pieces_file: str) -> DataFrame:
         for batch in batches:
             for at, texts in chunks(batch.column("text"), BLOCK_BYTES):
                 block = uuid.uuid4().int >> 65
-                found, links = align_texts(texts, tokenizers)
-                links = links.combine_chunks()
+                found, links = _align_block(texts, tokenizers)
+                pa.default_memory_pool().release_unused()  # the worker process lives on
                 own = np.bincount(links["doc"].to_numpy(), minlength=len(texts))
                 offsets = _offsets(pa.array(own))
                 counted = links.group_by("pair", use_threads=False).aggregate([([], "count_all")])
@@ -184,6 +212,8 @@ def align_tokens(docs: DataFrame, ranks_file: str, pieces_file: str, id_col: str
         at = pc.index_in(pa.array(np.arange(len(rows))), value_set=sums["row"].cast(pa.int64()))
         for c in links.column_names[1:]:
             rows = rows.append_column(c, pc.fill_null(pc.take(sums[f"{c}_sum"], at), 0))
+        del pairs, times, at, links, sums
+        pa.default_memory_pool().release_unused()
         return rows.select(names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

@@ -10,6 +10,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from bursar.llm import token_alignment
@@ -73,3 +74,10 @@ def test_no_rows_no_ids_and_repeated_rows(spark):
     same = [r for r in token_alignment.align_tokens(docs, *files()).collect() if r["doc_id"] is None]
     assert len(same) == 2 and same[0] == same[1]
     assert same[0]["count_sum"] == 2 * same[0]["n_links"] > 0
+
+
+def test_a_block_aligned_in_steps_keeps_its_links():
+    known = token_alignment.Tokenizers(*files())
+    block = pa.array(["a", "the river " * 60_000, "", "of stones " * 60_000, "été", "two rows"])
+    for stepwise, at_once in zip(token_alignment._align_block(block, known), token_alignment.align_texts(block, known), strict=True):
+        assert stepwise.to_pylist() == at_once.to_pylist()
