@@ -28,6 +28,8 @@ from bursar.llm.words import chunks, text_bytes, word_hashes
 DEPTH = 5
 # Texts of about so many bytes are counted and scored together.
 BLOCK_BYTES = 24 << 20
+# Counts of a block wait for merging until there are so many more than merged ones.
+MERGE_ROWS = 1 << 19
 # This byte occurs in no UTF-8 text: it stands before the first byte and ends the text.
 EDGE = 255
 END_WORD = np.int64(-1)
@@ -121,6 +123,12 @@ def _count(keys: np.ndarray, trained: np.ndarray) -> pa.Table:
     return pa.table({"key": found >> 1, "n": counts * (found & 1)})
 
 
+def _merged(parts: list[pa.Table]) -> pa.Table:
+    """The counts of several parts, summed by key."""
+    total = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
+    return total.select(["key", "n_sum"]).rename_columns(["key", "n"])
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A number with the sign bit and the next one set for each word, and where each text's words start."""
     hashes, offsets = word_hashes(texts)
@@ -152,7 +160,7 @@ class Lookup:
 
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the texts of one block ask for, bytes runs and words, with the counts in its training texts."""
-    parts, block = [], None
+    parts, block, merged = [], None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -165,10 +173,14 @@ def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             words, offsets = _words(texts)
             parts.append(_count(words, np.repeat(own, np.diff(offsets))))
             parts.append(_count(np.full(len(own), END_WORD), own))
-    total = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")]).combine_chunks()
+            # Texts share most of their runs, so counts are merged before they take much more room than their sum.
+            if sum(map(len, parts)) > 2 * merged + MERGE_ROWS:
+                parts = [_merged(parts)]
+                merged = len(parts[0])
+    total = _merged(parts).combine_chunks()
     del parts
     pa.default_memory_pool().release_unused()  # the worker process lives on
-    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), block, np.int32)), total["key"].chunk(0), total["n_sum"].chunk(0)], ["block", "key", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), block, np.int32)), total["key"].chunk(0), total["n"].chunk(0)], ["block", "key", "n"])
 
 
 def _costs(counts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +111,14 @@ def test_no_rows_and_no_training_rows(spark):
 def test_unseen_texts_cost_more_than_known_ones_and_less_than_even_bits(scored):
     assert scored[45]["score"] < 0
     assert scored[47]["bits_per_byte"] < 0.5
+
+
+def test_counts_merged_early_are_the_same(monkeypatch):
+    texts = pa.array(["to be or not", "to be", "or not to be"] * 40)
+    rows = {"block": pa.array([3] * 120, pa.int32()), "held_out": pa.array([False, True, False] * 40), "text": texts}
+    batches = pa.table(rows).to_batches(max_chunksize=7)
+    found = []
+    for waiting in (0, context_tree.MERGE_ROWS):
+        monkeypatch.setattr(context_tree, "MERGE_ROWS", waiting)
+        found.append(pa.Table.from_batches(context_tree._block_counts(iter(batches))).sort_by("key").to_pylist())
+    assert found[0] == found[1] and len({r["key"] for r in found[0]}) == len(found[0])
