@@ -6,15 +6,15 @@ A Krichevsky-Trofimov estimate turns the two counts into a probability, and
 the estimates of all depths are mixed by how well each has explained the
 training texts. The result is the probability of a text, bytes and end.
 
-Byte runs are counted in blocks of texts and merged by Spark; the tree is
-weighted in parts that share their two latest bytes, and each block gets back
-only the entries that its texts ask for. So no task or driver holds the
-counts of the whole corpus.
+Byte runs are counted in blocks of texts; the tree is summed and weighted in
+parts that share their two latest bytes, and each block gets back only the
+entries that its texts ask for. So no task or driver holds the counts of the
+whole corpus. What a block and a part exchange is one row with packed numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +129,28 @@ def _merged(parts: list[pa.Table]) -> pa.Table:
     return total.select(["key", "n_sum"]).rename_columns(["key", "n"])
 
 
+def _summed(counts: Iterable[pa.Table]) -> pa.Table:
+    """The merged counts of many parts. They share most of their keys, so they are merged before they take much more room than their sum."""
+    parts, merged = [], 0
+    for part in counts:
+        parts.append(part)
+        if sum(map(len, parts)) > 2 * merged + MERGE_ROWS:
+            parts = [_merged(parts)]
+            merged = len(parts[0])
+    return _merged(parts).combine_chunks()
+
+
+def _pack(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Numbers of 8 bytes as one binary value for each stretch; ``starts`` ends with their count."""
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((8 * starts).astype(np.int32)), pa.py_buffer(numbers)])
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """All numbers of packed values in a row."""
+    chunks = packed.chunks if isinstance(packed, pa.ChunkedArray) else [packed]
+    return np.concatenate([text_bytes(x.cast(pa.binary()))[0].view(kind) for x in chunks] or [np.zeros(0, kind)])
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A number with the sign bit and the next one set for each word, and where each text's words start."""
     hashes, offsets = word_hashes(texts)
@@ -160,41 +182,67 @@ class Lookup:
 
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the texts of one block ask for, bytes runs and words, with the counts in its training texts."""
-    parts, block, merged = [], None, 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        block = batch.column("block")[0].as_py()
-        learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        for at, texts in chunks(batch.column("text")):
-            own = learn[at : at + len(texts)]
-            runs, real, starts = _runs(texts)
-            parts.append(_count(runs[real], np.repeat(own, np.diff(starts, append=len(runs)))[real]))
-            words, offsets = _words(texts)
-            parts.append(_count(words, np.repeat(own, np.diff(offsets))))
-            parts.append(_count(np.full(len(own), END_WORD), own))
-            # Texts share most of their runs, so counts are merged before they take much more room than their sum.
-            if sum(map(len, parts)) > 2 * merged + MERGE_ROWS:
-                parts = [_merged(parts)]
-                merged = len(parts[0])
-    total = _merged(parts).combine_chunks()
-    del parts
+    block = None
+
+    def counts() -> Iterator[pa.Table]:
+        nonlocal block
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            block = batch.column("block")[0].as_py()
+            learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            for at, texts in chunks(batch.column("text")):
+                own = learn[at : at + len(texts)]
+                runs, real, starts = _runs(texts)
+                yield _count(runs[real], np.repeat(own, np.diff(starts, append=len(runs)))[real])
+                words, offsets = _words(texts)
+                yield _count(words, np.repeat(own, np.diff(offsets)))
+                yield _count(np.full(len(own), END_WORD), own)
+
+    total = _summed(counts())
     pa.default_memory_pool().release_unused()  # the worker process lives on
     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), block, np.int32)), total["key"].chunk(0), total["n"].chunk(0)], ["block", "key", "n"])
 
 
-def _costs(counts: DataFrame) -> DataFrame:
-    """``key`` and ``value`` (the log10 probability of its last byte) of all runs, from their counts ``n``."""
-    parts = counts.where("key >= 0").withColumn("part", F.shiftright("key", 8 * (DEPTH - 1))).groupBy("part")
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of one block, a row for each part of the tree (by its two latest bytes) and of the words (below 0)."""
+    for counts in _block_counts(batches):
+        keys, n = (counts.column(c).to_numpy() for c in ("key", "n"))
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        parts = np.where(keys < 0, keys >> 54, keys >> 8 * (DEPTH - 1))
+        starts = np.flatnonzero(np.diff(parts, prepend=parts[0] - 1, append=parts[-1] + 1))
+        blocks = counts.column("block").slice(0, len(starts) - 1)
+        yield pa.RecordBatch.from_arrays([blocks, pa.array(parts[starts[:-1]].astype(np.int32)), _pack(keys, starts), _pack(n, starts)], ["block", "part", "keys", "n"])
+
 
-    def tops(rows: pa.Table) -> pa.Table:
-        part = Part(rows["key"].to_numpy(), rows["n"].to_numpy().astype(float), 2)
-        zeros, ones, *_ = part.levels[-1]
-        return pa.table({"node": _shorter(part.nodes), "zeros": zeros, "ones": ones, "below": part.log_weighted})
+def _part_counts(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of one part in order, and their counts in all blocks."""
+    total = _summed(pa.table({"key": _unpack(b.column("keys")), "n": _unpack(b.column("n"))}) for b in batches)
+    keys, n = (total[c].to_numpy() for c in ("key", "n"))
+    order = np.argsort(keys)
+    return keys[order], n[order]
 
+
+def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The top nodes of one part of the tree, summed by the nodes above them."""
+    keys, n = _part_counts(batches)
+    part = Part(keys, n.astype(float), 2)
+    zeros, ones, *_ = part.levels[-1]
+    yield pa.RecordBatch.from_pydict({"node": _shorter(part.nodes), "zeros": zeros, "ones": ones, "below": part.log_weighted})
+
+
+def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many training tokens one part of the words has, and how many distinct ones."""
+    _, n = _part_counts(batches)
+    yield pa.RecordBatch.from_pydict({"total": [int(n.sum())], "distinct": [int((n > 0).sum())]})
+
+
+def _values(asked: DataFrame) -> DataFrame:
+    """What each block asks for: the log10 probability of a run's last byte, and the count of a word."""
     # Above the parts lie one byte of context and none: 256 x 255 nodes at most, whatever the corpus.
-    summed = parts.applyInArrow(tops, "node long, zeros double, ones double, below double").groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
-    top = summed.toPandas().sort_values("node")
+    tops = asked.where("part >= 0").groupBy("part").applyInArrow(_tops, "node long, zeros double, ones double, below double")
+    top = tops.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toPandas().sort_values("node")
     zeros, ones, below = (top[c].to_numpy() for c in ("zeros", "ones", "below"))
     log_weighted, share = weighted(zeros, ones, below)
     root, up = np.unique(_shorter(top["node"].to_numpy()), return_inverse=True)
@@ -202,16 +250,28 @@ def _costs(counts: DataFrame) -> DataFrame:
     _, root_share = weighted(root_zeros, root_ones, root_below)
     mixed, rest = (root_share * (root_ones + 0.5) / (root_zeros + root_ones + 1))[up], (1 - root_share)[up]
     mixed, rest = mixed + rest * share * (ones + 0.5) / (zeros + ones + 1), rest * (1 - share)
-    upper = counts.sparkSession.sparkContext.broadcast((top["node"].to_numpy(), mixed, rest))
+    upper = asked.sparkSession.sparkContext.broadcast((top["node"].to_numpy(), mixed, rest))
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = []
+
+        def kept() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = _unpack(batch.column("keys"))
+                wanted.append((batch.column("block").to_numpy().copy(), np.append(0, np.cumsum(pa.compute.binary_length(batch.column("keys")).to_numpy() // 8)), own))
+                yield batch
 
-    def costs(rows: pa.Table) -> pa.Table:
-        runs = rows["key"].to_numpy()
-        part = Part(runs, rows["n"].to_numpy().astype(float), 2)
-        nodes, mixed, rest = upper.value
-        at = np.searchsorted(nodes, _shorter(part.nodes))
-        return pa.table({"key": runs, "value": part.log10_costs(mixed[at], rest[at])})
+        keys, n = _part_counts(kept())
+        found = n = n.astype(float)
+        if keys[0] >= 0:
+            part = Part(keys, n, 2)
+            nodes, mixed, rest = upper.value
+            at = np.searchsorted(nodes, _shorter(part.nodes))
+            found = part.log10_costs(mixed[at], rest[at])
+        for blocks, starts, own in wanted:
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), _pack(own, starts), _pack(found[np.searchsorted(keys, own)], starts)], ["block", "keys", "found"])
 
-    return parts.applyInArrow(costs, "key long, value double")
+    return asked.groupBy("part").applyInArrow(values, "block int, keys binary, found binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,13 +293,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-    asked = staged(rows.groupBy("block").applyInArrow(_block_counts, "block int, key long, n long"), "asked")
-    counts = staged(asked.groupBy("key").agg(F.sum("n").alias("n")), "counts")
-    known = counts.where("key < 0 and n > 0").agg(F.sum("n"), F.count("*")).first()
-    total, distinct = known[0] or 0, known[1]
+    asked = staged(rows.groupBy("block").applyInArrow(_asked, "block int, part int, keys binary, n binary"), "asked")
+    known = asked.where("part < 0").groupBy("part").applyInArrow(_known, "total long, distinct long").agg(F.sum("total"), F.sum("distinct")).first()
+    total, distinct = (x or 0 for x in known)
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        value_of = Lookup(values["key"].to_numpy(), values["value"].to_numpy())
+        value_of = Lookup(_unpack(values["keys"]), _unpack(values["found"], np.float64))
         n_tokens, n_known, base, score = [], [], [], []
         for _, part in chunks(texts["text"]):
             runs, real, starts = _runs(part)
@@ -265,6 +324,4 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     kinds = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
     result = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))])
-    values = _costs(counts).union(counts.where("key < 0").select("key", F.col("n").cast("double")))
-    values = asked.select("block", "key").join(values, "key").select("block", "key", "value")
-    return rows.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(score, schema)
+    return rows.groupBy("block").cogroup(_values(asked).groupBy("block")).applyInArrow(score, schema)

@@ -122,3 +122,15 @@ def test_counts_merged_early_are_the_same(monkeypatch):
         monkeypatch.setattr(context_tree, "MERGE_ROWS", waiting)
         found.append(pa.Table.from_batches(context_tree._block_counts(iter(batches))).sort_by("key").to_pylist())
     assert found[0] == found[1] and len({r["key"] for r in found[0]}) == len(found[0])
+
+
+def test_a_block_asks_each_part_in_one_row():
+    letters = "".join(random.Random(5).choices("ab", k=900))
+    rows = {"block": pa.array([3] * 2, pa.int32()), "held_out": pa.array([False, True]), "text": pa.array([letters, letters[::-1]])}
+    batches = pa.table(rows).to_batches()
+    asked = pa.Table.from_batches(context_tree._asked(iter(batches)))
+    counts = pa.Table.from_batches(context_tree._block_counts(iter(batches))).sort_by("key")
+    parts = asked["part"].to_pylist()
+    assert len(set(parts)) == len(parts) < len(counts) / 5
+    assert context_tree._unpack(asked["keys"]).tolist() == counts["key"].to_pylist()
+    assert context_tree._unpack(asked["n"]).tolist() == counts["n"].to_pylist()
