Compare service lines by ids, without their text keys (service_line_gold_append)

Symptom: appending service lines to a table that already holds their school years shuffled every line with its three text keys, and the text keys of the stored lines.
Evidence: on 0.09 GB of exports the comparison shuffled 329 of the job's 529 MB.
Fix: lines are matched by school year and ids, which the text keys are made of; the text keys are worked out afterwards, for new lines only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1818 -> 1500 s, shuffle 5.83 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.09 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 6508 -> 6298 s, shuffle 36.50 -> 25.25 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 6.75 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1052 -> 1061 s, shuffle 3.41 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.90 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -83,10 +83,16 @@ def class_hierarchy(classes: DataFrame, levels: DataFrame, establishments: DataF
     )
 
 
-def new_rows(source: DataFrame, target: DataFrame, keys, null_safe: bool = True) -> DataFrame:
-    """Source rows whose key is absent from the target (``NOT EXISTS``) as a left anti join."""
+def new_rows(source: DataFrame, target: DataFrame, keys, null_safe: bool = True, derived: dict[str, Column] | None = None) -> DataFrame:
+    """Source rows whose key is absent from the target (``NOT EXISTS``) as a left anti join.
+
+    ``derived`` gives the source columns that follow from its other columns.
+    They are not shuffled, but worked out again for the rows that are new.
+    """
     keys = list(keys)
     tgt = target.select(*keys)
+    if derived:
+        return new_rows(source.drop(*derived), tgt, keys, null_safe).withColumns(derived).select(*source.columns)
     return source.join(tgt, _on(source, tgt, keys, keys, null_safe), "left_anti")
 
 

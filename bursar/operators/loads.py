@@ -12,7 +12,7 @@ import uuid
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -90,19 +90,22 @@ def upsert_table(spark: SparkSession, target_path: str, source: DataFrame, keys,
     return {**counts.asDict(), "written": written}
 
 
-def append_new_facts(spark: SparkSession, target_path: str, source: DataFrame, keys, date_col: str, partition_by=None, repeats: bool = True) -> Written:
+def append_new_facts(spark: SparkSession, target_path: str, source: DataFrame, keys, date_col: str, partition_by=None, repeats: bool = True,
+                     derived: dict[str, Column] | None = None) -> Written:
     """Append distinct, dated source rows whose key is not yet in the target; never overwrite.
 
     Columns outside ``keys`` (amounts) do not take part in the match, so a
     later row with a corrected amount is not loaded. The values of
     ``partition_by`` must follow from the key. Rows are made distinct last,
     when few may be left; a source known to be without ``repeats`` need not be
-    shuffled for it. The source is read twice, so it should be a written table.
+    shuffled for it. Columns ``derived`` from others are left out of the
+    comparison's shuffle (see ``new_rows``), so they should not be among ``keys``.
+    The source is read twice, so it should be a written table.
     """
     batch = source.filter(F.col(date_col).isNotNull())
     if table_exists(spark, target_path):
         partitions = partitions_of(batch, list(partition_by)) if partition_by else None
-        batch = new_rows(batch, read_table(spark, target_path, partitions=partitions), keys, null_safe=True)
+        batch = new_rows(batch, read_table(spark, target_path, partitions=partitions), keys, null_safe=True, derived=derived)
     return append_table(batch.distinct() if repeats else batch, target_path, partition_by=partition_by)
 
 

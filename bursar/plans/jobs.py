@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..functions.text import scoped_key
 from ..operators.aggregates import last_success
 from ..operators.loads import (append_new_facts, append_run_log, insert_only_merge, read_run_log, run_record,
                                upsert_table)
@@ -22,7 +23,8 @@ from .silver import SilverModel
 from ..settings import checkpointed
 
 STUDENT_INVOICE_KEYS = ["pupil_key", "guardian_key", "run_key"]
-SERVICE_LINE_GOLD_KEYS = ["pupil_key", "guardian_key", "run_key", "pupil_id", "guardian_id", "service_id", "invoice_date"]
+# The text keys (pupil_key, guardian_key, run_key) join the school year to these ids, so they are equal where these are.
+SERVICE_LINE_GOLD_KEYS = ["school_year", "pupil_id", "guardian_id", "run_id", "service_id", "invoice_date"]
 
 
 def school_years(df: DataFrame) -> list[str]:
@@ -78,12 +80,13 @@ def service_line_gold_append(m: SilverModel, warehouse: str) -> DataFrame:
     spark = m.spark
     source = checkpointed(m.service_lines_y)
     target = f"{warehouse}/gold/service_lines"
+    text_keys = {f"{x}_key": scoped_key("school_year", f"{x}_id") for x in ("pupil", "guardian", "run")}
     every = school_years(source)
     batches = list(enumerate([*[[y] for y in every], every], 1))
     out, total = [], 0
     for batch_no, years in batches:
         rows = source.filter(F.col("school_year").isin(years))
-        appended = append_new_facts(spark, target, rows, SERVICE_LINE_GOLD_KEYS, "invoice_date", ["school_year"], repeats=False).rows
+        appended = append_new_facts(spark, target, rows, SERVICE_LINE_GOLD_KEYS, "invoice_date", ["school_year"], repeats=False, derived=text_keys).rows
         total += appended  # append-only: the table grows by exactly what was appended
         out.append((batch_no, appended, total))
     return literal_table(spark, out, "batch_no int, rows_appended bigint, target_rows bigint")

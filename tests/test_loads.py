@@ -58,6 +58,19 @@ def test_append_new_facts_appends_a_repeated_row_once(spark, scratch_dir):
     assert read_table(spark, target).count() == 4
 
 
+def test_append_new_facts_fills_in_derived_columns(spark, scratch_dir):
+    # Made-up rows: a null key, a repeated row and a later amount for a known key.
+    target = os.path.join(scratch_dir, "fact")
+    day = dt.date(2024, 1, 1)
+    batches = [[(None, day, 1), (1, day, 1), (1, day, 1)], [(None, day, 2), (1, day, 2), (2, day, 1), (2, day, 1), (3, None, 1)]]
+    for rows, expected in zip(batches, (3, 2), strict=True):
+        batch = spark.createDataFrame(rows, "k int, d date, v int").selectExpr("'key ' || k AS label", "*")
+        written = append_new_facts(spark, target, batch, ["k", "d"], "d", repeats=False, derived={"label": F.concat(F.lit("key "), F.col("k"))})
+        assert written.rows == expected
+    found = [tuple(r) for r in read_table(spark, target).collect()]
+    assert sorted(found, key=str) == sorted([(None, None, day, 1), *[(f"key {k}", k, day, 1) for k in (1, 1, 2, 2)]], key=str)
+
+
 def test_merge_payroll_null_class_matches_zero(spark):
     cols = ("personnel_id bigint, personnel_key string, last_name string, first_name string, period string, pay_date date, "
             "profession_type_id bigint, establishment_id bigint, class_id bigint, amount decimal(18,2), currency string, level_id bigint")

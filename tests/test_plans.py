@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bursar import catalog
 from bursar.operators.joins import new_rows
@@ -72,3 +73,13 @@ def test_new_rows_shuffle_each_side_once_and_need_no_join_with_an_empty_table(sp
     source, target = (spark.range(1000).selectExpr("id", "nullif(id, 3) AS k").hint("merge") for _ in range(2))
     assert physical_plan(new_rows(source, target, ["k"])).count("Exchange hashpartitioning") == 2
     assert "Join" not in new_rows(source, empty_table(spark, "k bigint"), ["k"])._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_new_rows_shuffle_no_derived_columns(spark):
+    # Made-up rows, too wide by estimate for a broadcast.
+    source, target = (spark.range(n).selectExpr("nullif(id, 3) AS k", "id % 7 AS v", "'row ' || nullif(id, 3) AS label").hint("merge") for n in (9, 5))
+    found = new_rows(source, target, ["k"], derived={"label": F.concat(F.lit("row "), F.col("k").cast("string"))})
+    assert found.columns == source.columns
+    assert sorted(found.collect()) == sorted(new_rows(source, target, ["k"]).collect())
+    join = found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1]
+    assert "label" not in join and "row " not in join
