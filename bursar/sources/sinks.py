@@ -26,16 +26,17 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Written(NamedTuple):
-    """What a write committed, for run logs."""
+    """What a write committed, for run logs; ``folders`` are relative to the table's."""
 
     rows: int = 0
     files: int = 0
     bytes: int = 0
     seconds: float = 0.0
+    folders: tuple[str, ...] = ()
 
     @classmethod
     def total(cls, writes: Iterable[Written]) -> Written:
-        return cls(*map(sum, zip(cls(), *writes, strict=True)))
+        return cls(*map(sum, zip(*[w[:4] for w in (cls(), *writes)], strict=True)))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,9 +93,15 @@ def _within(folders: list[str], partitions: list[dict]) -> set[str]:
     return {f for f, own in owned.items() if any(tuple((k, own.get(k)) for k in keys) in wanted for keys in names)}
 
 
-def partitions_of(df: DataFrame, columns: list[str]) -> list[dict]:
-    """The distinct values of partition columns in ``df``, as text; there are as many as folders."""
-    return [r.asDict() for r in df.select(*[F.col(c).cast("string").alias(c) for c in columns]).distinct().collect()]
+def partitions_of(rows: DataFrame | Written, columns: list[str]) -> list[dict]:
+    """The distinct values of partition columns in ``rows``, as text; there are as many as folders.
+
+    For rows just written, the names of their folders tell, and nothing is read.
+    """
+    if isinstance(rows, Written):
+        found = {tuple(_partition(f)[c] for c in columns) for f in rows.folders}
+        return [dict(zip(columns, values, strict=True)) for values in found]
+    return [r.asDict() for r in rows.select(*[F.col(c).cast("string").alias(c) for c in columns]).distinct().collect()]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, partitions: list[dict] | None = None) -> DataFrame:
@@ -140,7 +147,7 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> tuple[li
     if partition_by:
         found = fs.globStatus(_fs(spark, "/".join([path, folder, *["*=*"] * len(partition_by)]))[1])
         folders = ["/".join(x.getPath().toString().split("/")[-1 - len(partition_by) :]) for x in found]
-    return folders, Written(int(counted.get.get("rows", 0)), size.getFileCount(), size.getLength(), time.monotonic() - started)
+    return folders, Written(int(counted.get.get("rows", 0)), size.getFileCount(), size.getLength(), time.monotonic() - started, tuple(folders))
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None, partitions: list[dict] | None = None) -> Written:

@@ -74,8 +74,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, batch_id: int, line_dates
     batch = F.lit(batch_id).cast("bigint")
     # A folder's name cannot tell an empty year from none, so the lines keep their own.
     landing = lines.withColumns({"batch": batch, "year_folder": F.col(X.YEAR)})
-    append_table(landing, landed_path, partition_by=["year_folder"])
-    years = partitions_of(read_table(spark, landed_path).filter(F.col("batch") == batch), ["year_folder"])
+    years = partitions_of(append_table(landing, landed_path, partition_by=["year_folder"]), ["year_folder"])
     new = first_landed(read_table(spark, landed_path, partitions=years), batch_id)
     totals = monthly_service_revenue(new, line_dates, services).withColumn("batch", batch)
     if batch_id > 0:

@@ -52,6 +52,22 @@ def test_partitions_are_replaced_also_by_nothing_and_columns_unite_by_name(spark
     assert sinks.read_table(spark, path).count() == 2
 
 
+def test_partitions_of_a_write_are_known_without_reading_it(spark, scratch_dir):
+    # Made-up years: an empty one shares the folder of the missing one, and one needs escapes in a folder's name.
+    df = spark.createDataFrame([("a", "2024-2025"), ("b", "2024-2025"), ("c", None), ("d", ""), ("e", "24/25 %=")], "v string, year string")
+    written = sinks.append_table(df, f"{scratch_dir}/t", ["year"])
+    stored = sinks.partitions_of(sinks.read_table(spark, f"{scratch_dir}/t"), ["year"])
+    spark.sparkContext.setJobGroup("folders", "partitions of a write")
+    try:
+        found = sinks.partitions_of(written, ["year"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(str, found)) == sorted(map(str, stored)) and len(found) == 3
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("folders")
+    assert sinks.partitions_of(sinks.append_table(df.limit(0), f"{scratch_dir}/t", ["year"]), ["year"]) == []
+    assert sinks.Written.total([written, written])[:2] == (10, 2 * written.files)
+
+
 def test_a_table_never_written(spark, scratch_dir):
     assert not sinks.table_exists(spark, f"{scratch_dir}/t")
     assert sinks.read_table(spark, f"{scratch_dir}/t", "a int").columns == ["a"]
