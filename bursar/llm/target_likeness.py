Cut texts into words once for all quality rules (op9_quality_rules)

Symptom: judging documents cost most of the job's CPU time: each text was cut into words and hashed once for the repetition rules and again for the likeness score.
Evidence: on 0.10 GB, run back to back, the judging stage took 66 CPU seconds of the JVM; windows of five words were hashed from five lookups each, and repeated ones were sorted by a comparison that Spark interprets for each pair.
Fix: words and pairs of words are hashed once and serve both; a window is hashed from two pairs and a word; sort_array takes the place of array_sort.
Effect: at 0.6 GB of input CPU 835 -> 668 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 49 -> 49 MB; at 6 GB of input CPU 6999 -> 4206 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 150 -> 58 s, peak JVM execution memory of a task 112 -> 112 MB; with hot keys, at 0.6 GB of input CPU 383 -> 265 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 48 -> 48 MB.

@@ -25,6 +25,8 @@ PRIOR = 5
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
+# The columns that hash_words adds.
+HASHED = ("_words", "_pairs", "_chars")
 
 
 def words_of(text: Column) -> Column:
@@ -32,27 +34,38 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def hash_words(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with ``_words`` and ``_pairs``, the hash of each word and of each pair of neighbouring words, and ``_chars``, the characters in words."""
+    docs = docs.withColumn("_found", words_of(F.col(text_col)))
+    docs = docs.withColumn("_words", F.transform("_found", lambda w: F.xxhash64(w))).withColumn("_chars", F.char_length(F.array_join("_found", ""))).drop("_found")
+    following = F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1)))
+    return docs.withColumn("_pairs", F.transform(following, lambda h, i: F.xxhash64(F.get("_words", i), h)))
+
+
+def text_statistics(docs: DataFrame, text_col: str = "text", hashed: bool = False) -> DataFrame:
     """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``; columns of these names are replaced.
 
     ``word_chars`` counts the characters in words. ``n_dup_lines`` counts the
     lines that hold a word and equal an earlier line. ``n_repeat_words`` counts
     the words in windows of five words that occur twice or more in the text,
-    the first time included. A null text counts as empty.
+    the first time included. A null text counts as empty. ``hashed`` says that
+    ``docs`` has the columns of ``hash_words``, which then stay.
     """
+    if not hashed:
+        return text_statistics(hash_words(docs, text_col), text_col, hashed=True).drop(*HASHED)
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    docs = docs.withColumn("_found", words_of(text)).withColumn("_lines", lines)
-    docs = docs.withColumn("_words", F.transform("_found", lambda w: F.xxhash64(w))).withColumn("_chars", F.char_length(F.array_join("_found", ""))).drop("_found")
+    docs = docs.withColumn("_lines", lines)
     n = F.size("_words")
-    windows = F.transform(F.sequence(F.lit(0), n - 5), lambda i: F.xxhash64(*[F.get("_words", i + j) for j in range(5)]))
-    docs = docs.withColumn("_windows", F.when(n >= 5, windows).otherwise(F.array().cast("array<long>")))
+    # Five words are two pairs and a word.
+    windows = F.transform(F.slice("_pairs", 1, F.greatest(n - 4, F.lit(0))), lambda p, i: F.xxhash64(p, F.get("_pairs", i + 2), F.get("_words", i + 4)))
+    docs = docs.withColumn("_windows", windows)
 
     # Sorted by hash and place, a repeated window has an equal neighbour; each covers five words or up to the next one.
-    placed = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     docs = docs.withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
     same = lambda x, k: F.coalesce(F.get("_placed", k)["h"] == x["h"], F.lit(False))
-    repeated = F.array_sort(F.transform(F.filter("_placed", lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
+    repeated = F.sort_array(F.transform(F.filter("_placed", lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
     docs = docs.withColumn("_repeated", repeated)
     covered = F.aggregate(F.transform("_repeated", lambda i, k: F.least(F.lit(5), F.coalesce(F.get("_repeated", k + 1) - i, F.lit(5)))), F.lit(0), lambda a, x: a + x)
     counts = {
@@ -62,15 +75,14 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }
-    return docs.withColumns({k: v.cast("long") for k, v in counts.items()}).drop("_words", "_chars", "_lines", "_windows", "_placed", "_repeated")
+    return docs.withColumns({k: v.cast("long") for k, v in counts.items()}).drop("_lines", "_windows", "_placed", "_repeated")
 
 
-def ngram_cells(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with ``_cells``: the cell of each word and of each pair of neighbouring words."""
-    docs = docs.withColumn("_hashes", F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w)))
-    single = F.transform("_hashes", lambda h: F.pmod(h, F.lit(CELLS)).cast("int"))
-    pairs = F.transform(F.slice("_hashes", 2, F.greatest(F.size("_hashes"), F.lit(1))), lambda h, i: F.pmod(F.xxhash64(F.get("_hashes", i), h), F.lit(CELLS)).cast("int"))
-    return docs.withColumn("_cells", F.concat(single, pairs)).drop("_hashes")
+def ngram_cells(docs: DataFrame, text_col: str, hashed: bool = False) -> DataFrame:
+    """``docs`` with ``_cells``: the cell of each word and of each pair of neighbouring words; ``hashed`` as for ``text_statistics``."""
+    if not hashed:
+        return ngram_cells(hash_words(docs, text_col), text_col, hashed=True).drop(*HASHED)
+    return docs.withColumn("_cells", F.transform(F.concat("_words", "_pairs"), lambda h: F.pmod(h, F.lit(CELLS)).cast("int")))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
@@ -87,14 +99,14 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     return ratios
 
 
-def likeness_score(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``likeness``: the mean ratio over a text's n-grams, 0 for a text without words."""
+def likeness_score(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", hashed: bool = False) -> DataFrame:
+    """``docs`` with ``likeness``: the mean ratio over a text's n-grams, 0 for a text without words; ``hashed`` as for ``text_statistics``."""
     # As a subquery, the table reaches each task once and is copied into no row: each column is named once, so Spark joins up the steps.
     known = docs.sparkSession.createDataFrame(pa.table({"ratios": [ratios]})).scalar()
     both = F.array(F.struct(F.col("_ratios").alias("ratios"), F.col("_cells").alias("cells")))
     total = lambda x: F.aggregate(x["cells"], F.lit(0.0), lambda a, c: a + F.get(x["ratios"], c))
     mean = F.transform(both, lambda x: total(x) / F.greatest(F.size(x["cells"]), F.lit(1)))[0]
-    return ngram_cells(docs, text_col).withColumn("_ratios", known).withColumn("likeness", mean).drop("_cells", "_ratios")
+    return ngram_cells(docs, text_col, hashed).withColumn("_ratios", known).withColumn("likeness", mean).drop("_cells", "_ratios")
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -107,6 +119,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     documents only the base rules decide.
     """
     ratios = likelihood_ratios(docs, trusted, id_col, text_col)
-    judged = likeness_score(text_statistics(docs, text_col), ratios, text_col)
+    counted = text_statistics(hash_words(docs, text_col), text_col, hashed=True)
+    judged = likeness_score(counted, ratios, text_col, hashed=True).drop(*HASHED)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= threshold))

@@ -189,6 +189,16 @@ def test_text_statistics(docs, rows):
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == expected, r["doc_id"]
 
 
+def test_texts_are_cut_into_words_once_for_all_rules(docs):
+    table, trusted = docs.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))), docs.where("doc_id < 9 or text is null")
+    judged = target_likeness.judge_documents(table, trusted)
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2  # words and lines
+    ratios = target_likeness.likelihood_ratios(table, trusted)
+    apart = target_likeness.likeness_score(target_likeness.text_statistics(table), ratios)
+    assert apart.columns == [c for c in judged.columns if c not in ("base_failed", "kept")]
+    assert sorted(map(str, apart.collect())) == sorted(map(str, judged.select(apart.columns).collect()))
+
+
 def test_texts_unlike_the_trusted_ones_go(spark):
     good, bad = [prose(i, 80) for i in range(60)], [" ".join(f"zz{i}%{j}" for j in range(40)) for i in range(20)]
     docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
